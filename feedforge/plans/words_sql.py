@@ -67,5 +67,3 @@ WHERE len(list_intersect(regexp_split_to_array(lower(text), '{_WS}'),
 REPLAYED_TEXT = f"""
 SELECT "partition", "offset", {utf8_text("value")} AS text FROM {messages("sentence_feed")}
 """
-
-ROLLED_TEXT = f"SELECT text FROM {_TEXTS}"
