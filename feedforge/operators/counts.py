@@ -51,9 +51,8 @@ def running_count(
     before_w = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_before", F.coalesce(F.sum("_size").over(before_w), F.lit(0))).drop("_size")
     joined = local.join(offsets, [key, "_block"], "inner")
-    return joined.withColumn(count_col, (F.col("_local") + F.col("_before")).cast("long")).drop(
-        "_block", "_local", "_before"
-    )
+    total = (F.col("_local") + F.col("_before")).cast("long").alias(count_col)
+    return joined.select(*[F.col(c) for c in df.columns], total)
 
 
 def persistent_count(df: DataFrame, key: str, count_col: str = "count") -> DataFrame:
