@@ -2,16 +2,20 @@
 
 A bare record body is, for each field in schema order, the zig-zag varint of the field's UTF-8
 byte length followed by those bytes. A framed record is a zero byte, the schema id as four
-big-endian bytes, then the body. Encoding and decoding are plain Spark expressions; decoding
-walks the body with one ``aggregate`` whose accumulator holds the read position.
+big-endian bytes, then the body. Encoding is a Spark expression. Decoding is sequential (each
+field's position depends on the one before); it runs as an Arrow-batched function on the
+executors, and an all-expression walk (one ``aggregate`` whose accumulator holds the read
+position) is kept for sessions without Python workers.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Largest lengths that fit in 1, 2, 3 and 4 varint bytes, after zig-zag doubling.
 _VARINT_LIMITS = (1 << 7, 1 << 14, 1 << 21, 1 << 28)
@@ -21,33 +25,52 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _latin1_bytes(*chars: Column) -> Column:
-    """Bytes whose values are the code points (0-255) of the given one-character strings."""
-    return F.encode(F.concat_ws("", *chars), "ISO-8859-1")
+def varint_chars(n) -> Column:
+    """The zig-zag varint of a non-negative length as a Latin-1 string (one char per byte)."""
+    z = _col(n).cast("long") * 2
+
+    def group(i: int, last: bool) -> Column:
+        g = F.shiftright(z, 7 * i).bitwiseAND(127)
+        return F.chr(g if last else g.bitwiseOR(128))
+
+    def chars(n_bytes: int) -> Column:
+        return F.concat(*[group(i, i == n_bytes - 1) for i in range(n_bytes)])
+
+    return (
+        F.when(z < _VARINT_LIMITS[0], F.chr(z))
+        .when(z < _VARINT_LIMITS[1], chars(2))
+        .when(z < _VARINT_LIMITS[2], chars(3))
+        .when(z < _VARINT_LIMITS[3], chars(4))
+        .otherwise(chars(5))
+    )
 
 
 def zigzag_varint(n) -> Column:
     """Zig-zag varint bytes of a non-negative integer column (a length)."""
-    z = _col(n).cast("long") * 2
-    chars = []
-    for i in range(5):
-        group = F.shiftright(z, 7 * i).bitwiseAND(127)
-        if i < 4:
-            group = F.when(z >= _VARINT_LIMITS[i], group.bitwiseOR(128)).otherwise(group)
-        ch = F.chr(group)
-        chars.append(ch if i == 0 else F.when(z >= _VARINT_LIMITS[i - 1], ch))
-    return _latin1_bytes(*chars)
+    return F.encode(varint_chars(n), "ISO-8859-1")
+
+
+def _field_chars(f: Column) -> Column:
+    # A field's prefix and bytes, each byte as the Latin-1 char of the same value.
+    b = F.encode(f, "UTF-8")
+    return F.concat(varint_chars(F.octet_length(b)), F.decode(b, "ISO-8859-1"))
 
 
 def encode_string(field) -> Column:
     """One field of a body: its length prefix and UTF-8 bytes. NULL for a NULL field."""
-    b = F.encode(_col(field), "UTF-8")
-    return F.concat(zigzag_varint(F.octet_length(b)), b)
+    return F.encode(_field_chars(_col(field)), "ISO-8859-1")
 
 
 def encode_body(fields: Sequence) -> Column:
-    """The bare body of a record given its fields in schema order; NULL if any field is NULL."""
-    return F.concat(*[encode_string(f) for f in fields])
+    """The bare body of a record given its fields in schema order; NULL if any field is NULL.
+
+    The body is assembled as one Latin-1 string (every byte a char of the same value) by a
+    single ``transform`` over the field array and encoded once; this keeps the expression small
+    enough for wide records, where one concatenation per field would not compile.
+    """
+    arr = F.array(*[_col(f) for f in fields])
+    text_form = F.array_join(F.transform(arr, _field_chars), "")
+    return F.when(F.forall(arr, lambda x: x.isNotNull()), F.encode(text_form, "ISO-8859-1"))
 
 
 def frame_header(schema_id: int) -> bytes:
@@ -81,55 +104,82 @@ def frame_schema_id(value) -> Column:
     return F.when(F.octet_length(v) >= 5, signed.cast("int"))
 
 
-def decode_body(value, start: Column | int, n_fields) -> Column:
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (lambdas have no shared subexpressions)."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def byte_values(hex_col) -> Column:
+    """The bytes of a value as an array of ints, from its hex text (computed once per row)."""
+    h = _col(hex_col)
+    n = F.length(h) / 2
+    idx = F.when(n > 0, F.sequence(F.lit(0), (n - 1).cast("int"))).otherwise(F.array().cast("array<int>"))
+    return F.transform(idx, lambda i: F.conv(F.substring(h, i * 2 + 1, 2), 16, 10).cast("int"))
+
+
+def decode_body(value, start: Column | int, n_fields, bytes_col, length_col) -> Column:
     """Decode ``n_fields`` length-prefixed UTF-8 strings from ``value`` at byte ``start`` (1-based).
 
     Returns an array of the strings, or NULL when the bytes are not exactly that many valid
     strings: a bad varint, a negative length, a string running past the end, invalid UTF-8 or
-    bytes left over.
+    bytes left over. ``bytes_col`` and ``length_col`` name columns holding the value's bytes as
+    ints (see ``byte_values``) and its length, computed before the walk.
     """
     v = _col(value)
     start = F.lit(start) if isinstance(start, int) else start
     n_fields = F.lit(n_fields) if isinstance(n_fields, int) else n_fields
-    h = F.hex(v)
-    total = F.octet_length(v)
+    data = _col(bytes_col)
+    total = _col(length_col)
+
+    def varint(pos: Column) -> Column:
+        # The bytes at pos..pos+4 (NULL past the end), then their count and value.
+        window = F.struct(*[F.when(pos + k <= total, F.element_at(data, pos + k)).alias(f"b{k}") for k in range(5)])
+
+        def decode(b: Column) -> Column:
+            nb = (
+                F.when(b["b0"] < 128, 1)
+                .when(b["b1"] < 128, 2)
+                .when(b["b2"] < 128, 3)
+                .when(b["b3"] < 128, 4)
+                .when(b["b4"] < 128, 5)
+            )
+
+            def value_of(n: Column) -> Column:
+                z = F.lit(0).cast("long")
+                for k in range(5):
+                    z = z + F.when(n > k, F.shiftleft(b[f"b{k}"].bitwiseAND(127).cast("long"), 7 * k)).otherwise(0)
+                return F.struct(n.alias("nb"), z.alias("z"))
+
+            return _let(nb, value_of)
 
-    def byte_at(p: Column) -> Column:
-        return F.when(p <= total, F.conv(F.substring(h, p * 2 - 1, 2), 16, 10).cast("int"))
+        return _let(window, decode)
 
     def step(acc: Column, _i: Column) -> Column:
-        pos = acc["pos"]
-        b = [byte_at(pos + k) for k in range(5)]
-        # Number of varint bytes: the first one with the high bit clear ends it.
-        nb = (
-            F.when(b[0] < 128, 1)
-            .when(b[1] < 128, 2)
-            .when(b[2] < 128, 3)
-            .when(b[3] < 128, 4)
-            .when(b[4] < 128, 5)
-        )
-        z = F.lit(0).cast("long")
-        for k in range(5):
-            z = z + F.when(nb > k, F.shiftleft(b[k].bitwiseAND(127).cast("long"), 7 * k)).otherwise(0)
-        length = F.shiftright(z, 1).bitwiseXOR(-(z.bitwiseAND(1)))
-        data_start = pos + nb
-        end = data_start + length - 1
-        text = F.substring(v, data_start, length).cast("string")
-        good = (
-            acc["ok"]
-            & nb.isNotNull()
-            & (length >= 0)
-            & (end <= total)
-            & F.coalesce(F.is_valid_utf8(text), F.lit(False))
-        )
-        return F.when(
-            good,
-            F.struct(
-                (end + 1).cast("int").alias("pos"),
-                F.lit(True).alias("ok"),
-                F.array_append(acc["vals"], text).alias("vals"),
-            ),
-        ).otherwise(F.struct(pos.alias("pos"), F.lit(False).alias("ok"), acc["vals"].alias("vals")))
+        def advance(vi: Column) -> Column:
+            z = vi["z"]
+            length = F.shiftright(z, 1).bitwiseXOR(-(z.bitwiseAND(1)))
+            spot = F.struct(
+                (acc["pos"] + vi["nb"]).cast("int").alias("start"),
+                length.cast("long").alias("length"),
+            )
+
+            def take(sp: Column) -> Column:
+                end = sp["start"] + sp["length"] - 1
+                fits = acc["ok"] & vi["nb"].isNotNull() & (sp["length"] >= 0) & (end <= total)
+                text = F.when(fits, F.substring(v, sp["start"], sp["length"].cast("int")).cast("string"))
+                good = fits & F.coalesce(F.is_valid_utf8(text), F.lit(False))
+                return F.when(
+                    good,
+                    F.struct(
+                        (end + 1).cast("int").alias("pos"),
+                        F.lit(True).alias("ok"),
+                        F.array_append(acc["vals"], text).alias("vals"),
+                    ),
+                ).otherwise(F.struct(acc["pos"].alias("pos"), F.lit(False).alias("ok"), acc["vals"].alias("vals")))
+
+            return _let(spot, take)
+
+        return F.when(acc["ok"], _let(varint(acc["pos"]), advance)).otherwise(acc)
 
     init = F.struct(
         start.cast("int").alias("pos"),
@@ -141,6 +191,45 @@ def decode_body(value, start: Column | int, n_fields) -> Column:
     return F.when(v.isNotNull() & acc["ok"] & (acc["pos"] == total + 1), acc["vals"])
 
 
+def decode_one(value: bytes | None, n_fields: int | None, start: int = 5) -> list[str] | None:
+    """Decode one body of ``n_fields`` strings starting at byte offset ``start`` (0-based).
+
+    None when the bytes are not exactly that many valid length-prefixed UTF-8 strings.
+    """
+    if value is None or n_fields is None:
+        return None
+    i, out, end = start, [], len(value)
+    for _ in range(n_fields):
+        z = shift = used = 0
+        while True:
+            if i >= end or used == 5:
+                return None
+            c = value[i]
+            i += 1
+            used += 1
+            z |= (c & 127) << shift
+            shift += 7
+            if c < 128:
+                break
+        length = (z >> 1) ^ -(z & 1)
+        if length < 0 or i + length > end:
+            return None
+        try:
+            out.append(value[i : i + length].decode("utf-8"))
+        except UnicodeDecodeError:
+            return None
+        i += length
+    return out if i == end else None
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def decode_framed_bodies(values: pd.Series, n_fields: pd.Series) -> pd.Series:
+    """Arrow-batched decoding of framed bodies (after the five header bytes)."""
+    return pd.Series(
+        [decode_one(v, None if pd.isna(n) else int(n)) for v, n in zip(values, n_fields)], dtype=object
+    )
+
+
 def schema_field_counts(schemas: Mapping[int, Sequence[str]]) -> Column:
     """A map literal from schema id to its number of fields."""
     pairs = []
