@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedforge.functions import text
-from feedforge.sources.topics import MESSAGE_ID
+from feedforge.sources.topics import MESSAGE_ID, one_per_message
 
 
 def delivery_report(envelope: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def payload_status(expected_fields: Mapping[str, int], sep: str = ","):
 
 def feed_quality_report(envelope: DataFrame, expected_fields: Mapping[str, int]) -> DataFrame:
     """Messages per topic and payload status, with how many of them are not valid UTF-8."""
-    msgs = envelope.select(*MESSAGE_ID, "value").dropDuplicates(MESSAGE_ID)
+    msgs = one_per_message(envelope.select(*MESSAGE_ID, "value"))
     tagged = msgs.select(
         "topic",
         payload_status(expected_fields).alias("status"),
@@ -72,7 +72,7 @@ def feed_quality_report(envelope: DataFrame, expected_fields: Mapping[str, int])
 
 def quarantine(envelope: DataFrame, expected_fields: Mapping[str, int], sep: str = ",") -> DataFrame:
     """Messages that cannot become records: NULL payloads and lines with too few fields."""
-    msgs = envelope.select(*MESSAGE_ID, "value").dropDuplicates(MESSAGE_ID)
+    msgs = one_per_message(envelope.select(*MESSAGE_ID, "value"))
     parts = F.size(text.split_all(text.decode_utf8("value"), sep))
     reason = F.when(F.col("value").isNull(), "null_payload").when(parts < _expected(expected_fields), "short")
     out = msgs.withColumn("reason", reason).filter(F.col("reason").isNotNull())

@@ -102,7 +102,8 @@ def routed_customers(spark: SparkSession, data_dir: str, left_names=None, joined
             if name in joined_names:
                 c = part(i)
                 cols[f"l_{name}"] = text.strip_prefix(c) if i == feeds.CUSTOMER_ID else c
-    cust = feeds.complete_customers(spark, data_dir, cols)
+    routable = part(feeds.CUSTOMER_TYPE).isin(*feeds.ROUTES)
+    cust = feeds.complete_customers(spark, data_dir, cols, where=routable)
     routed = route(cust, equals_branches("customer_type", feeds.ROUTES))
     first = feeds.first_accounts(feeds.read_feed(spark, data_dir, "account_feed")).select(
         "customer_key", "account_no", F.col("period").alias("account_period")

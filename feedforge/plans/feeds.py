@@ -44,15 +44,20 @@ def parsed(feed: DataFrame) -> DataFrame:
     return records.split_payload(feed.select("topic", "partition", "offset", "ts", "value"))
 
 
-def messages(feed: DataFrame, columns: dict[str, Column], n_fields: int | None = None) -> DataFrame:
+def messages(
+    feed: DataFrame, columns: dict[str, Column], n_fields: int | None = None, where: Column | None = None
+) -> DataFrame:
     """One row per message (copies removed) with the requested columns of the parsed payload.
 
-    With ``n_fields``, only payloads with at least that many parts are kept. The projection
-    happens before de-duplication, so only these columns are shuffled.
+    With ``n_fields``, only payloads with at least that many parts are kept; ``where`` filters
+    further on the parsed payload. Filters and projection happen before de-duplication, so only
+    the needed rows and columns are shuffled.
     """
     p = parsed(feed)
     if n_fields is not None:
         p = p.filter(records.is_complete(n_fields))
+    if where is not None:
+        p = p.filter(where)
     cols = [F.col(c) for c in topics.MESSAGE_ID] + [c.alias(n) for n, c in columns.items()]
     return topics.one_per_message(p.select(*cols))
 
@@ -147,8 +152,10 @@ def account_keys(accounts_feed: DataFrame) -> DataFrame:
     return p.select(account_key_col().alias("customer_key")).distinct()
 
 
-def complete_customers(spark: SparkSession, data_dir: str, columns: dict[str, Column]) -> DataFrame:
-    return messages(read_feed(spark, data_dir, "customer_feed"), columns, n_fields=CUSTOMER_FIELDS)
+def complete_customers(
+    spark: SparkSession, data_dir: str, columns: dict[str, Column], where: Column | None = None
+) -> DataFrame:
+    return messages(read_feed(spark, data_dir, "customer_feed"), columns, n_fields=CUSTOMER_FIELDS, where=where)
 
 
 def filter_equals_type(spark: SparkSession, data_dir: str, keyword: str = "P") -> DataFrame:

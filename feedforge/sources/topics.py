@@ -46,12 +46,17 @@ def kafka_available(spark: SparkSession) -> bool:
 
 
 def one_per_message(df: DataFrame) -> DataFrame:
-    """Keep one delivery of each message; redelivered copies are identical rows.
-
-    Shuffles on the message id, which spreads evenly whatever the keys are. Select the columns a
-    job needs before calling this, so the shuffle carries only those.
+    """Keep one delivery of each message in a batch DataFrame.
+
+    Redelivered copies are identical rows, so when every column is a deterministic function of
+    the message (envelope columns or values parsed from them) a ``distinct`` over the columns is
+    the same as keeping one row per (topic, partition, offset). It plans as a hash aggregation
+    with map-side partial results, shuffled on a hash of the message, which spreads evenly
+    whatever the business keys are. Select the columns a job needs, and apply its filters,
+    before calling this, so the shuffle carries only those rows and columns. Streaming jobs use
+    ``dropDuplicates`` on the message id instead, which keeps the ids as state.
     """
-    return df.dropDuplicates(MESSAGE_ID)
+    return df.distinct()
 
 
 def store_reader_options(max_files_per_trigger: int | None) -> dict:
