@@ -3,7 +3,7 @@
 The registry holds one row per registered schema: ``schema_id, subject, version, definition``
 with the definition as flat record JSON. Jobs resolve the schemas they need once, at plan time,
 so field positions become part of the query plan. The registry is metadata and small; reading
-it to the driver is checked against a size bound.
+it into the Spark driver is checked against a size bound.
 """
 
 from __future__ import annotations
