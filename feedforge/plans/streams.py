@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedforge.functions import binary, text
+from feedforge.functions import text
 from feedforge.operators import records
 from feedforge.operators.records import part
 from feedforge.operators.routing import equals_branches, route
@@ -103,7 +103,9 @@ def enrich_and_route_job(
 
     _, left_names = registry.latest_fields(schema_registry, CUSTOMER_SUBJECT)
     joined_id, joined_names = registry.latest_fields(schema_registry, JOINED_SUBJECT)
-    cust = _complete(stream, feeds.CUSTOMER_TOPIC, feeds.CUSTOMER_FIELDS)
+    cust = _complete(stream, feeds.CUSTOMER_TOPIC, feeds.CUSTOMER_FIELDS).filter(
+        part(feeds.CUSTOMER_TYPE).isin(*feeds.ROUTES)
+    )
     left = {}
     for i, name in enumerate(left_names):
         c = part(i)
@@ -169,21 +171,24 @@ def log_to_topic_job(
     max_files: int = 100,
     batch_messages: int = 20,
     compression: str = "snappy",
+    bootstrap_servers: str | None = None,
 ) -> DataFrame:
     """Ship log lines to the log topic as unkeyed messages; return the published lines.
 
-    With Kafka the producer batches ``batch_messages`` messages per request and compresses
-    them; the Parquet topic store compresses its files with the same codec. The source file and
-    line number travel as headers.
+    With Kafka (``bootstrap_servers``) the producer batches ``batch_messages`` messages per
+    request and compresses them; otherwise the Parquet topic store below ``work`` compresses its
+    files with the same codec. The source file and line number travel as headers. The returned
+    lines are read back from the store.
     """
     lines = files.log_ingest(spark, folder, max_files)
     store = f"{work}/topics"
+    target = topics.TopicTarget(store, bootstrap_servers, batch_messages, compression)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         msgs = files.lines_to_messages(
             batch, "line", LOG_TOPIC, header_cols={"file_path": F.col("file_path"), "line_no": F.col("line_no")}
         )
-        topics.write_store(msgs, store, compression=compression)
+        target.write(msgs)
 
     q = lines.writeStream.foreachBatch(publish).option("checkpointLocation", f"{work}/checkpoint")
     q.trigger(**trigger).start().awaitTermination()

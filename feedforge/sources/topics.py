@@ -239,5 +239,33 @@ def producer_options(batch_messages: int = 20, compression: str = "snappy", ling
     }
 
 
+class TopicTarget:
+    """Where a job publishes: a Kafka cluster when ``bootstrap_servers`` is set, else a store.
+
+    Kafka writes use producer settings for small compressed batches (``producer_options``); the
+    Parquet store compresses its files with the same codec.
+    """
+
+    def __init__(
+        self,
+        store: str | None = None,
+        bootstrap_servers: str | None = None,
+        batch_messages: int = 20,
+        compression: str = "snappy",
+    ):
+        if store is None and bootstrap_servers is None:
+            raise ValueError("a topic target needs a store folder or Kafka bootstrap servers")
+        self.store = store
+        self.bootstrap_servers = bootstrap_servers
+        self.batch_messages = batch_messages
+        self.compression = compression
+
+    def write(self, messages: DataFrame) -> None:
+        if self.bootstrap_servers:
+            write_kafka(messages, self.bootstrap_servers, producer_options(self.batch_messages, self.compression))
+        else:
+            write_store(messages, self.store, compression=self.compression)
+
+
 def topic_names(df: DataFrame) -> Iterable[str]:
     return [r[0] for r in df.select("topic").distinct().collect()]
