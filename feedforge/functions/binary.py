@@ -17,6 +17,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedforge.shipping import ship_by_value
+
+ship_by_value(__name__)
+
 # Largest lengths that fit in 1, 2, 3 and 4 varint bytes, after zig-zag doubling.
 _VARINT_LIMITS = (1 << 7, 1 << 14, 1 << 21, 1 << 28)
 

@@ -174,3 +174,11 @@ SELECT topic, "partition", count(DISTINCT "offset") AS messages, min("offset") A
        max("offset") AS max_offset
 FROM routed_feed GROUP BY topic, "partition"
 """
+
+ENRICHED_P_AS_TARGET_RECORDS = f"""
+SELECT c."partition", c."offset",
+       unhex('06414243' || repeat('00', (SELECT len(CAST(json_extract_string(definition, '$.fields[*].name') AS VARCHAR[]))
+                                         FROM schema_registry WHERE subject = 'target-p'
+                                         ORDER BY version DESC LIMIT 1) - 1)) AS value
+FROM {_VALID_C} c WHERE c.parts[48] = 'P'
+"""

@@ -15,6 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from feedforge.shipping import ship_by_value
+
+ship_by_value(__name__)
+
 
 def _batch_folder_writer(folder: str, columns: Sequence[str] | None = None):
     """A foreachBatch function writing each micro-batch to its own folder, replaced on replay."""

@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from feedforge.shipping import ship_by_value
+
+ship_by_value(__name__)
+
 ROW, UPDATE = "row", "update"
 
 

@@ -34,6 +34,11 @@ PAIRS = [
     (reshape.latest_schema_per_subject, reshape_sql.LATEST_SCHEMAS),
     (reshape.encode_records, reshape_sql.ENCODED_CUSTOMER_RECORDS),
     (reshape.encode_framed, reshape_sql.FRAMED_CUSTOMER_RECORDS),
+    (reshape.decode_framed_records, reshape_sql.DECODED_FRAMED_RECORDS),
+    (reshape.conform_records, reshape_sql.CONFORMED_PERSON_RECORDS),
+    (reshape.reshape_to_target_p, reshape_sql.RESHAPED_TARGET_P),
+    (reshape.reshape_to_target_c, reshape_sql.RESHAPED_TARGET_C),
+    (reshape.enrich_route_and_reshape, feeds_sql.ENRICHED_P_AS_TARGET_RECORDS),
     (words.tokenize_sentences, words_sql.SENTENCE_TOKENS),
     (words.tokenize_sentences_nonempty, words_sql.SENTENCE_NONEMPTY_TOKENS),
     (words.word_totals, words_sql.WORD_TOTALS),
