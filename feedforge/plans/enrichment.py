@@ -127,13 +127,19 @@ def routed_customers(spark: SparkSession, data_dir: str, left_names=None, joined
     return joined.select(*out)
 
 
-def publish_routed(rows: DataFrame, store: str, joined_id: int, joined_names: list[str]) -> None:
+def framed_record(joined_id: int, joined_names: list[str], record: str = "record"):
+    """The framed value of a merged record held as an array in ``joined_names`` order."""
+    return binary.encode_framed_body([F.get(F.col(record), i) for i in range(len(joined_names))], joined_id)
+
+
+def publish_routed(rows: DataFrame, store: str, joined_id: int | None = None, joined_names: list[str] | None = None) -> None:
     """Publish routed rows as framed records keyed by customer key, one topic per route.
 
-    The source message's partition and offset travel as headers, so downstream jobs can trace
-    every published record back to its input.
+    Rows carry either the framed ``value`` already or the merged ``record`` to frame. The source
+    message's partition and offset travel as headers, so downstream jobs can trace every
+    published record back to its input.
     """
-    value = binary.encode_framed_body([F.get(F.col("record"), i) for i in range(len(joined_names))], joined_id)
+    value = F.col("value") if "value" in rows.columns else framed_record(joined_id, joined_names)
     topic = F.coalesce(*[F.when(F.col("route") == r, F.lit(t)) for r, t in ROUTED_TOPICS.items()])
     msgs = topics.to_envelope(
         rows,

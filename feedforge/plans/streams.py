@@ -82,7 +82,7 @@ def account_table_job(spark: SparkSession, stream: DataFrame, work: str, trigger
 
 ENRICH_ROW_SCHEMA = (
     "customer_key string, c_ts long, partition int, offset long, route string, customer_name string, "
-    "record array<string>"
+    "value binary"
 )
 ENRICH_ORDER_SCHEMA = "a_ts long, a_partition int, a_offset long"
 ENRICH_VALUE_SCHEMA = "account_no string, period string"
@@ -99,7 +99,7 @@ def enrich_and_route_job(
     (replaced if the batch is replayed) and publishes them as framed records keyed by customer
     key to the P and C topics.
     """
-    from feedforge.plans.enrichment import CUSTOMER_SUBJECT, JOINED_SUBJECT, publish_routed
+    from feedforge.plans.enrichment import CUSTOMER_SUBJECT, JOINED_SUBJECT, framed_record, publish_routed
 
     _, left_names = registry.latest_fields(schema_registry, CUSTOMER_SUBJECT)
     joined_id, joined_names = registry.latest_fields(schema_registry, JOINED_SUBJECT)
@@ -120,6 +120,8 @@ def enrich_and_route_job(
         record.alias("record"),
     ).dropDuplicates(topics.MESSAGE_ID)
     cust = route(cust, equals_branches("customer_type", feeds.ROUTES))
+    # The framed record is built here, on the JVM, so the state function handles one value per row.
+    cust = cust.withColumn("value", framed_record(joined_id, joined_names)).drop("record")
     acc = _complete(stream, feeds.ACCOUNT_TOPIC, feeds.ACCOUNT_FIELDS).select(
         feeds.account_key_col().alias("customer_key"),
         F.unix_micros("ts").alias("a_ts"),
@@ -142,11 +144,11 @@ def enrich_and_route_job(
             "customer_name",
             F.coalesce("account_no", F.lit("")).alias("account_no"),
             F.coalesce("period", F.lit("")).alias("account_period"),
-            "record",
+            "value",
         )
         target = f"{rows_dir}/batch_id={batch_id}"
         out.write.mode("overwrite").parquet(target)
-        publish_routed(spark.read.parquet(target), store, joined_id, joined_names)
+        publish_routed(spark.read.parquet(target), store)
 
     q = joined.writeStream.foreachBatch(emit).option("checkpointLocation", f"{work}/checkpoint")
     q.trigger(**trigger).start().awaitTermination()

@@ -85,8 +85,10 @@ def _running_counter(order: Sequence[str], count_col: str):
         frames = [c for c in chunks if len(c)]
         if not frames:
             return
-        rows = pd.concat(frames, ignore_index=True).sort_values(list(order), kind="mergesort")
-        rows[count_col] = seen + np.arange(1, len(rows) + 1, dtype=np.int64)
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        if len(rows) > 1:
+            rows = rows.iloc[np.lexsort([rows[c].to_numpy() for c in reversed(list(order))])]
+        rows = rows.assign(**{count_col: seen + np.arange(1, len(rows) + 1, dtype=np.int64)})
         state.update((seen + len(rows),))
         yield rows
 

@@ -8,6 +8,7 @@ Spark's stream-stream joins (watermark-bound and delayed for unmatched rows) do
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,23 +32,28 @@ def _as_of_state(order: list[str], time_col: str, value_cols: list[str], row_col
         frames = [c for c in chunks if len(c)]
         if not frames:
             return
-        batch = pd.concat(frames, ignore_index=True)
+        batch = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        is_update = (batch["_kind"] == UPDATE).to_numpy()
         first = dict(zip(state_cols, state.get)) if state.exists else None
-        updates = batch[batch["_kind"] == UPDATE]
-        if len(updates):
-            cand = updates.sort_values(order, kind="mergesort").iloc[0]
+        if is_update.any():
+            updates = batch[is_update]
+            pick = 0 if len(updates) == 1 else int(np.lexsort([updates[c].to_numpy() for c in reversed(order)])[0])
+            cand = updates.iloc[pick]
             cand_order = tuple(int(cand[c]) for c in order)
             if first is None or cand_order < tuple(first[c] for c in order):
                 first = dict(zip(order, cand_order))
                 first.update({c: (None if pd.isna(cand[c]) else cand[c]) for c in value_cols})
                 state.update(tuple(first[c] for c in state_cols))
-        rows = batch[batch["_kind"] == ROW]
-        if not len(rows):
+        if is_update.all():
             return
-        out = rows[row_cols].copy()
-        seen = rows[time_col] >= first[order[0]] if first is not None else pd.Series(False, index=rows.index)
-        for c in value_cols:
-            out[c] = [first[c] if s else None for s in seen]
+        out = batch.loc[~is_update, row_cols]
+        if first is None:
+            for c in value_cols:
+                out[c] = None
+        else:
+            seen = out[time_col].to_numpy() >= first[order[0]]
+            for c in value_cols:
+                out[c] = np.where(seen, first[c], None)
         yield out
 
     return join_group
