@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -185,6 +185,24 @@ def to_envelope(
     )
 
 
+HIGH_WATER = "_high_water"
+
+
+def _next_offset(spark: SparkSession, root: str) -> int:
+    """The first free offset of a store: from its high-water log, else from its offsets."""
+    try:
+        top = spark.read.parquet(f"{root}/{HIGH_WATER}").agg(F.max("next_offset")).first()[0]
+        if top is not None:
+            return int(top)
+    except Exception:
+        pass
+    try:
+        top = spark.read.schema(STORE_SCHEMA).parquet(root).agg(F.max("offset")).first()[0]
+    except Exception:
+        return 0
+    return 0 if top is None else int(top) + 1
+
+
 def write_store(
     messages: DataFrame,
     root: str,
@@ -193,18 +211,14 @@ def write_store(
 ) -> None:
     """Append messages (``topic, partition, key, value, headers``) to a Parquet topic store.
 
-    Offsets are unique and increasing per write within a topic partition: they start above the
-    store's current largest offset, which Parquet answers from footer statistics. Append time
-    becomes ``ts``. Each write is one Spark job; on failure no files are committed.
+    Offsets are unique and increasing per write within a topic partition: they start at the
+    store's first free offset. The write observes its own largest offset while it runs and
+    records the next free one in the store's small ``_high_water`` log, so no write scans the
+    store. Append time becomes ``ts``. Each write is one Spark job; on failure no files are
+    committed.
     """
     spark = messages.sparkSession
-    base = 0
-    try:
-        existing = spark.read.schema(STORE_SCHEMA).parquet(root)
-        top = existing.agg(F.max("offset")).first()[0]
-        base = 0 if top is None else int(top) + 1
-    except Exception:
-        base = 0
+    base = _next_offset(spark, root)
     out = messages.select(
         "topic",
         "partition",
@@ -214,10 +228,16 @@ def write_store(
         "value",
         "headers",
     )
+    seen = Observation("written")
+    out = out.observe(seen, F.max("offset").alias("top"), F.count(F.lit(1)).alias("n"))
     w = out.write.mode("append").option("compression", compression)
     if max_records_per_file:
         w = w.option("maxRecordsPerFile", str(max_records_per_file))
     w.partitionBy("topic").parquet(root)
+    top = seen.get.get("top")
+    if top is not None:
+        mark = spark.createDataFrame([(int(top) + 1,)], "next_offset long")
+        mark.coalesce(1).write.mode("append").parquet(f"{root}/{HIGH_WATER}")
 
 
 def write_kafka(messages: DataFrame, bootstrap_servers: str, options: dict | None = None) -> None:
