@@ -39,9 +39,29 @@ def word_totals_job(spark: SparkSession, stream: DataFrame, work: str, trigger:
 RUNNING_SCHEMA = "partition int, offset long, pos int, word string, ts timestamp, count long"
 
 
-def word_running_count_job(spark: SparkSession, stream: DataFrame, work: str, trigger: dict) -> DataFrame:
-    """Run the per-token running count stream and return every emitted token so far."""
+def word_running_count_job(
+    spark: SparkSession, stream: DataFrame, work: str, trigger: dict, state: str = "tables"
+) -> DataFrame:
+    """Run the per-token running count stream and return every emitted token so far.
+
+    ``state="tables"`` keeps the word totals as one small table version per micro-batch and
+    runs on the JVM only; ``state="store"`` keeps them in the state store through a Python
+    state function.
+    """
     toks = words.tokens(_sentence_texts(stream), keep_empty=True, keep=("partition", "offset", "ts"))
+    if state == "tables":
+        q = stream_counts.running_count_versioned_stream(
+            toks.select("partition", "offset", "pos", "word", "ts"),
+            "word",
+            ["ts", "partition", "offset", "pos"],
+            words.time_block(F.col("ts")),
+            f"{work}/checkpoint",
+            f"{work}/tokens",
+            f"{work}/totals",
+            trigger,
+        )
+        q.awaitTermination()
+        return spark.read.parquet(f"{work}/tokens").select("partition", "offset", "pos", "word", "count")
     q = stream_counts.running_count_stream(
         toks.select("partition", "offset", "pos", "word", "ts"),
         "word",

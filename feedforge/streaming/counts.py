@@ -116,3 +116,53 @@ def running_count_stream(
     )
     w = counted.writeStream.format("parquet").outputMode("append").option("path", path)
     return w.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def running_count_versioned_stream(
+    tokens: DataFrame,
+    key: str,
+    order: Sequence[str],
+    block,
+    checkpoint: str,
+    path: str,
+    totals: str,
+    trigger: dict,
+    count_col: str = "count",
+):
+    """Running counts per token with the per-key totals kept as one table version per batch.
+
+    Each micro-batch numbers its tokens with the batch running count (spreading frequent keys
+    over ``block`` groups), adds the key's total from the previous batch's version, and writes
+    the tokens to ``path/batch_id=N`` and the new totals to ``totals/batch_id=N``. A replayed
+    batch reads the same previous version and replaces its own folders, so output is written
+    exactly once; the totals table has one row per distinct key, which is bounded by the
+    vocabulary. Everything runs as Spark plans, without Python workers.
+    """
+    from feedforge.operators.counts import running_count
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        previous = None
+        if batch_id > 0:
+            try:
+                previous = spark.read.parquet(f"{totals}/batch_id={batch_id - 1}")
+            except Exception:
+                previous = None
+        if previous is None:
+            previous = spark.createDataFrame([], f"{key} string, _seen long")
+        else:
+            previous = previous.select(key, F.col(count_col).alias("_seen"))
+        counted = running_count(batch, key, order, block=block, count_col="_local")
+        joined = counted.join(previous, key, "left")
+        out = joined.select(
+            *batch.columns, (F.col("_local") + F.coalesce(F.col("_seen"), F.lit(0))).cast("long").alias(count_col)
+        )
+        out.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        added = batch.groupBy(key).agg(F.count(F.lit(1)).alias("_added"))
+        merged = previous.join(added, key, "full_outer").select(
+            key, (F.coalesce(F.col("_seen"), F.lit(0)) + F.coalesce(F.col("_added"), F.lit(0))).alias(count_col)
+        )
+        merged.write.mode("overwrite").parquet(f"{totals}/batch_id={batch_id}")
+
+    w = tokens.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    return w.trigger(**trigger).start()

@@ -4,6 +4,8 @@ import datetime as dt
 import json
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from feedforge.operators import counts
@@ -53,12 +55,13 @@ def test_word_totals_stream_survives_restart(spark, work):
     ]
 
 
-def test_running_count_stream_emits_once_per_token(spark, work):
+@pytest.mark.parametrize("state", ["tables", "store"])
+def test_running_count_stream_emits_once_per_token(spark, work, state):
     src = f"{work}/src"
     _append(spark, src, FIRST)
-    streams.word_running_count_job(spark, _stream(spark, src), work, NOW)
+    streams.word_running_count_job(spark, _stream(spark, src), work, NOW, state=state)
     _append(spark, src, SECOND)
-    got = streams.word_running_count_job(spark, _stream(spark, src), work, NOW)
+    got = streams.word_running_count_job(spark, _stream(spark, src), work, NOW, state=state)
     batch = counts.running_count(_batch_tokens(spark, True), "word", ["ts", "partition", "offset", "pos"])
     expected = batch.select("partition", "offset", "pos", "word", "count")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
