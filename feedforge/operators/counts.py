@@ -44,10 +44,13 @@ def running_count(
     if block is None:
         w = Window.partitionBy(key).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, 0)
         return df.withColumn(count_col, F.count(F.lit(1)).over(w))
-    staged = df.withColumn("_block", block)
+    # A non-null block keeps both uses of the numbered rows identical, so Spark shuffles once.
+    staged = df.withColumn("_block", F.coalesce(block, F.lit(0)).cast("long"))
     local_w = Window.partitionBy(key, "_block").orderBy(*ordering).rowsBetween(Window.unboundedPreceding, 0)
     local = staged.withColumn("_local", F.count(F.lit(1)).over(local_w))
-    sizes = staged.groupBy(key, "_block").agg(F.count(F.lit(1)).alias("_size"))
+    # A block's size is its last running number; taking it from the numbered rows keeps one
+    # pass over the input and reuses the (key, block) partitioning.
+    sizes = local.groupBy(key, "_block").agg(F.max("_local").alias("_size"))
     before_w = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_before", F.coalesce(F.sum("_size").over(before_w), F.lit(0))).drop("_size")
     joined = local.join(offsets, [key, "_block"], "inner")
