@@ -3,8 +3,8 @@
 Routed topics carry framed records (zero byte, schema id, body). The reshape job reads them as
 a stream on a micro-batch trigger, decodes each message with the schema its header names, sets
 undecodable messages aside with the reason, and publishes target-layout records as bare bodies
-without a key. Every step is a column expression, so no shuffle is needed except the removal of
-redelivered copies.
+without a key. Decoding runs in Arrow batches and everything else is column expressions; no
+shuffle is needed except the removal of redelivered copies.
 """
 
 from __future__ import annotations
@@ -85,14 +85,15 @@ def reshape_stream(
     constants: Mapping[str, str] | None = None,
     by_name: bool = False,
     trigger: dict | None = None,
+    reports: str | None = None,
 ):
     """Start the reshape job on a stream of framed messages and return the running query.
 
     Each micro-batch decodes its messages, writes the undecodable ones with their status to
-    ``rejects`` (one folder per batch, replaced if the batch is replayed) and publishes the
-    target records, unkeyed, to ``target_topic`` in the topic store. The input message's
-    partition and offset, and any headers it carried, travel as headers. The default trigger
-    is a 3-second micro-batch.
+    ``rejects`` (one folder per batch, replaced if the batch is replayed), publishes the
+    target records, unkeyed, to ``target_topic`` in the topic store, and, with ``reports``,
+    writes the batch's delivery report (messages and offset range per topic partition written). The input message's partition and offset, and any headers it carried, travel as
+    headers. The default trigger is a 3-second micro-batch.
     """
     constants = dict(WORKFLOW_CONSTANTS if constants is None else constants)
     msgs = source.select(*topics.MESSAGE_ID, "value", "headers") if "headers" in source.columns else source.select(
@@ -118,7 +119,12 @@ def reshape_stream(
             body.alias("value"),
             lineage.alias("headers"),
         )
-        topics.write_store(out, store)
+        first, last, written = topics.write_store(out, store)
+        if written and reports:
+            spark = batch.sparkSession
+            sent = topics.read_store(spark, store, target_topic).filter(F.col("offset").between(first, last))
+            report = audit.delivery_report(sent).withColumn("batch_id", F.lit(batch_id))
+            report.write.mode("overwrite").parquet(f"{reports}/batch={batch_id}")
         batch.unpersist()
 
     w = decoded.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
@@ -140,10 +146,10 @@ def _reshape(spark: SparkSession, data_dir: str, source_topic: str, subject: str
         f"{work}/rejects",
         f"{work}/checkpoint",
         trigger={"availableNow": True},
+        reports=f"{work}/reports",
     )
     q.awaitTermination()
     published = topics.read_store(spark, f"{work}/topics", TARGET_TOPICS[subject])
-    audit.delivery_report(published).write.parquet(f"{work}/delivery_report")
     return published.select(
         topics.header_value("input_partition").cast("int").alias("partition"),
         topics.header_value("input_offset").cast("long").alias("offset"),
@@ -183,6 +189,7 @@ def enrich_route_and_reshape(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{work}/rejects",
         f"{work}/checkpoint",
         trigger={"availableNow": True},
+        reports=f"{work}/reports",
     )
     q.awaitTermination()
     published = topics.read_store(spark, f"{work}/final", TARGET_TOPICS["target-p"])

@@ -208,14 +208,15 @@ def write_store(
     root: str,
     compression: str = "snappy",
     max_records_per_file: int | None = None,
-) -> None:
+) -> tuple[int, int | None, int]:
     """Append messages (``topic, partition, key, value, headers``) to a Parquet topic store.
 
     Offsets are unique and increasing per write within a topic partition: they start at the
     store's first free offset. The write observes its own largest offset while it runs and
     records the next free one in the store's small ``_high_water`` log, so no write scans the
     store. Append time becomes ``ts``. Each write is one Spark job; on failure no files are
-    committed.
+    committed. Returns the first offset of the write, its largest offset (None when it wrote
+    nothing) and the number of messages written.
     """
     spark = messages.sparkSession
     base = _next_offset(spark, root)
@@ -234,10 +235,12 @@ def write_store(
     if max_records_per_file:
         w = w.option("maxRecordsPerFile", str(max_records_per_file))
     w.partitionBy("topic").parquet(root)
-    top = seen.get.get("top")
+    metrics = seen.get
+    top = metrics.get("top")
     if top is not None:
         mark = spark.createDataFrame([(int(top) + 1,)], "next_offset long")
         mark.coalesce(1).write.mode("append").parquet(f"{root}/{HIGH_WATER}")
+    return base, (None if top is None else int(top)), int(metrics.get("n") or 0)
 
 
 def write_kafka(messages: DataFrame, bootstrap_servers: str, options: dict | None = None) -> None:

@@ -148,3 +148,26 @@ def test_store_round_trip_and_key_partitioning(spark, work):
     for r in rows:
         by_key.setdefault(bytes(r.key), set()).add(r.partition)
     assert all(len(p) == 1 for p in by_key.values())
+
+
+def test_reshape_stream_publishes_rejects_and_reports(spark, work):
+    from feedforge.functions.binary import constant_body
+    from feedforge.plans.reshape import reshape_stream
+
+    good = b"\x00\x00\x00\x00\x03" + constant_body(["ZZ1", "n"])
+    src = f"{work}/src"
+    _append(spark, src, [_msg("routed.p", 0, 0, 1, good), _msg("routed.p", 0, 1, 2, b"\x01bad"), _msg("routed.p", 0, 0, 1, good)])
+    _append(spark, src, [_msg("routed.p", 1, 0, 3, good), _msg("routed.p", 1, 1, 4, None)])
+    target = ["workflow_code", "name", "extra"]
+    q = reshape_stream(
+        _stream(spark, src), {3: ["id", "name"]}, target, "target.p", f"{work}/store", f"{work}/rejects",
+        f"{work}/ckpt", trigger=NOW, reports=f"{work}/reports",
+    )
+    q.awaitTermination()
+    published = topics.read_store(spark, f"{work}/store", "target.p").collect()
+    assert sorted(bytes(r.value) for r in published) == [constant_body(["ABC", "", ""])] * 2
+    assert all(r.key is None for r in published)
+    rejected = sorted((r.partition, r.offset, r.status) for r in spark.read.parquet(f"{work}/rejects").collect())
+    assert rejected == [(0, 1, "bad_header"), (1, 1, "null")]
+    reports = spark.read.parquet(f"{work}/reports").collect()
+    assert sorted(r.messages for r in reports) == [1, 1]
