@@ -19,6 +19,34 @@ RECOMMENDED_CONF = {
 }
 
 
+# Additional settings for large clusters: state in RocksDB with changelog checkpoints (state
+# never expires in these jobs, so it must live off-heap and checkpoint incrementally), shuffle
+# partitions sized for AQE to coalesce (about 128 MB each after coalescing), and skew-join
+# splitting for partitions several times the median.
+CLUSTER_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+}
+
+
+def cluster_settings(total_input_bytes: int, partition_bytes: int = 256 << 20) -> dict:
+    """Session settings for a cluster run over about ``total_input_bytes`` of input.
+
+    Shuffle partitions are set so each holds about ``partition_bytes`` before adaptive
+    execution coalesces small ones; apply the result when building the session.
+    """
+    conf = dict(RECOMMENDED_CONF)
+    conf.update(CLUSTER_CONF)
+    conf["spark.sql.shuffle.partitions"] = str(max(200, total_input_bytes // partition_bytes))
+    return conf
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "feedforge") -> SparkSession:
     """A local session with the recommended settings, for development and tests."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
