@@ -20,6 +20,7 @@ from feedforge.operators.records import part
 from feedforge.plans import enrichment, feeds
 from feedforge.session import new_work_dir
 from feedforge.sources import registry, topics
+from feedforge.streaming.sinks import run_once, write_once
 
 TARGET_TOPICS = {"target-p": "target.p", "target-c": "target.c"}
 WORKFLOW_CONSTANTS = {"workflow_code": "ABC"}
@@ -90,8 +91,8 @@ def reshape_stream(
     """Start the reshape job on a stream of framed messages and return the running query.
 
     Each micro-batch decodes its messages, writes the undecodable ones with their status to
-    ``rejects`` (one folder per batch, replaced if the batch is replayed), publishes the
-    target records, unkeyed, to ``target_topic`` in the topic store, and, with ``reports``,
+    ``rejects`` (one folder per batch, kept if the batch is replayed), publishes the target
+    records, unkeyed, once per batch, to ``target_topic`` in the topic store, and, with ``reports``,
     writes the batch's delivery report (messages and offset range per topic partition written). The input message's partition and offset, and any headers it carried, travel as
     headers. The default trigger is a 3-second micro-batch.
     """
@@ -104,7 +105,7 @@ def reshape_stream(
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         bad = batch.filter(F.col("status") != "ok").select(*topics.MESSAGE_ID, "schema_id", "status", "value")
-        bad.write.mode("overwrite").parquet(f"{rejects}/batch={batch_id}")
+        write_once(bad, f"{rejects}/batch={batch_id}")
         ok = batch.filter(F.col("status") == "ok")
         fields = records.conform(ok, target, schemas, constants, by_name=by_name)
         body = binary.encode_body([F.get(fields, i) for i in range(len(target))])
@@ -119,12 +120,18 @@ def reshape_stream(
             body.alias("value"),
             lineage.alias("headers"),
         )
-        first, last, written = topics.write_store(out, store)
-        if written and reports:
-            spark = batch.sparkSession
+        spark = batch.sparkSession
+        written = {}
+
+        def send() -> None:
+            written["range"] = topics.write_store(out, store)
+
+        run_once(spark, f"{store}/_published/{target_topic}/batch={batch_id}", send)
+        first, last, n = written.get("range", (0, None, 0))
+        if n and reports:
             sent = topics.read_store(spark, store, target_topic).filter(F.col("offset").between(first, last))
             report = audit.delivery_report(sent).withColumn("batch_id", F.lit(batch_id))
-            report.write.mode("overwrite").parquet(f"{reports}/batch={batch_id}")
+            write_once(report, f"{reports}/batch={batch_id}")
         batch.unpersist()
 
     w = decoded.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)

@@ -19,6 +19,7 @@ from feedforge.plans import feeds, words
 from feedforge.sources import files, registry, topics
 from feedforge.streaming import counts as stream_counts
 from feedforge.streaming.joins import arrival_join_stream
+from feedforge.streaming.sinks import run_once, write_once
 
 LOG_TOPIC = "logs.raw"
 
@@ -115,9 +116,9 @@ def enrich_and_route_job(
 
     Customer messages see only account messages that arrived before them: the first account
     per key is kept as state, and a customer row is emitted once, with that account if its time
-    is not after the customer's. Each micro-batch writes its rows to a folder of its own
-    (replaced if the batch is replayed) and publishes them as framed records keyed by customer
-    key to the P and C topics.
+    is not after the customer's. Each micro-batch writes its rows to a folder of its own (kept
+    if the batch is replayed) and publishes them, once per batch, as framed records keyed by
+    customer key to the P and C topics.
     """
     from feedforge.plans.enrichment import CUSTOMER_SUBJECT, JOINED_SUBJECT, framed_record, publish_routed
 
@@ -167,8 +168,8 @@ def enrich_and_route_job(
             "value",
         )
         target = f"{rows_dir}/batch_id={batch_id}"
-        out.write.mode("overwrite").parquet(target)
-        publish_routed(spark.read.parquet(target), store)
+        write_once(out, target)
+        run_once(spark, f"{work}/published/batch_id={batch_id}", lambda: publish_routed(spark.read.parquet(target), store))
 
     q = joined.writeStream.foreachBatch(emit).option("checkpointLocation", f"{work}/checkpoint")
     q.trigger(**trigger).start().awaitTermination()
@@ -210,7 +211,7 @@ def log_to_topic_job(
         msgs = files.lines_to_messages(
             batch, "line", LOG_TOPIC, header_cols={"file_path": F.col("file_path"), "line_no": F.col("line_no")}
         )
-        target.write(msgs)
+        run_once(spark, f"{work}/published/batch_id={batch_id}", lambda: target.write(msgs))
 
     q = lines.writeStream.foreachBatch(publish).option("checkpointLocation", f"{work}/checkpoint")
     q.trigger(**trigger).start().awaitTermination()

@@ -15,17 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from feedforge.streaming.sinks import write_once
+
 from feedforge.shipping import ship_by_value
 
 ship_by_value(__name__)
 
 
 def _batch_folder_writer(folder: str, columns: Sequence[str] | None = None):
-    """A foreachBatch function writing each micro-batch to its own folder, replaced on replay."""
+    """A foreachBatch function writing each micro-batch to its own folder, once."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = batch if columns is None else batch.select(*columns)
-        out.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+        write_once(out, f"{folder}/batch_id={batch_id}")
 
     return write
 
@@ -134,8 +136,8 @@ def running_count_versioned_stream(
     Each micro-batch numbers its tokens with the batch running count (spreading frequent keys
     over ``block`` groups), adds the key's total from the previous batch's version, and writes
     the tokens to ``path/batch_id=N`` and the new totals to ``totals/batch_id=N``. A replayed
-    batch reads the same previous version and replaces its own folders, so output is written
-    exactly once; the totals table has one row per distinct key, which is bounded by the
+    batch finds its folders already committed and leaves them, so output is written exactly
+    once; the totals table has one row per distinct key, which is bounded by the
     vocabulary. Everything runs as Spark plans, without Python workers.
     """
     from feedforge.operators.counts import running_count
@@ -157,12 +159,12 @@ def running_count_versioned_stream(
         out = joined.select(
             *batch.columns, (F.col("_local") + F.coalesce(F.col("_seen"), F.lit(0))).cast("long").alias(count_col)
         )
-        out.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        write_once(out, f"{path}/batch_id={batch_id}")
         added = batch.groupBy(key).agg(F.count(F.lit(1)).alias("_added"))
         merged = previous.join(added, key, "full_outer").select(
             key, (F.coalesce(F.col("_seen"), F.lit(0)) + F.coalesce(F.col("_added"), F.lit(0))).alias(count_col)
         )
-        merged.write.mode("overwrite").parquet(f"{totals}/batch_id={batch_id}")
+        write_once(merged, f"{totals}/batch_id={batch_id}")
 
     w = tokens.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return w.trigger(**trigger).start()
