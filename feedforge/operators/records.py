@@ -71,9 +71,6 @@ def encode_framed(df: DataFrame, fields: Sequence[str], schema_id: int, keep: Se
     return df.select(*keep, body.alias("value"))
 
 
-DECODE_STATUSES = ("null", "bad_header", "unknown_schema", "malformed", "ok")
-
-
 def decode_framed(
     df: DataFrame, schemas: Mapping[int, Sequence[str]], value: str = "value", method: str = "arrow"
 ) -> DataFrame:

@@ -237,3 +237,31 @@ def test_delimited_lines_conventions(spark):
     )
     line = df.select(jdbc.delimited_lines(df, ["id", "s", "d", "b", "n"])).first()[0]
     assert line == '1,null,2020-01-02,-12.50,a,"b"\nc'
+
+
+def test_filter_hook_projection_and_null_drop(spark):
+    df = spark.createDataFrame([("a", 1), ("b", None), (None, 3)], "k string, n int")
+    assert routing.filter_records(df).count() == 3
+    assert _rows(routing.filter_records(df, F.col("n") > 1)) == [(None, 3)]
+    assert _rows(routing.drop_null_rows(df, ["n"]).orderBy("n")) == [("a", 1), (None, 3)]
+    assert routing.project(df, ["n"]).columns == ["n"]
+
+
+def test_conform_columns_constants_mapping_default(spark):
+    df = spark.createDataFrame([("x", None)], "a string, b string")
+    cols = routing.conform_columns(["workflow_code", "f1", "f2", "f3"], {"f1": "a", "f2": "b"}, {"workflow_code": "ABC"})
+    assert _rows(df.select(*cols)) == [("ABC", "x", "", "")]
+
+
+def test_varint_bytes(spark):
+    df = spark.createDataFrame([(0,), (63,), (64,), (8191,), (8192,), (1 << 20,)], "n long")
+    got = [bytes(r[0]).hex() for r in df.select(binary.zigzag_varint("n")).collect()]
+    expected = []
+    for n in [0, 63, 64, 8191, 8192, 1 << 20]:
+        z, out = 2 * n, bytearray()
+        while z >= 128:
+            out.append((z & 127) | 128)
+            z >>= 7
+        out.append(z)
+        expected.append(out.hex())
+    assert got == expected
