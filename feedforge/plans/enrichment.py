@@ -132,10 +132,11 @@ def framed_record(joined_id: int, joined_names: list[str], record: str = "record
     return binary.encode_framed_body([F.get(F.col(record), i) for i in range(len(joined_names))], joined_id)
 
 
-def publish_routed(rows: DataFrame, store: str, joined_id: int | None = None, joined_names: list[str] | None = None) -> None:
+def publish_routed(rows: DataFrame, store, joined_id: int | None = None, joined_names: list[str] | None = None) -> None:
     """Publish routed rows as framed records keyed by customer key, one topic per route.
 
-    Rows carry either the framed ``value`` already or the merged ``record`` to frame. The source
+    ``store`` is a topic-store folder or a ``topics.TopicTarget``. Rows carry either the framed
+    ``value`` already or the merged ``record`` to frame. The source
     message's partition and offset travel as headers, so downstream jobs can trace every
     published record back to its input.
     """
@@ -149,7 +150,7 @@ def publish_routed(rows: DataFrame, store: str, joined_id: int | None = None, jo
         partitions=ROUTED_PARTITIONS,
         header_cols={"source_partition": F.col("partition"), "source_offset": F.col("offset")},
     )
-    topics.write_store(msgs, store)
+    topics.publish(msgs, store)
 
 
 def enrich_and_route(spark: SparkSession, data_dir: str, store: str, work: str) -> DataFrame:

@@ -92,9 +92,11 @@ def reshape_stream(
 
     Each micro-batch decodes its messages, writes the undecodable ones with their status to
     ``rejects`` (one folder per batch, kept if the batch is replayed), publishes the target
-    records, unkeyed, once per batch, to ``target_topic`` in the topic store, and, with ``reports``,
-    writes the batch's delivery report (messages and offset range per topic partition written). The input message's partition and offset, and any headers it carried, travel as
-    headers. The default trigger is a 3-second micro-batch.
+    records, unkeyed, once per batch, to ``target_topic`` in ``store`` (a topic-store folder or a
+    ``topics.TopicTarget``), and, with ``reports`` and a store folder, writes the batch's
+    delivery report (messages and offset range per topic partition written). The input
+    message's partition and offset, and any headers it carried, travel as headers. The default
+    trigger is a 3-second micro-batch.
     """
     constants = dict(WORKFLOW_CONSTANTS if constants is None else constants)
     msgs = source.select(*topics.MESSAGE_ID, "value", "headers") if "headers" in source.columns else source.select(
@@ -124,11 +126,11 @@ def reshape_stream(
         written = {}
 
         def send() -> None:
-            written["range"] = topics.write_store(out, store)
+            written["range"] = topics.publish(out, store) or (0, None, 0)
 
         run_once(spark, f"{store}/_published/{target_topic}/batch={batch_id}", send)
         first, last, n = written.get("range", (0, None, 0))
-        if n and reports:
+        if n and reports and isinstance(store, str):
             sent = topics.read_store(spark, store, target_topic).filter(F.col("offset").between(first, last))
             report = audit.delivery_report(sent).withColumn("batch_id", F.lit(batch_id))
             write_once(report, f"{reports}/batch={batch_id}")

@@ -207,11 +207,12 @@ def log_to_topic_job(
     store = f"{work}/topics"
     target = topics.TopicTarget(store, bootstrap_servers, batch_messages, compression)
 
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         msgs = files.lines_to_messages(
             batch, "line", LOG_TOPIC, header_cols={"file_path": F.col("file_path"), "line_no": F.col("line_no")}
         )
-        run_once(spark, f"{work}/published/batch_id={batch_id}", lambda: target.write(msgs))
+        run_once(spark, f"{work}/published/batch_id={batch_id}", lambda: topics.publish(msgs, target))
 
     q = lines.writeStream.foreachBatch(publish).option("checkpointLocation", f"{work}/checkpoint")
     q.trigger(**trigger).start().awaitTermination()

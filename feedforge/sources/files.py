@@ -21,9 +21,12 @@ def lines_to_messages(lines: DataFrame, line: str, topic: str, partitions: int =
     )
 
 
-def files_to_topic(lines: DataFrame, store: str, topic: str, line: str = "line") -> None:
-    """Publish every line of landed files (a DataFrame of lines, e.g. ``read.text``) to a topic."""
-    topics.write_store(lines_to_messages(lines, line, topic), store)
+def files_to_topic(lines: DataFrame, target, topic: str, line: str = "line") -> None:
+    """Publish every line of landed files (a DataFrame of lines, e.g. ``read.text``) to a topic.
+
+    ``target`` is a topic-store folder or a ``topics.TopicTarget``.
+    """
+    topics.publish(lines_to_messages(lines, line, topic), target)
 
 
 def _relative_path(path: Column, root: str) -> Column:

@@ -283,8 +283,18 @@ class TopicTarget:
         self.batch_messages = batch_messages
         self.compression = compression
 
-    def write(self, messages: DataFrame) -> None:
+    def write(self, messages: DataFrame):
         if self.bootstrap_servers:
             write_kafka(messages, self.bootstrap_servers, producer_options(self.batch_messages, self.compression))
-        else:
-            write_store(messages, self.store, compression=self.compression)
+            return None
+        return write_store(messages, self.store, compression=self.compression)
+
+
+def publish(messages: DataFrame, target: "str | TopicTarget"):
+    """Publish messages to a topic-store folder or a ``TopicTarget`` (Kafka or store)."""
+    if isinstance(target, TopicTarget):
+        if target.bootstrap_servers:
+            target.write(messages)
+            return None
+        return write_store(messages, target.store, compression=target.compression)
+    return write_store(messages, target)
