@@ -188,14 +188,24 @@ def to_envelope(
 HIGH_WATER = "_high_water"
 
 
+def _fs_path(spark: SparkSession, location: str):
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def _high_water_marks(spark: SparkSession, root: str) -> list[int]:
+    fs, path = _fs_path(spark, f"{root}/{HIGH_WATER}")
+    if not fs.exists(path):
+        return []
+    return [int(st.getPath().getName()) for st in fs.listStatus(path) if st.getPath().getName().isdigit()]
+
+
 def _next_offset(spark: SparkSession, root: str) -> int:
-    """The first free offset of a store: from its high-water log, else from its offsets."""
-    try:
-        top = spark.read.parquet(f"{root}/{HIGH_WATER}").agg(F.max("next_offset")).first()[0]
-        if top is not None:
-            return int(top)
-    except Exception:
-        pass
+    """The first free offset of a store: from its high-water marks, else from its offsets."""
+    marks = _high_water_marks(spark, root)
+    if marks:
+        return max(marks)
     try:
         top = spark.read.schema(STORE_SCHEMA).parquet(root).agg(F.max("offset")).first()[0]
     except Exception:
@@ -213,8 +223,8 @@ def write_store(
 
     Offsets are unique and increasing per write within a topic partition: they start at the
     store's first free offset. The write observes its own largest offset while it runs and
-    records the next free one in the store's small ``_high_water`` log, so no write scans the
-    store. Append time becomes ``ts``. Each write is one Spark job; on failure no files are
+    records the next free one as an empty file named by it in the store's ``_high_water``
+    folder, so no write scans the store. Append time becomes ``ts``. Each write is one Spark job; on failure no files are
     committed. Returns the first offset of the write, its largest offset (None when it wrote
     nothing) and the number of messages written.
     """
@@ -238,8 +248,8 @@ def write_store(
     metrics = seen.get
     top = metrics.get("top")
     if top is not None:
-        mark = spark.createDataFrame([(int(top) + 1,)], "next_offset long")
-        mark.coalesce(1).write.mode("append").parquet(f"{root}/{HIGH_WATER}")
+        fs, mark = _fs_path(spark, f"{root}/{HIGH_WATER}/{int(top) + 1}")
+        fs.create(mark, True).close()
     return base, (None if top is None else int(top)), int(metrics.get("n") or 0)
 
 

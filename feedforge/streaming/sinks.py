@@ -12,10 +12,21 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 
-def committed(spark: SparkSession, folder: str) -> bool:
+def _fs_path(spark: SparkSession, location: str):
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def committed(spark: SparkSession, folder: str) -> bool:
+    fs, path = _fs_path(spark, f"{folder}/_SUCCESS")
+    return fs.exists(path)
+
+
+def mark_done(spark: SparkSession, folder: str) -> None:
+    """Record a finished step as an empty ``_SUCCESS`` file in its marker folder."""
+    fs, path = _fs_path(spark, f"{folder}/_SUCCESS")
+    fs.create(path, True).close()
 
 
 def write_once(df: DataFrame, folder: str, fmt: str = "parquet") -> bool:
@@ -31,5 +42,5 @@ def run_once(spark: SparkSession, marker: str, action: Callable[[], None]) -> bo
     if committed(spark, marker):
         return False
     action()
-    spark.createDataFrame([(1,)], "done int").coalesce(1).write.mode("append").parquet(marker)
+    mark_done(spark, marker)
     return True
