@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from feedforge.functions import text
 from feedforge.operators import counts, records
 from feedforge.operators.records import part
+from feedforge.operators.routing import equals_branches, filter_equals, route
 from feedforge.sources import topics
 
 CUSTOMER_TOPIC = "customers.raw"
@@ -160,16 +161,12 @@ def complete_customers(
 
 def filter_equals_type(spark: SparkSession, data_dir: str, keyword: str = "P") -> DataFrame:
     """Customer messages whose type code equals the keyword exactly."""
-    from feedforge.operators.routing import filter_equals
-
     m = complete_customers(spark, data_dir, {"customer_type": part(CUSTOMER_TYPE)})
     return filter_equals(m, "customer_type", keyword).select("partition", "offset")
 
 
 def route_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer messages routed to P or C on their type code; others are dropped."""
-    from feedforge.operators.routing import equals_branches, route
-
     m = complete_customers(spark, data_dir, {"customer_type": part(CUSTOMER_TYPE)})
     return route(m, equals_branches("customer_type", ROUTES)).select("partition", "offset", "route")
 
@@ -180,8 +177,6 @@ def route_on_customer_id(spark: SparkSession, data_dir: str) -> DataFrame:
     This is what a routing predicate reading the id instead of the type code does: ordinary ids
     meet no branch, so the outputs are almost always empty.
     """
-    from feedforge.operators.routing import equals_branches, route
-
     m = complete_customers(spark, data_dir, {"customer_id": text.strip_prefix(part(CUSTOMER_ID))})
     return route(m, equals_branches("customer_id", ROUTES)).select("partition", "offset", "route")
 
