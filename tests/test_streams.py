@@ -171,3 +171,15 @@ def test_reshape_stream_publishes_rejects_and_reports(spark, work):
     assert rejected == [(0, 1, "bad_header"), (1, 1, "null")]
     reports = spark.read.parquet(f"{work}/reports").collect()
     assert sorted(r.messages for r in reports) == [1, 1]
+
+
+def test_as_of_enrichment_stream_with_account_only_batch(spark, work):
+    # Made-up records: the first micro-batch holds only an account, the second a customer.
+    cust = _line(89, {0: "ZZ77", 13: "Name", 47: "C"})
+    acc = _line(63, {0: "a1", 1: "202601", 2: "77"})
+    src = f"{work}/src"
+    reg = _registry(spark)
+    _append(spark, src, [_msg("accounts.raw", 0, 0, 1, acc)])
+    _append(spark, src, [_msg("customers.raw", 0, 0, 2, cust)])
+    got = streams.enrich_and_route_job(spark, _stream(spark, src), reg, work, NOW)
+    assert [(r.route, r.customer_key, r.account_no) for r in got.collect()] == [("C", "77", "a1")]
