@@ -1,4 +1,4 @@
-"""Parsing and word splitting compared with plain-Python references on generated inputs."""
+"""Parsing and word splitting compared with plain-Python versions on generated inputs."""
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
