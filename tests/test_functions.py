@@ -19,6 +19,7 @@ def _rows(df):
 
 
 def test_parse_records_edges(spark):
+    # Made-up lines, including a deliberately invalid UTF-8 byte and a null payload.
     df = spark.createDataFrame(
         [(1, b"a,,"), (2, b"a,b"), (3, b"a,b,c,d"), (4, b'"x,y",z'), (5, b"a\xffb,c,d"), (6, None)],
         "offset long, value binary",
@@ -166,6 +167,7 @@ def test_framed_round_trip(spark, recs):
 
 @pytest.mark.parametrize("method", ["arrow", "expr"])
 def test_decode_statuses(spark, method):
+    # Made-up frames, deliberately broken in each way a decoder must reject.
     good = b"\x00\x00\x00\x00\x01" + binary.constant_body(["ab", "c"])
     cases = [
         (0, None),

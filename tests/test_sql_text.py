@@ -9,7 +9,7 @@ from feedforge.plans.sql_text import utf8_text
 _CON = duckdb.connect()
 _SQL = "SELECT " + utf8_text("?::BLOB")
 
-# Bytes chosen to hit lead bytes, continuation bytes, surrogates, overlongs and ASCII.
+# Made-up byte strings, chosen to hit lead and continuation bytes, surrogates, overlongs and ASCII.
 _PIECES = [0x41, 0x2C, 0x5C, 0x0A, 0x78, 0x80, 0x8F, 0x9F, 0xA0, 0xBF, 0xC0, 0xC2, 0xC3, 0xE0, 0xE2, 0xED, 0xF0, 0xF4, 0xFF]
 
 

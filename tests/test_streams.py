@@ -154,6 +154,7 @@ def test_reshape_stream_publishes_rejects_and_reports(spark, work):
     from feedforge.functions.binary import constant_body
     from feedforge.plans.reshape import reshape_stream
 
+    # Made-up routed messages: a good frame, a redelivered copy, a bad header and a null payload.
     good = b"\x00\x00\x00\x00\x03" + constant_body(["ZZ1", "n"])
     src = f"{work}/src"
     _append(spark, src, [_msg("routed.p", 0, 0, 1, good), _msg("routed.p", 0, 1, 2, b"\x01bad"), _msg("routed.p", 0, 0, 1, good)])
