@@ -136,13 +136,16 @@ def conform(
         if name in constants:
             out.append(F.lit(constants[name]))
             continue
-        expr = None
+        value = F.lit(default)
         if by_name:
-            for sid, src in sorted(schemas.items()):
-                if name in src:
-                    pick = F.get(F.col(fields), list(src).index(name))
-                    expr = (F.when(F.col(schema_id) == sid, pick)) if expr is None else expr.when(
-                        F.col(schema_id) == sid, pick
-                    )
-        out.append(F.lit(default) if expr is None else F.coalesce(expr.otherwise(F.lit(default)), F.lit(default)))
+            # One branch per schema that has the field, picking it by that schema's position.
+            branches = [(sid, list(src).index(name)) for sid, src in sorted(schemas.items()) if name in src]
+            if branches:
+                chain = None
+                for sid, pos in branches:
+                    pick = F.get(F.col(fields), pos)
+                    cond = F.col(schema_id) == sid
+                    chain = F.when(cond, pick) if chain is None else chain.when(cond, pick)
+                value = F.coalesce(chain, F.lit(default))
+        out.append(value)
     return F.array(*out)
