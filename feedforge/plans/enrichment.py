@@ -60,7 +60,14 @@ def merge_customer_account(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged_records(spark, data_dir, left_names, right_names, MERGE_TARGET)
 
 
-def merged_records(spark, data_dir, left_names, right_names, target) -> DataFrame:
+def merged_records(
+    spark: SparkSession, data_dir: str, left_names: list[str], right_names: list[str], target: list[str]
+) -> DataFrame:
+    """Complete customer messages merged with their key's first account into ``target`` fields.
+
+    Each target field is the customer field of that name (the id without its prefix), even
+    when empty; else the account field of that name when the key has an account; else "".
+    """
     left_cols = {}
     for i, name in enumerate(left_names):
         if name in target:
