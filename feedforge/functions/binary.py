@@ -83,6 +83,7 @@ def frame_header(schema_id: int) -> bytes:
 
 
 def encode_framed_body(fields: Sequence, schema_id: int) -> Column:
+    """Header for ``schema_id`` followed by the bare body of the fields."""
     return F.concat(F.lit(bytearray(frame_header(schema_id))), encode_body(fields))
 
 

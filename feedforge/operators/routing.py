@@ -50,10 +50,12 @@ def equals_branches(field: str | Column, values: Sequence[str]) -> list[tuple[st
 
 
 def drop_null_rows(df: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Drop rows where any of the fields is NULL (such as a lookup that found nothing)."""
     return df.dropna(how="any", subset=list(fields))
 
 
 def project(df: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Keep only the named fields, in that order."""
     return df.select(*fields)
 
 
@@ -63,10 +65,12 @@ def rekey(df: DataFrame, field: str, key: str = "key") -> DataFrame:
 
 
 def strip_prefix(df: DataFrame, field: str, n: int = 2) -> DataFrame:
+    """Drop the first ``n`` characters of a field that has at least ``n``."""
     return df.withColumn(field, text.strip_prefix(F.col(field), n))
 
 
 def remove_spaces(df: DataFrame, field: str) -> DataFrame:
+    """Remove every U+0020 from a field; tabs stay."""
     return df.withColumn(field, text.remove_spaces(F.col(field)))
 
 

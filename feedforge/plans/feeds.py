@@ -33,10 +33,12 @@ ROUTES = ["P", "C"]
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """The Parquet file of a named table in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A topic table (one row per delivery) with the envelope columns."""
     return topics.read_topic_table(spark, table_path(data_dir, name))
 
 
@@ -64,10 +66,12 @@ def messages(
 
 
 def customer_key_col() -> Column:
+    """The customer key of a parsed customer line: field 0 without prefix and spaces."""
     return text.customer_key(part(CUSTOMER_ID))
 
 
 def account_key_col() -> Column:
+    """The customer key of a parsed account line: field 2 without spaces."""
     return text.remove_spaces(part(ACCOUNT_CUSTOMER))
 
 
@@ -156,6 +160,7 @@ def account_keys(accounts_feed: DataFrame) -> DataFrame:
 def complete_customers(
     spark: SparkSession, data_dir: str, columns: dict[str, Column], where: Column | None = None
 ) -> DataFrame:
+    """One row per complete customer message (89 parts or more) with the requested columns."""
     return messages(read_feed(spark, data_dir, "customer_feed"), columns, n_fields=CUSTOMER_FIELDS, where=where)
 
 

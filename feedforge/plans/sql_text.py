@@ -39,8 +39,10 @@ def split_parts(table: str) -> str:
 
 
 def customer_key(field: str) -> str:
+    """SQL text of a customer key: prefix stripped from an id of two or more characters, no spaces."""
     return f"replace(CASE WHEN length({field}) >= 2 THEN substr({field}, 3) ELSE {field} END, ' ', '')"
 
 
 def strip_prefix(field: str) -> str:
+    """SQL text of an id without its first two characters when it has at least two."""
     return f"CASE WHEN length({field}) >= 2 THEN substr({field}, 3) ELSE {field} END"

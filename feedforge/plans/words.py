@@ -1,8 +1,8 @@
 """Word jobs over the sentence topic: tokenizing, totals, running counts and lookups.
 
-Words are pieces of the text split at single spaces. Two splitters exist, as in the stream
-processors these jobs replace: one keeps leading and inner empty words (``String.split(" ")``),
-the other keeps only non-empty ones. Case, punctuation, tabs and Unicode forms are kept.
+Words are pieces of the text split at single spaces. Two splitters exist: one keeps leading
+and inner empty words as Java's ``String.split(" ")`` does, the other keeps only non-empty
+ones. Case, punctuation, tabs and Unicode forms are kept.
 Word frequencies are heavy-tailed, so every count aggregates partially before its shuffle and
 the running count spreads a frequent word over time blocks.
 """
@@ -63,6 +63,7 @@ def word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_block(ts: Column, seconds: int = RUNNING_BLOCK_SECONDS) -> Column:
+    """A block number that never decreases with time, ``seconds`` wide."""
     return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000))
 
 

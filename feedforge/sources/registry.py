@@ -20,6 +20,7 @@ FIELDS_JSON = "struct<fields: array<struct<name: string, type: string>>>"
 
 
 def read_registry(spark: SparkSession, path: str) -> DataFrame:
+    """The registry table: ``schema_id, subject, version, definition, registered_at``."""
     return spark.read.parquet(path)
 
 
@@ -75,4 +76,5 @@ def parse_definition(definition: str) -> list[str]:
 
 
 def record_struct(fields: list[str]) -> T.StructType:
+    """A Spark struct of string fields for a flat record schema."""
     return T.StructType([T.StructField(f, T.StringType()) for f in fields])

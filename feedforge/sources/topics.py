@@ -60,6 +60,7 @@ def one_per_message(df: DataFrame) -> DataFrame:
 
 
 def store_reader_options(max_files_per_trigger: int | None) -> dict:
+    """File-source options bounding how many new files one micro-batch takes."""
     opts = {}
     if max_files_per_trigger:
         opts["maxFilesPerTrigger"] = str(max_files_per_trigger)

@@ -19,6 +19,7 @@ def _fs_path(spark: SparkSession, location: str):
 
 
 def committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder holds a committed write."""
     fs, path = _fs_path(spark, f"{folder}/_SUCCESS")
     return fs.exists(path)
 
