@@ -207,6 +207,9 @@ def _next_offset(spark: SparkSession, root: str) -> int:
     marks = _high_water_marks(spark, root)
     if marks:
         return max(marks)
+    fs, path = _fs_path(spark, root)
+    if not fs.exists(path):
+        return 0
     try:
         top = spark.read.schema(STORE_SCHEMA).parquet(root).agg(F.max("offset")).first()[0]
     except Exception:
