@@ -184,3 +184,18 @@ def test_as_of_enrichment_stream_with_account_only_batch(spark, work):
     _append(spark, src, [_msg("customers.raw", 0, 0, 2, cust)])
     got = streams.enrich_and_route_job(spark, _stream(spark, src), reg, work, NOW)
     assert [(r.route, r.customer_key, r.account_no) for r in got.collect()] == [("C", "77", "a1")]
+
+
+def test_topic_target_headers_and_multi_topic_reads(spark, work):
+    df = spark.createDataFrame([("a", 1), ("b", 2)], "v string, n int")
+    target = topics.TopicTarget(store=f"{work}/store", compression="zstd")
+    for name in ["t.one", "t.two"]:
+        msgs = topics.to_envelope(df, name, F.encode("v", "UTF-8"), header_cols={"n": F.col("n")})
+        first, last, written = topics.publish(msgs, target)
+        assert written == 2 and last >= first
+    both = topics.read_store(spark, f"{work}/store", "t.one, t.two")
+    rows = both.select("topic", topics.header_value("n").alias("n"), "key").collect()
+    assert sorted((r.topic, r.n) for r in rows) == [("t.one", "1"), ("t.one", "2"), ("t.two", "1"), ("t.two", "2")]
+    assert all(r.key is None for r in rows)
+    offsets = [r.offset for r in both.collect()]
+    assert len(set(offsets)) == 4
