@@ -118,8 +118,9 @@ def enrich_and_route_job(
     Customer messages see only account messages that arrived before them: the first account
     per key is kept as state, and a customer row is emitted once, with that account if its time
     is not after the customer's. Each micro-batch writes its rows to a folder of its own (kept
-    if the batch is replayed) and publishes them, once per batch, as framed records keyed by
-    customer key to the P and C topics.
+    if the batch is replayed), publishes them, once per batch, as framed records keyed by
+    customer key to the P and C topics, and writes a per-batch report of messages per route
+    with and without an account.
     """
     _, left_names = registry.latest_fields(schema_registry, CUSTOMER_SUBJECT)
     joined_id, joined_names = registry.latest_fields(schema_registry, JOINED_SUBJECT)
@@ -169,6 +170,13 @@ def enrich_and_route_job(
         target = f"{rows_dir}/batch_id={batch_id}"
         write_once(out, target)
         run_once(spark, f"{work}/published/batch_id={batch_id}", lambda: publish_routed(spark.read.parquet(target), store))
+        has = F.col("account_no") != ""
+        report = spark.read.parquet(target).groupBy("route").agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.sum(F.when(has, 1).otherwise(0)).cast("long").alias("with_account"),
+            F.sum(F.when(has, 0).otherwise(1)).cast("long").alias("without_account"),
+        )
+        write_once(report.withColumn("batch_id", F.lit(batch_id)), f"{work}/reports/batch_id={batch_id}")
 
     q = joined.writeStream.foreachBatch(emit).option("checkpointLocation", f"{work}/checkpoint")
     q.trigger(**trigger).start().awaitTermination()

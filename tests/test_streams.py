@@ -106,6 +106,8 @@ def test_as_of_enrichment_stream_never_revises(spark, work):
     assert rows == [(0, "P", "12", "", ""), (1, "P", "12", "x", "202601")]
     published = topics.read_store(spark, f"{work}/topics", "routed.p")
     assert sorted(bytes(r.key) for r in published.collect()) == [b"12", b"12"]
+    reports = spark.read.parquet(f"{work}/reports").collect()
+    assert sorted((r.route, r.messages, r.with_account) for r in reports) == [("P", 1, 0), ("P", 1, 1)]
 
 
 def test_account_table_keeps_first(spark, work):
