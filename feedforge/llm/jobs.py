@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedforge.llm.decontamination import benchmark_leaks
 from feedforge.llm.language import fit_languages, with_language
 from feedforge.llm.mixing import mix_sources
 from feedforge.llm.quality import fit_quality, with_quality
+from feedforge.llm.repeated_passages import without_repeats
+from feedforge.llm.similar_documents import similar_documents
 from feedforge.llm.tables import fold, read_table
 from feedforge.llm.toxicity import fit_toxicity, with_toxicity
 
@@ -41,3 +44,18 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     scored = with_toxicity(documents, fit_toxicity(documents, labels))
     return scored.select(
         "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's shingle count and the group of near copies it belongs to."""
+    return similar_documents(read_table(spark, folder, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents without the passages that earlier documents already have."""
+    return without_repeats(read_table(spark, folder, "documents")).select("doc_id", "text", "removed")
+
+
+def document_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that hold passages of the benchmark, with the items they hold."""
+    return benchmark_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

@@ -44,6 +44,14 @@ def bounded_sample(rows: DataFrame, key: str, bound: int) -> DataFrame:
     return known.filter(place <= F.lit(last))
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The batches cut into runs of rows of about ``size`` bytes, so long texts do not pile up."""
+    for batch in batches:
+        rows = max(1, int(batch.num_rows * size // max(size, batch.nbytes)))
+        for low in range(0, batch.num_rows, rows):
+            yield batch.slice(low, rows)
+
+
 def with_text_columns(
     df: DataFrame, text: str, schema: str, compute: Callable[[pa.Array], list[pa.Array]]
 ) -> DataFrame:
@@ -57,7 +65,7 @@ def with_text_columns(
     names = [f.name for f in kept]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             made = compute(batch.column(batch.num_columns - 1))
             columns = [batch.column(i) for i in range(len(names))] + made
             yield pa.RecordBatch.from_arrays(columns, [*names, *(f.name for f in new)])
