@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from feedforge.llm.decontamination import benchmark_leaks
 from feedforge.llm.language import fit_languages, with_language
 from feedforge.llm.mixing import mix_sources
+from feedforge.llm.personal_data import with_personal_data
 from feedforge.llm.quality import fit_quality, with_quality
 from feedforge.llm.repeated_passages import without_repeats
 from feedforge.llm.similar_documents import similar_documents
 from feedforge.llm.tables import fold, read_table
 from feedforge.llm.toxicity import fit_toxicity, with_toxicity
+from feedforge.llm.vector_search import nearest_vectors
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,3 +61,15 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def document_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that hold passages of the benchmark, with the items they hold."""
     return benchmark_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data in each document."""
+    found = with_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.drop("text")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth vector."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return nearest_vectors(embeddings, embeddings.filter("vec_id % 50 = 0"))
