@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedforge.llm.decontamination import benchmark_leaks
 from feedforge.llm.language import fit_languages, with_language
 from feedforge.llm.mixing import mix_sources
+from feedforge.llm.page_text import main_text
 from feedforge.llm.personal_data import with_personal_data
 from feedforge.llm.quality import fit_quality, with_quality
 from feedforge.llm.repeated_passages import without_repeats
@@ -73,3 +74,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth vector."""
     embeddings = read_table(spark, folder, "embeddings")
     return nearest_vectors(embeddings, embeddings.filter("vec_id % 50 = 0"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text(read_table(spark, folder, "pages"))
