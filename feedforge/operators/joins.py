@@ -1,8 +1,9 @@
 """Stream-table joins: lookups, as-of-arrival joins, merging by field name and state lookups.
 
 Join strategies are left to Spark: the tables grow with the data, so nothing is forced to
-broadcast, and adaptive execution may still broadcast a side that turns out small or split a
-skewed partition at run time.
+broadcast, and adaptive execution may still broadcast a side that turns out small. Tables are dealt
+out evenly before a join, as adaptive execution splits the partition of a hot key only if no
+aggregation stands directly below the join.
 """
 
 from __future__ import annotations
@@ -15,9 +16,13 @@ from pyspark.sql import functions as F
 from feedforge.functions import text
 
 
+def _dealt_out(table: DataFrame) -> DataFrame:
+    return table.repartition(int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def lookup_join(df: DataFrame, table: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Left equi-join of records to a table holding one row per key."""
-    return df.join(table, key if isinstance(key, str) else list(key), "left")
+    return df.join(_dealt_out(table), key if isinstance(key, str) else list(key), "left")
 
 
 def arrival_join(
@@ -34,6 +39,7 @@ def arrival_join(
     qualifies, and nothing otherwise, so an equi-join with one inequality gives the as-of result
     and a later update never revises an earlier row.
     """
+    first_table = _dealt_out(first_table)
     cond = (df[key] == first_table[key]) & (first_table[table_time_col] <= df[time_col])
     return df.join(first_table, cond, "left").drop(first_table[key]).drop(first_table[table_time_col])
 

@@ -139,7 +139,13 @@ def framed_record(joined_id: int, joined_names: list[str], record: str = "record
     return binary.encode_framed_body([F.get(F.col(record), i) for i in range(len(joined_names))], joined_id)
 
 
-def publish_routed(rows: DataFrame, store, joined_id: int | None = None, joined_names: list[str] | None = None) -> None:
+def publish_routed(
+    rows: DataFrame,
+    store,
+    joined_id: int | None = None,
+    joined_names: list[str] | None = None,
+    write_id: str | None = None,
+) -> None:
     """Publish routed rows as framed records keyed by customer key, one topic per route.
 
     ``store`` is a topic-store folder or a ``topics.TopicTarget``. Rows carry either the framed
@@ -157,7 +163,7 @@ def publish_routed(rows: DataFrame, store, joined_id: int | None = None, joined_
         partitions=ROUTED_PARTITIONS,
         header_cols={"source_partition": F.col("partition"), "source_offset": F.col("offset")},
     )
-    topics.publish(msgs, store)
+    topics.publish(msgs, store, write_id)
 
 
 def enrich_and_route(spark: SparkSession, data_dir: str, store: str, work: str) -> DataFrame:

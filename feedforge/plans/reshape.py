@@ -20,7 +20,7 @@ from feedforge.operators.records import part
 from feedforge.plans import enrichment, feeds
 from feedforge.session import new_work_dir
 from feedforge.sources import registry, topics
-from feedforge.streaming.sinks import run_once, write_once
+from feedforge.streaming.sinks import write_once
 
 TARGET_TOPICS = {"target-p": "target.p", "target-c": "target.c"}
 WORKFLOW_CONSTANTS = {"workflow_code": "ABC"}
@@ -99,10 +99,9 @@ def reshape_stream(
     trigger is a 3-second micro-batch.
     """
     constants = dict(WORKFLOW_CONSTANTS if constants is None else constants)
-    msgs = source.select(*topics.MESSAGE_ID, "value", "headers") if "headers" in source.columns else source.select(
-        *topics.MESSAGE_ID, "value", F.lit(None).cast(topics.HEADERS_TYPE).alias("headers")
-    )
-    decoded = records.decode_framed(msgs.dropDuplicates(topics.MESSAGE_ID), schemas)
+    headers = F.col("headers") if "headers" in source.columns else F.lit(None).cast(topics.HEADERS_TYPE)
+    msgs = source.select(*topics.message_id(source), "value", headers.alias("headers"))
+    decoded = records.decode_framed(msgs.dropDuplicates(topics.message_id(source)), schemas)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -122,16 +121,10 @@ def reshape_stream(
             body.alias("value"),
             lineage.alias("headers"),
         )
-        spark = batch.sparkSession
-        written = {}
-
-        def send() -> None:
-            written["range"] = topics.publish(out, store) or (0, None, 0)
-
-        run_once(spark, f"{store}/_published/{target_topic}/batch={batch_id}", send)
-        first, last, n = written.get("range", (0, None, 0))
-        if n and reports and isinstance(store, str):
-            sent = topics.read_store(spark, store, target_topic).filter(F.col("offset").between(first, last))
+        write_id = topics.publish(out, store, write_id=f"{target_topic}-{batch_id}")
+        if write_id and reports:
+            folder = store.store if isinstance(store, topics.TopicTarget) else store
+            sent = topics.read_store(batch.sparkSession, folder, target_topic).filter(F.col("write_id") == write_id)
             report = audit.delivery_report(sent).withColumn("batch_id", F.lit(batch_id))
             write_once(report, f"{reports}/batch={batch_id}")
         batch.unpersist()

@@ -20,7 +20,7 @@ from feedforge.plans.enrichment import CUSTOMER_SUBJECT, JOINED_SUBJECT, framed_
 from feedforge.sources import files, registry, topics
 from feedforge.streaming import counts as stream_counts
 from feedforge.streaming.joins import arrival_join_stream
-from feedforge.streaming.sinks import run_once, write_once
+from feedforge.streaming.sinks import write_once
 
 LOG_TOPIC = "logs.raw"
 
@@ -165,12 +165,13 @@ def enrich_and_route_job(
             "customer_name",
             F.coalesce("account_no", F.lit("")).alias("account_no"),
             F.coalesce("period", F.lit("")).alias("account_period"),
+            F.col("account_no").isNotNull().alias("has_account"),
             "value",
         )
         target = f"{rows_dir}/batch_id={batch_id}"
         write_once(out, target)
-        run_once(spark, f"{work}/published/batch_id={batch_id}", lambda: publish_routed(spark.read.parquet(target), store))
-        has = F.col("account_no") != ""
+        publish_routed(spark.read.parquet(target), store, write_id=f"batch-{batch_id}")
+        has = F.col("has_account")
         report = spark.read.parquet(target).groupBy("route").agg(
             F.count(F.lit(1)).alias("messages"),
             F.sum(F.when(has, 1).otherwise(0)).cast("long").alias("with_account"),
@@ -219,7 +220,7 @@ def log_to_topic_job(
         msgs = files.lines_to_messages(
             batch, "line", LOG_TOPIC, header_cols={"file_path": F.col("file_path"), "line_no": F.col("line_no")}
         )
-        run_once(spark, f"{work}/published/batch_id={batch_id}", lambda: topics.publish(msgs, target))
+        topics.publish(msgs, target, write_id=f"batch-{batch_id}")
 
     q = lines.writeStream.foreachBatch(publish).option("checkpointLocation", f"{work}/checkpoint")
     q.trigger(**trigger).start().awaitTermination()

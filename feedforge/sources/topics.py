@@ -9,12 +9,15 @@ the order they were committed, which plays the role of the broker's log.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedforge.streaming.sinks import write_once
+
 HEADERS_TYPE = T.ArrayType(
     T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())])
 )
@@ -30,11 +33,18 @@ ENVELOPE = T.StructType(
     ]
 )
 
-STORE_SCHEMA = T.StructType(list(ENVELOPE.fields) + [T.StructField("headers", HEADERS_TYPE)])
+STORE_SCHEMA = T.StructType(
+    list(ENVELOPE.fields) + [T.StructField("headers", HEADERS_TYPE), T.StructField("write_id", T.StringType())]
+)
 
 MESSAGE_ID = ["topic", "partition", "offset"]
 
 
+def message_id(df: DataFrame) -> list[str]:
+    """The columns that name a message; in a topic store the write it came with is one of them."""
+    return [*MESSAGE_ID, "write_id"] if "write_id" in df.columns else MESSAGE_ID
+
+
 def kafka_available(spark: SparkSession) -> bool:
     """Whether the Kafka connector is on the classpath."""
     jvm = spark.sparkContext._jvm
@@ -123,11 +133,15 @@ def read_topic_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*[f.name for f in ENVELOPE.fields])
 
 
-def stream_topic_table(spark: SparkSession, folder: str, file_glob: str, max_files_per_trigger=None) -> DataFrame:
-    """Stream a folder of Parquet message dumps with the envelope schema."""
-    r = spark.readStream.schema(ENVELOPE).option("pathGlobFilter", file_glob)
-    r = r.options(**store_reader_options(max_files_per_trigger))
-    return r.parquet(folder)
+def stream_topic_table(spark: SparkSession, folder: str, files: str, max_files_per_trigger=None) -> DataFrame:
+    """Stream Parquet message dumps with the envelope schema.
+
+    ``files`` is a glob of names below ``folder``; what it matches may be files or folders of files.
+    """
+    # A plain name becomes a glob as well: a stream takes a path without one for a single folder.
+    pattern = files if set(files) & set("*?{[") else f"{{{files}}}"
+    r = spark.readStream.schema(ENVELOPE).options(**store_reader_options(max_files_per_trigger))
+    return r.parquet(f"{folder}/{pattern}")
 
 
 def _topic_list(topics) -> list[str]:
@@ -186,75 +200,34 @@ def to_envelope(
     )
 
 
-HIGH_WATER = "_high_water"
-
-
-def _fs_path(spark: SparkSession, location: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
-
-
-def _high_water_marks(spark: SparkSession, root: str) -> list[int]:
-    fs, path = _fs_path(spark, f"{root}/{HIGH_WATER}")
-    if not fs.exists(path):
-        return []
-    return [int(st.getPath().getName()) for st in fs.listStatus(path) if st.getPath().getName().isdigit()]
-
-
-def _next_offset(spark: SparkSession, root: str) -> int:
-    """The first free offset of a store: from its high-water marks, else from its offsets."""
-    marks = _high_water_marks(spark, root)
-    if marks:
-        return max(marks)
-    fs, path = _fs_path(spark, root)
-    if not fs.exists(path):
-        return 0
-    try:
-        top = spark.read.schema(STORE_SCHEMA).parquet(root).agg(F.max("offset")).first()[0]
-    except Exception:
-        return 0
-    return 0 if top is None else int(top) + 1
-
-
 def write_store(
     messages: DataFrame,
     root: str,
     compression: str = "snappy",
     max_records_per_file: int | None = None,
-) -> tuple[int, int | None, int]:
+    write_id: str | None = None,
+) -> str:
     """Append messages (``topic, partition, key, value, headers``) to a Parquet topic store.
 
-    Offsets are unique and increasing per write within a topic partition: they start at the
-    store's first free offset. The write observes its own largest offset while it runs and
-    records the next free one as an empty file named by it in the store's ``_high_water``
-    folder, so no write scans the store. Append time becomes ``ts``. Each write is one Spark job; on failure no files are
-    committed. Returns the first offset of the write, its largest offset (None when it wrote
-    nothing) and the number of messages written.
+    Each write is a folder of its own, named by its ``write_id`` and there only when complete. The id
+    is part of every message's identity, and offsets count from 0 within the write, so writers
+    need not know of each other. A write whose id is in the store already is left as it is: a
+    replayed batch that gives the same id publishes its messages once. Append time becomes
+    ``ts``. Returns the id.
     """
-    spark = messages.sparkSession
-    base = _next_offset(spark, root)
+    write_id = write_id or uuid.uuid4().hex
     out = messages.select(
         "topic",
         "partition",
-        (F.monotonically_increasing_id() + F.lit(base)).alias("offset"),
+        F.monotonically_increasing_id().alias("offset"),
         F.current_timestamp().alias("ts"),
         "key",
         "value",
         "headers",
     )
-    seen = Observation("written")
-    out = out.observe(seen, F.max("offset").alias("top"), F.count(F.lit(1)).alias("n"))
-    w = out.write.mode("append").option("compression", compression)
-    if max_records_per_file:
-        w = w.option("maxRecordsPerFile", str(max_records_per_file))
-    w.partitionBy("topic").parquet(root)
-    metrics = seen.get
-    top = metrics.get("top")
-    if top is not None:
-        fs, mark = _fs_path(spark, f"{root}/{HIGH_WATER}/{int(top) + 1}")
-        fs.create(mark, True).close()
-    return base, (None if top is None else int(top)), int(metrics.get("n") or 0)
+    options = {"compression": compression, "maxRecordsPerFile": str(max_records_per_file or 0)}
+    write_once(out, f"{root}/write_id={write_id}", partition_by="topic", options=options)
+    return write_id
 
 
 def write_kafka(messages: DataFrame, bootstrap_servers: str, options: dict | None = None) -> None:
@@ -297,18 +270,17 @@ class TopicTarget:
         self.batch_messages = batch_messages
         self.compression = compression
 
-    def write(self, messages: DataFrame):
+    def write(self, messages: DataFrame, write_id: str | None = None) -> str | None:
         if self.bootstrap_servers:
             write_kafka(messages, self.bootstrap_servers, producer_options(self.batch_messages, self.compression))
             return None
-        return write_store(messages, self.store, compression=self.compression)
+        return write_store(messages, self.store, compression=self.compression, write_id=write_id)
 
 
-def publish(messages: DataFrame, target: "str | TopicTarget"):
-    """Publish messages to a topic-store folder or a ``TopicTarget`` (Kafka or store)."""
-    if isinstance(target, TopicTarget):
-        if target.bootstrap_servers:
-            target.write(messages)
-            return None
-        return write_store(messages, target.store, compression=target.compression)
-    return write_store(messages, target)
+def publish(messages: DataFrame, target: "str | TopicTarget", write_id: str | None = None) -> str | None:
+    """Publish messages to a topic-store folder or a ``TopicTarget`` (Kafka or store).
+
+    A store takes each ``write_id`` once; Kafka may get a replayed batch again.
+    """
+    target = target if isinstance(target, TopicTarget) else TopicTarget(target)
+    return target.write(messages, write_id)

@@ -143,15 +143,10 @@ def running_count_versioned_stream(
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = None
-        if batch_id > 0:
-            try:
-                previous = spark.read.parquet(f"{totals}/batch_id={batch_id - 1}")
-            except Exception:
-                previous = None
-        if previous is None:
+        if batch_id == 0:
             previous = spark.createDataFrame([], f"{key} string, _seen long")
         else:
+            previous = spark.read.parquet(f"{totals}/batch_id={batch_id - 1}")
             previous = previous.select(key, F.col(count_col).alias("_seen"))
         counted = running_count(batch, key, order, block=block, count_col="_local")
         joined = counted.join(previous, key, "left")

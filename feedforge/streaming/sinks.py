@@ -1,13 +1,14 @@
 """Write-once outputs for micro-batches.
 
 A micro-batch can run again after a restart, with the same input. Its outputs go to folders of
-their own; a folder that already holds a committed write (Spark's ``_SUCCESS`` marker) is left as
-it is, so a replayed batch neither repeats nor replaces output, and nothing is deleted.
+their own, which appear whole: rows are written to a hidden folder beside the final one and renamed
+into place. A folder that is there is therefore complete, and a replayed batch leaves it alone;
+a write that was cut off leaves only a hidden folder that no reader looks into.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,30 +19,19 @@ def _fs_path(spark: SparkSession, location: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
-def committed(spark: SparkSession, folder: str) -> bool:
-    """Whether a folder holds a committed write."""
-    fs, path = _fs_path(spark, f"{folder}/_SUCCESS")
-    return fs.exists(path)
-
-
-def mark_done(spark: SparkSession, folder: str) -> None:
-    """Record a finished step as an empty ``_SUCCESS`` file in its marker folder."""
-    fs, path = _fs_path(spark, f"{folder}/_SUCCESS")
-    fs.create(path, True).close()
-
-
-def write_once(df: DataFrame, folder: str, fmt: str = "parquet") -> bool:
-    """Write ``df`` to ``folder`` unless an earlier attempt already committed it there."""
-    if committed(df.sparkSession, folder):
+def write_once(
+    df: DataFrame, folder: str, fmt: str = "parquet", partition_by: str | None = None, options: dict | None = None
+) -> bool:
+    """Write ``df`` to ``folder`` unless it is there already; tells whether this call wrote it."""
+    fs, final = _fs_path(df.sparkSession, folder)
+    if fs.exists(final):
         return False
-    df.write.mode("append").format(fmt).save(folder)
-    return True
-
-
-def run_once(spark: SparkSession, marker: str, action: Callable[[], None]) -> bool:
-    """Run a side effect (such as publishing a batch) once, recorded by a marker folder."""
-    if committed(spark, marker):
+    # Readers skip names that start with an underscore and have no equals sign.
+    hidden = f"{folder.rstrip('/').rsplit('/', 1)[0]}/_writing-{uuid.uuid4().hex}"
+    writer = df.write.format(fmt).options(**(options or {}))
+    (writer.partitionBy(partition_by) if partition_by else writer).save(hidden)
+    if fs.rename(_fs_path(df.sparkSession, hidden)[1], final):
+        return True
+    if fs.exists(final):  # another attempt was faster
         return False
-    action()
-    mark_done(spark, marker)
-    return True
+    raise OSError(f"cannot move {hidden} to {folder}")

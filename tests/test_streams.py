@@ -8,6 +8,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from compare import data_dir
 from feedforge.operators import counts
 from feedforge.plans import streams, words
 from feedforge.sources import topics
@@ -145,7 +146,7 @@ def test_store_round_trip_and_key_partitioning(spark, work):
     back = topics.read_store(spark, f"{work}/store", "t")
     rows = back.collect()
     assert len(rows) == 60
-    assert len({(r.partition, r.offset) for r in rows}) == 60
+    assert len({(r.partition, r.offset, r.write_id) for r in rows}) == 60
     by_key = {}
     for r in rows:
         by_key.setdefault(bytes(r.key), set()).add(r.partition)
@@ -193,11 +194,49 @@ def test_topic_target_headers_and_multi_topic_reads(spark, work):
     target = topics.TopicTarget(store=f"{work}/store", compression="zstd")
     for name in ["t.one", "t.two"]:
         msgs = topics.to_envelope(df, name, F.encode("v", "UTF-8"), header_cols={"n": F.col("n")})
-        first, last, written = topics.publish(msgs, target)
-        assert written == 2 and last >= first
+        topics.publish(msgs, target)
     both = topics.read_store(spark, f"{work}/store", "t.one, t.two")
     rows = both.select("topic", topics.header_value("n").alias("n"), "key").collect()
     assert sorted((r.topic, r.n) for r in rows) == [("t.one", "1"), ("t.one", "2"), ("t.two", "1"), ("t.two", "2")]
     assert all(r.key is None for r in rows)
-    offsets = [r.offset for r in both.collect()]
-    assert len(set(offsets)) == 4
+    assert len({(r.topic, r.partition, r.offset, r.write_id) for r in both.collect()}) == 4
+
+
+def test_tables_of_several_files_stream_like_single_files(spark, work):
+    from feedforge.plans import ingest, reshape, words
+
+    folder = data_dir("sf0.001")
+    for name in ["customer_feed", "account_feed", "routed_feed", "sentence_feed", "schema_registry", "word_requests"]:
+        spark.read.parquet(f"{folder}/{name}.parquet").repartition(3).write.parquet(f"{work}/{name}.parquet")
+    for job in [
+        ingest.topic_read_feeds, ingest.topic_to_rolling_files, words.topic_replay_text,
+        words.word_count_and_query, reshape.reshape_to_target_p, reshape.reshape_to_target_c,
+    ]:
+        one, many = (sorted(map(str, job(spark, place).collect())) for place in (folder, work))
+        assert one and one == many, job.__name__
+
+
+def test_writers_do_not_need_to_know_of_each_other(spark, work):
+    from concurrent.futures import ThreadPoolExecutor
+
+    def publish(name):
+        rows = spark.range(500).select(F.concat(F.lit(name), F.col("id")).alias("v"))
+        topics.publish(topics.to_envelope(rows, "t", F.encode("v", "UTF-8")), f"{work}/store")
+
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(publish, ["a", "b"]))
+    back = topics.read_store(spark, f"{work}/store", "t")
+    assert back.dropDuplicates(topics.message_id(back)).select("value").distinct().count() == 1000
+
+
+def test_a_batch_replayed_after_a_cut_off_write_appears_once(spark, work):
+    from feedforge.streaming.sinks import write_once
+
+    rows = spark.range(10)
+    rows.write.parquet(f"{work}/out/_writing-cut-off")
+    assert write_once(rows, f"{work}/out/batch=1")
+    assert not write_once(rows, f"{work}/out/batch=1")
+    assert spark.read.parquet(f"{work}/out").count() == 10
+    for _ in range(2):
+        topics.publish(topics.to_envelope(rows, "t", F.col("id").cast("string")), f"{work}/store", write_id="batch-1")
+    assert topics.read_store(spark, f"{work}/store", "t").count() == 10
