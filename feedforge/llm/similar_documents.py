@@ -24,12 +24,18 @@ from feedforge.llm.hashing import mixed, shingle_set, words_of
 from feedforge.llm.tables import small_batches, stored
 
 COUNTERS = 1 << 20  # of shingle frequencies; shingles that share one count as equally frequent
-FILTER_BITS = 1 << 26  # of the filter that picks rows by id; at worst it lets needless rows through
+FILTER_BITS = 1 << 26  # at most, of the filter that picks rows by id; at worst it lets needless rows through
 
 
 def _summed(parts: DataFrame, zero: np.ndarray, merge: Callable) -> np.ndarray:
-    """One array of fixed size from the arrays that the tasks made, merged as a tree."""
-    return parts.rdd.treeAggregate(zero, lambda a, row: merge(a, np.frombuffer(row[0], zero.dtype)), merge, 2)
+    """One array of fixed size from the arrays that the tasks made, merged step by step on the cluster."""
+    arrays = parts.rdd.map(lambda row: np.frombuffer(row[0], zero.dtype))
+    count = arrays.getNumPartitions()
+    while count > 1:
+        count = -(-count // 16)
+        numbered = arrays.mapPartitionsWithIndex(lambda i, own, n=count: ((i % n, array) for array in own))
+        arrays = numbered.reduceByKey(merge, count).values()
+    return arrays.fold(zero, merge)
 
 
 def shingle_ranks(texts: DataFrame, size: int) -> np.ndarray:
@@ -42,33 +48,34 @@ def shingle_ranks(texts: DataFrame, size: int) -> np.ndarray:
             for low, high in zip(words.rows, words.rows[1:]):
                 places = shingle_set(words.hashes[low:high], size) % np.uint64(COUNTERS)
                 np.add.at(counts, places.astype(np.int64), 1)
-        yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()])], ["counts"])
+        yield pa.RecordBatch.from_arrays([pa.array([counts.astype(np.float32).tobytes()])], ["counts"])
 
-    counts = _summed(texts.select("text").mapInArrow(run, "counts binary"), np.zeros(COUNTERS, np.int64), np.add)
+    counts = _summed(texts.select("text").mapInArrow(run, "counts binary"), np.zeros(COUNTERS, np.float32), np.add)
     return (2 * np.log2(counts + 1.0)).astype(np.uint8)
 
 
-def id_filter(ids: DataFrame) -> np.ndarray:
-    """A filter of fixed size that holds at least the ids of the first column."""
+def id_filter(ids: DataFrame, rows: int) -> np.ndarray:
+    """A filter that holds at least the ids of the first column, with about 16 bits for each of ``rows``."""
+    bits = min(FILTER_BITS, 1 << max(10, (16 * rows).bit_length()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros(FILTER_BITS, bool)
+        held = np.zeros(bits, bool)
         for batch in batches:
-            held[_places(batch.column(0))] = True
+            held[_places(batch.column(0), bits)] = True
         yield pa.RecordBatch.from_arrays([pa.array([np.packbits(held).tobytes()])], ["held"])
 
-    return _summed(ids.mapInArrow(run, "held binary"), np.zeros(FILTER_BITS // 8, np.uint8), np.bitwise_or)
+    return _summed(ids.mapInArrow(run, "held binary"), np.zeros(bits // 8, np.uint8), np.bitwise_or)
 
 
-def _places(ids: pa.Array) -> np.ndarray:
-    return (mixed(ids.to_numpy(zero_copy_only=False).astype(np.uint64)) % np.uint64(FILTER_BITS)).astype(np.int64)
+def _places(ids: pa.Array, bits: int) -> np.ndarray:
+    return (mixed(ids.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)) % np.uint64(bits)).astype(np.int64)
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int, held: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray]]:
     """(doc_id, shingle set) of every row of doc_id and text, or of those in the filter."""
     for batch in batches:
         if held is not None:
-            places = _places(batch.column(0))
+            places = _places(batch.column(0), 8 * len(held))
             batch = batch.filter(pa.array((held[places >> 3] >> (7 - (places & 7))) & 1 == 1))
         words = words_of(batch.column(1))
         for i, doc in enumerate(batch.column(0).to_numpy(zero_copy_only=False)):
@@ -118,21 +125,23 @@ def _may_reach(n: Column, place: Column, other_n: Column, other_place: Column, p
     return most * (100 + percent) >= (n + other_n) * percent
 
 
-def _linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, texts: DataFrame, rows: int, size: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose whole sets are similar enough."""
-    held = texts.sparkSession.sparkContext.broadcast(id_filter(pairs.select(F.explode(F.array("a", "b")))))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            found = list(_sets([batch], size, held.value))
-            if found:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([d for d, _ in found], pa.int64()),
-                     pa.array([s.view(np.int64) for _, s in found], pa.list_(pa.int64()))], ["doc", "items"])
+    def sets(side: str) -> DataFrame:
+        held = texts.sparkSession.sparkContext.broadcast(id_filter(pairs.select(side), rows))
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in small_batches(batches):
+                found = list(_sets([batch], size, held.value))
+                if found:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([d for d, _ in found], pa.int64()),
+                         pa.array([s.view(np.int64) for _, s in found], pa.list_(pa.int64()))], [side, f"of_{side}"])
 
-    sets = texts.mapInArrow(run, "doc long, items array<long>")
-    both = pairs.join(sets.select(F.col("doc").alias("a"), F.col("items").alias("of_a")), "a")
-    both = both.join(sets.select(F.col("doc").alias("b"), F.col("items").alias("of_b")), "b")
+        return texts.mapInArrow(run, f"{side} long, of_{side} array<long>")
+
+    both = pairs.join(sets("b"), "b").join(sets("a"), "a")
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return both.filter(shared * (100 + percent) >= (F.size("of_a") + F.size("of_b")) * percent).select("a", "b")
 
@@ -150,16 +159,18 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     digests = stored(_digests(known, size), "digests")
     copies = digests.filter("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("first"))
     copies = stored(copies, "copies")
-
-    lists = _short_lists(known, id_filter(copies.select("first")), shingle_ranks(known, size), size, percent)
-    leaders = lists.groupBy("shingle").agg(
-        F.min(F.struct("doc", "n", "place")).alias("leader"), F.max("doc").alias("last")).filter("leader.doc <> last")
-    shared = stored(lists.join(leaders.drop("last"), "shingle"), "shared-shingles")
-
-    to_leader = _may_reach(F.col("n"), F.col("place"), F.col("leader.n"), F.col("leader.place"), percent)
-    stars = shared.filter(F.col("doc") != F.col("leader.doc")).filter(to_leader)
-    stars = stored(stars.select(F.col("leader.doc").alias("a"), F.col("doc").alias("b")).distinct(), "candidates")
-    links = stored(_linked(stars, known, size, percent), "links")
+    rows = digests.count()
+
+    lists = _short_lists(known, id_filter(copies.select("first"), rows), shingle_ranks(known, size), size, percent)
+    leaders = lists.groupBy("shingle").agg(F.min("doc").alias("leader"), F.max("doc").alias("last"))
+    shared = stored(lists.join(leaders.filter("leader <> last").drop("last"), "shingle"), "shared-shingles")
+
+    stars = shared.filter("doc <> leader").groupBy(F.col("leader").alias("a"), F.col("doc").alias("b"))
+    stars = stars.agg(F.first("n").alias("n"), F.min("place").alias("place"))
+    stars = stars.join(copies.select(F.col("first").alias("a"), F.col("n_shingles").alias("n_a")), "a")
+    to_leader = _may_reach(F.col("n"), F.col("place"), F.col("n_a"), F.lit(1), percent)
+    stars = stored(stars.filter(to_leader).select("a", "b"), "candidates")
+    links = stored(_linked(stars, known, rows, size, percent), "links")
     groups = stored(components(links), "groups")
 
     def grouped(rows: DataFrame, doc: str, name: str) -> DataFrame:
@@ -167,7 +178,7 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
         return rows.join(of, F.col(doc) == F.col("_n"), "left").withColumn(name, F.coalesce("_c", doc)).drop("_n", "_c")
 
     # Members of a list outside its leader's group may still be similar to any other member.
-    members = grouped(shared.withColumn("head", F.col("leader.doc")).drop("leader"), "doc", "own")
+    members = grouped(shared.withColumnRenamed("leader", "head"), "doc", "own")
     members = stored(grouped(members, "head", "main").drop("head"), "members")
     one = members.filter("own <> main").select("shingle", *[F.col(c).alias(f"{c}_1") for c in ("doc", "n", "place", "own")])
     reach = _may_reach(F.col("n"), F.col("place"), F.col("n_1"), F.col("place_1"), percent)
@@ -175,7 +186,7 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     more = more.select(F.least("doc", "doc_1").alias("a"), F.greatest("doc", "doc_1").alias("b")).distinct()
     more = stored(more.join(stars, ["a", "b"], "left_anti"), "candidates")
     if not more.isEmpty():
-        links = links.union(_linked(more, known, size, percent))
+        links = links.union(_linked(more, known, rows, size, percent))
         groups = components(links)
 
     first = copies.join(groups, F.col("first") == F.col("node"), "left").select(
