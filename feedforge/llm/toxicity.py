@@ -135,14 +135,16 @@ def train_machine(
 
     ``found`` has the number of texts with each toxic word, which is what the word counts for.
     """
-    bad, good = word_vectors(toxic), word_vectors(clean)
-    chosen = np.vstack([bad[: landmarks // 2], good[: landmarks // 2]])
+    chosen = word_vectors(toxic[: landmarks // 2] + clean[: landmarks // 2])
     values, vectors = np.linalg.eigh((chosen @ chosen.T).astype(np.float64))
     kept = values > 1e-6
     root = vectors[:, kept] / np.sqrt(values[kept])
-    features = np.vstack([bad @ chosen.T, good @ chosen.T]) @ root
-    worth = np.append(np.array(found) / np.sum(found), np.full(len(good), 1 / len(good))) * cost
-    w = _machine(features, np.repeat([1.0, -1.0], [len(bad), len(good)]), worth)
+    words = toxic + clean
+    # Whole vectors are long, so only some words have them at a time.
+    parts = [word_vectors(words[low : low + 256]) @ chosen.T for low in range(0, len(words), 256)]
+    features = np.vstack(parts) @ root
+    worth = np.append(np.array(found) / np.sum(found), np.full(len(clean), 1 / len(clean))) * cost
+    w = _machine(features, np.repeat([1.0, -1.0], [len(toxic), len(clean)]), worth)
     return (chosen.T @ (root @ w[:-1])).astype(np.float32), float(w[-1])
 
 
