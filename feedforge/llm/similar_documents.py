@@ -13,6 +13,7 @@ documents that a list's leader does not account for are compared with the rest o
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedforge.llm.components import components
-from feedforge.llm.hashing import mixed, shingle_set, words_of
+from feedforge.llm.hashing import mixed, shingle_set, text_buffer, words_of
 from feedforge.llm.tables import small_batches, stored
 
 COUNTERS = 1 << 20  # of shingle frequencies; shingles that share one count as equally frequent
@@ -35,7 +36,7 @@ def _summed(parts: DataFrame, zero: np.ndarray, merge: Callable) -> np.ndarray:
         count = -(-count // 16)
         numbered = arrays.mapPartitionsWithIndex(lambda i, own, n=count: ((i % n, array) for array in own))
         arrays = numbered.reduceByKey(merge, count).values()
-    return arrays.fold(zero, merge)
+    return reduce(merge, arrays.collect(), zero)  # at most one array is left
 
 
 def shingle_ranks(texts: DataFrame, size: int) -> np.ndarray:
@@ -71,15 +72,17 @@ def _places(ids: pa.Array, bits: int) -> np.ndarray:
     return (mixed(ids.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)) % np.uint64(bits)).astype(np.int64)
 
 
-def _sets(batches: Iterator[pa.RecordBatch], size: int, held: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray]]:
-    """(doc_id, shingle set) of every row of doc_id and text, or of those in the filter."""
-    for batch in batches:
-        if held is not None:
-            places = _places(batch.column(0), 8 * len(held))
-            batch = batch.filter(pa.array((held[places >> 3] >> (7 - (places & 7))) & 1 == 1))
-        words = words_of(batch.column(1))
-        for i, doc in enumerate(batch.column(0).to_numpy(zero_copy_only=False)):
-            yield doc, shingle_set(words.hashes[words.rows[i] : words.rows[i + 1]], size)
+def _in_filter(batch: pa.RecordBatch, held: np.ndarray) -> pa.RecordBatch:
+    """The rows whose id, in the first column, is in the filter."""
+    places = _places(batch.column(0), 8 * len(held))
+    return batch.filter(pa.array((held[places >> 3] >> (7 - (places & 7))) & 1 == 1))
+
+
+def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, np.ndarray]]:
+    """(doc_id, shingle set) of every row of doc_id and text."""
+    words = words_of(batch.column(1))
+    for i, doc in enumerate(batch.column(0).to_numpy(zero_copy_only=False)):
+        yield doc, shingle_set(words.hashes[words.rows[i] : words.rows[i + 1]], size)
 
 
 def _digests(texts: DataFrame, size: int) -> DataFrame:
@@ -88,7 +91,7 @@ def _digests(texts: DataFrame, size: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             found = [(doc, len(s), int(mixed(s + np.uint64(1)).sum(dtype=np.uint64).view(np.int64)))
-                     for doc, s in _sets([batch], size)]
+                     for doc, s in _sets(batch, size)]
             docs, sizes, digests = zip(*found) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(docs, pa.int64()), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64())],
@@ -105,7 +108,7 @@ def _short_lists(texts: DataFrame, held: np.ndarray, ranks: np.ndarray, size: in
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             parts = []
-            for doc, items in _sets([batch], size, held.value):
+            for doc, items in _sets(_in_filter(batch, held.value), size):
                 n = len(items)
                 order = np.argsort(ranks.value[(items % np.uint64(COUNTERS)).astype(np.int64)], kind="stable")
                 merged = items[order[: n - -(-percent * n // 100) + 1]] if n else items
@@ -126,24 +129,45 @@ def _may_reach(n: Column, place: Column, other_n: Column, other_place: Column, p
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, rows: int, size: int, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose whole sets are similar enough."""
+    """Those of the pairs (a, b) whose whole sets are similar enough.
+
+    Compressed texts travel to the pairs, as they take a fraction of the space of their sets.
+    """
 
-    def sets(side: str) -> DataFrame:
+    def packed(side: str) -> DataFrame:
         held = texts.sparkSession.sparkContext.broadcast(id_filter(pairs.select(side), rows))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in small_batches(batches):
-                found = list(_sets([batch], size, held.value))
-                if found:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([d for d, _ in found], pa.int64()),
-                         pa.array([s.view(np.int64) for _, s in found], pa.list_(pa.int64()))], [side, f"of_{side}"])
+                batch = _in_filter(batch, held.value)
+                data, starts = text_buffer(batch.column(1))
+                found = [pa.compress(data[low:high], "zstd", asbytes=True) for low, high in zip(starts, starts[1:])]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), pa.array(np.diff(starts), pa.int64()), pa.array(found, pa.binary())],
+                    [side, f"bytes_{side}", f"text_{side}"])
+
+        return texts.mapInArrow(run, f"{side} long, bytes_{side} long, text_{side} binary")
 
-        return texts.mapInArrow(run, f"{side} long, of_{side} array<long>")
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def set_of(packed: pa.Scalar, length: pa.Scalar) -> np.ndarray:
+            text = pa.decompress(packed.as_buffer(), length.as_py(), "zstd") if length.as_py() else pa.py_buffer(b"")
+            column = pa.Array.from_buffers(pa.large_string(), 1, [None, pa.py_buffer(np.array([0, len(text)])), text])
+            return shingle_set(words_of(column).hashes, size)
 
-    both = pairs.join(sets("b"), "b").join(sets("a"), "a")
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    return both.filter(shared * (100 + percent) >= (F.size("of_a") + F.size("of_b")) * percent).select("a", "b")
+        last, of_a = None, None  # pairs of one leader mostly follow each other
+        for batch in batches:
+            a, b, bytes_a, text_a, bytes_b, text_b = batch.columns
+            similar = []
+            for i, leader in enumerate(a.to_pylist()):
+                if leader != last:
+                    last, of_a = leader, set_of(text_a[i], bytes_a[i])
+                of_b = set_of(text_b[i], bytes_b[i])
+                shared = len(np.intersect1d(of_a, of_b, assume_unique=True))
+                similar.append(shared * (100 + percent) >= (len(of_a) + len(of_b)) * percent)
+            yield pa.RecordBatch.from_arrays([a, b], ["a", "b"]).filter(pa.array(similar, pa.bool_()))
+
+    both = pairs.join(packed("b"), "b").join(packed("a"), "a")
+    return both.select("a", "b", "bytes_a", "text_a", "bytes_b", "text_b").mapInArrow(compared, "a long, b long")
 
 
 def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
