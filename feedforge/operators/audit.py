@@ -70,10 +70,14 @@ def feed_quality_report(envelope: DataFrame, expected_fields: Mapping[str, int])
     )
 
 
-def quarantine(envelope: DataFrame, expected_fields: Mapping[str, int], sep: str = ",") -> DataFrame:
-    """Messages that cannot become records: NULL payloads and lines with too few fields."""
-    msgs = one_per_message(envelope.select(*MESSAGE_ID, "value"))
+def rejected(messages: DataFrame, expected_fields: Mapping[str, int], sep: str = ",") -> DataFrame:
+    """The deliveries, of a table or a stream, that cannot become records, each with its reason."""
     parts = F.size(text.split_all(text.decode_utf8("value"), sep))
     reason = F.when(F.col("value").isNull(), "null_payload").when(parts < _expected(expected_fields), "short")
-    out = msgs.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+    out = messages.withColumn("reason", reason).filter(F.col("reason").isNotNull())
     return out.select("topic", "partition", "offset", "reason", "value")
+
+
+def quarantine(envelope: DataFrame, expected_fields: Mapping[str, int], sep: str = ",") -> DataFrame:
+    """Messages that cannot become records: NULL payloads and lines with too few fields."""
+    return one_per_message(rejected(envelope, expected_fields, sep))

@@ -8,11 +8,11 @@ times is split by adaptive execution's skew-join handling, which this left join
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedforge.functions import binary, text
-from feedforge.operators import joins
+from feedforge.operators import audit, joins
 from feedforge.operators.records import part
 from feedforge.operators.routing import equals_branches, route, route_column
 from feedforge.plans import feeds
@@ -68,11 +68,7 @@ def merged_records(
     Each target field is the customer field of that name (the id without its prefix), even
     when empty; else the account field of that name when the key has an account; else "".
     """
-    left_cols = {}
-    for i, name in enumerate(left_names):
-        if name in target:
-            c = part(i)
-            left_cols[name] = text.strip_prefix(c) if i == feeds.CUSTOMER_ID else c
+    left_cols = customer_fields(left_names, target)
     right_extra = {n: right_names.index(n) for n in target if n in right_names and n not in ("account_no", "period")}
     cust = feeds.complete_customers(
         spark, data_dir, {"customer_key": feeds.customer_key_col(), **{f"l_{n}": c for n, c in left_cols.items()}}
@@ -91,7 +87,23 @@ def merged_records(
     return joined.select("partition", "offset", *cols)
 
 
-def routed_customers(spark: SparkSession, data_dir: str, left_names=None, joined_names=None) -> DataFrame:
+def customer_fields(left_names: list[str], target: list[str]) -> dict[str, Column]:
+    """The fields of a parsed customer line that ``target`` names, the id without its prefix."""
+    return {
+        name: text.strip_prefix(part(i)) if i == feeds.CUSTOMER_ID else part(i)
+        for i, name in enumerate(left_names)
+        if name in target
+    }
+
+
+def account_only_fields(left_names: list[str], right_names: list[str], target: list[str]) -> dict[str, int]:
+    """Positions of the account fields that ``target`` takes from nowhere else, as ``r_`` and their name."""
+    return {f"r_{n}": i for i, n in enumerate(right_names) if n in target and n not in left_names}
+
+
+def routed_customers(
+    spark: SparkSession, data_dir: str, left_names=None, joined_names=None, right_names=()
+) -> DataFrame:
     """Valid customer messages routed on the type code, with their first account attached.
 
     Columns: ``route, customer_key, partition, offset, ts, customer_name, account_no,
@@ -104,16 +116,15 @@ def routed_customers(spark: SparkSession, data_dir: str, left_names=None, joined
         "customer_name": part(feeds.CUSTOMER_NAME),
         "ts": F.col("ts"),
     }
+    extra = {}
     if joined_names is not None:
-        for i, name in enumerate(left_names):
-            if name in joined_names:
-                c = part(i)
-                cols[f"l_{name}"] = text.strip_prefix(c) if i == feeds.CUSTOMER_ID else c
+        cols |= {f"l_{n}": c for n, c in customer_fields(left_names, joined_names).items()}
+        extra = account_only_fields(left_names, right_names, joined_names)
     routable = part(feeds.CUSTOMER_TYPE).isin(*feeds.ROUTES)
     cust = feeds.complete_customers(spark, data_dir, cols, where=routable)
     routed = route(cust, equals_branches("customer_type", feeds.ROUTES))
-    first = feeds.first_accounts(feeds.read_feed(spark, data_dir, "account_feed")).select(
-        "customer_key", "account_no", F.col("period").alias("account_period")
+    first = feeds.first_accounts(feeds.read_feed(spark, data_dir, "account_feed"), extra).select(
+        "customer_key", "account_no", F.col("period").alias("account_period"), *extra
     )
     joined = joins.lookup_join(routed, first, "customer_key")
     out = [
@@ -128,7 +139,7 @@ def routed_customers(spark: SparkSession, data_dir: str, left_names=None, joined
     ]
     if joined_names is not None:
         left = {n[2:]: F.col(n) for n in cust.columns if n.startswith("l_")}
-        right = {"account_no": F.col("account_no"), "period": F.col("account_period")}
+        right = {n[2:]: F.col(n) for n in extra}
         merged = joins.merge_by_name(joined_names, left, right, F.col("account_no").isNotNull())
         out.append(F.array(*merged).alias("record"))
     return joined.select(*out)
@@ -171,11 +182,15 @@ def enrich_and_route(spark: SparkSession, data_dir: str, store: str, work: str)
 
     The routed rows are written once to ``work`` and both the returned table and the published
     topics are read from that copy, so the plan runs once and a lost executor only repeats tasks.
+    Messages of both feeds that cannot become records go to ``rejected`` in ``work`` with a reason.
     """
     reg = registry.read_registry(spark, feeds.table_path(data_dir, "schema_registry"))
     _, left_names = registry.latest_fields(reg, CUSTOMER_SUBJECT)
     joined_id, joined_names = registry.latest_fields(reg, JOINED_SUBJECT)
-    rows = routed_customers(spark, data_dir, left_names, joined_names)
+    _, right_names = registry.latest_fields(reg, ACCOUNT_SUBJECT)
+    both = feeds.read_feed(spark, data_dir, "customer_feed").unionByName(feeds.read_feed(spark, data_dir, "account_feed"))
+    audit.quarantine(both, feeds.EXPECTED_FIELDS).write.mode("errorifexists").parquet(f"{work}/rejected")
+    rows = routed_customers(spark, data_dir, left_names, joined_names, right_names)
     rows.write.mode("errorifexists").parquet(f"{work}/routed_rows")
     written = spark.read.parquet(f"{work}/routed_rows")
     publish_routed(written, store, joined_id, joined_names)

@@ -12,11 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedforge.functions import text
-from feedforge.operators import records
+from feedforge.operators import audit, records
+from feedforge.operators.joins import merge_by_name
 from feedforge.operators.records import part
 from feedforge.operators.routing import equals_branches, route
 from feedforge.plans import feeds, words
-from feedforge.plans.enrichment import CUSTOMER_SUBJECT, JOINED_SUBJECT, framed_record, publish_routed
+from feedforge.plans.enrichment import (
+    ACCOUNT_SUBJECT,
+    CUSTOMER_SUBJECT,
+    JOINED_SUBJECT,
+    account_only_fields,
+    customer_fields,
+    framed_record,
+    publish_routed,
+)
 from feedforge.sources import files, registry, topics
 from feedforge.streaming import counts as stream_counts
 from feedforge.streaming.joins import arrival_join_stream
@@ -120,29 +129,25 @@ def enrich_and_route_job(
     is not after the customer's. Each micro-batch writes its rows to a folder of its own (kept
     if the batch is replayed), publishes them, once per batch, as framed records keyed by
     customer key to the P and C topics, and writes a per-batch report of messages per route
-    with and without an account.
+    with and without an account. Messages that cannot become records go to ``rejected`` in
+    ``work`` with a reason, by a stream of their own.
     """
     _, left_names = registry.latest_fields(schema_registry, CUSTOMER_SUBJECT)
+    _, right_names = registry.latest_fields(schema_registry, ACCOUNT_SUBJECT)
     joined_id, joined_names = registry.latest_fields(schema_registry, JOINED_SUBJECT)
     cust = _complete(stream, feeds.CUSTOMER_TOPIC, feeds.CUSTOMER_FIELDS).filter(
         part(feeds.CUSTOMER_TYPE).isin(*feeds.ROUTES)
     )
-    left = {}
-    for i, name in enumerate(left_names):
-        c = part(i)
-        left[name] = text.strip_prefix(c) if i == feeds.CUSTOMER_ID else c
-    record = F.array(*[left.get(n, F.lit("")) for n in joined_names])
+    extra = account_only_fields(left_names, right_names, joined_names)
     cust = cust.select(
         *topics.MESSAGE_ID,
         feeds.customer_key_col().alias("customer_key"),
         F.unix_micros("ts").alias("c_ts"),
         part(feeds.CUSTOMER_TYPE).alias("customer_type"),
         part(feeds.CUSTOMER_NAME).alias("customer_name"),
-        record.alias("record"),
+        "value",
     ).dropDuplicates(topics.MESSAGE_ID)
     cust = route(cust, equals_branches("customer_type", feeds.ROUTES))
-    # The framed record is built here, on the JVM, so the state function handles one value per row.
-    cust = cust.withColumn("value", framed_record(joined_id, joined_names)).drop("record")
     acc = _complete(stream, feeds.ACCOUNT_TOPIC, feeds.ACCOUNT_FIELDS).select(
         feeds.account_key_col().alias("customer_key"),
         F.unix_micros("ts").alias("a_ts"),
@@ -150,14 +155,24 @@ def enrich_and_route_job(
         F.col("offset").alias("a_offset"),
         part(feeds.ACCOUNT_NO).alias("account_no"),
         part(feeds.ACCOUNT_PERIOD).alias("period"),
+        *[part(i).alias(n) for n, i in extra.items()],
     )
+    account_schema = ", ".join([ENRICH_VALUE_SCHEMA, *(f"{n} string" for n in extra)])
+    # The customer's line passes the state function as one value and is split again behind it.
     joined = arrival_join_stream(
-        cust, acc, "customer_key", "c_ts", ENRICH_ROW_SCHEMA, ENRICH_ORDER_SCHEMA, ENRICH_VALUE_SCHEMA
+        cust, acc, "customer_key", "c_ts", ENRICH_ROW_SCHEMA, ENRICH_ORDER_SCHEMA, account_schema
     )
     rows_dir, store = f"{work}/rows", f"{work}/topics"
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select(
+        merged = merge_by_name(
+            joined_names,
+            customer_fields(left_names, joined_names),
+            {n[2:]: F.col(n) for n in extra},
+            F.col("account_no").isNotNull(),
+        )
+        rows = records.split_payload(batch).withColumn("record", F.array(*merged))
+        out = rows.select(
             "route",
             "customer_key",
             "partition",
@@ -166,7 +181,7 @@ def enrich_and_route_job(
             F.coalesce("account_no", F.lit("")).alias("account_no"),
             F.coalesce("period", F.lit("")).alias("account_period"),
             F.col("account_no").isNotNull().alias("has_account"),
-            "value",
+            framed_record(joined_id, joined_names).alias("value"),
         )
         target = f"{rows_dir}/batch_id={batch_id}"
         write_once(out, target)
@@ -179,8 +194,12 @@ def enrich_and_route_job(
         )
         write_once(report.withColumn("batch_id", F.lit(batch_id)), f"{work}/reports/batch_id={batch_id}")
 
+    bad = audit.rejected(stream, feeds.EXPECTED_FIELDS).dropDuplicates(topics.MESSAGE_ID)
+    aside = bad.writeStream.format("parquet").option("checkpointLocation", f"{work}/checkpoint-rejected")
+    aside = aside.trigger(**trigger).start(f"{work}/rejected")
     q = joined.writeStream.foreachBatch(emit).option("checkpointLocation", f"{work}/checkpoint")
     q.trigger(**trigger).start().awaitTermination()
+    aside.awaitTermination()
     return spark.read.parquet(rows_dir).select(
         "route", "customer_key", "partition", "offset", "customer_name", "account_no", "account_period"
     )

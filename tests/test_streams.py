@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir
-from feedforge.operators import counts
-from feedforge.plans import streams, words
+from feedforge.operators import counts, records
+from feedforge.plans import enrichment, streams, words
 from feedforge.sources import topics
 
 T0 = dt.datetime(2026, 3, 1)
@@ -77,6 +77,15 @@ def _line(n, fields):
     return ",".join(parts).encode()
 
 
+ACCOUNT_NAMES = ["account_no", "period", "owner", "branch", *(f"a{i}" for i in range(4, 63))]
+
+
+def _published_branches(spark, store):
+    """The account-only field, last in the joined layout, of every published P record."""
+    values = records.decode_framed(topics.read_store(spark, store, "routed.p"), {3: range(90)})
+    return sorted(r.fields[-1] for r in values.collect())
+
+
 def _registry(spark):
     def schema(name, n, names=None):
         names = names or [f"f{i}" for i in range(n)]
@@ -85,7 +94,8 @@ def _registry(spark):
     cust_names = ["customer_id"] + [f"c{i}" for i in range(1, 13)] + ["name_display"] + [f"c{i}" for i in range(14, 89)]
     rows = [
         (1, "customer-raw", 1, schema("c", 89, cust_names), T0),
-        (3, "customer-joined", 1, schema("j", 89, cust_names), T0),
+        (2, "account-raw", 1, schema("a", 63, ACCOUNT_NAMES), T0),
+        (3, "customer-joined", 1, schema("j", 90, [*cust_names, "branch"]), T0),
     ]
     return spark.createDataFrame(rows, "schema_id int, subject string, version int, definition string, registered_at timestamp")
 
@@ -93,9 +103,10 @@ def _registry(spark):
 def test_as_of_enrichment_stream_never_revises(spark, work):
     # Customer at 1, account x at 2, account y at 3, customer again at 4 (made-up records).
     cust = _line(89, {0: "ZZ1 2", 13: "Name", 47: "P"})
-    acc_x = _line(63, {0: "x", 1: "202601", 2: "1 2"})
-    acc_y = _line(63, {0: "y", 1: "202602", 2: "12"})
-    first = [_msg("customers.raw", 0, 0, 1, cust), _msg("accounts.raw", 0, 0, 2, acc_x)]
+    acc_x = _line(63, {0: "x", 1: "202601", 2: "1 2", 3: "north"})
+    acc_y = _line(63, {0: "y", 1: "202602", 2: "12", 3: "south"})
+    first = [_msg("customers.raw", 0, 0, 1, cust), _msg("accounts.raw", 0, 0, 2, acc_x),
+             _msg("customers.raw", 1, 0, 1, b"short,line"), _msg("accounts.raw", 1, 0, 1, None)]
     second = [_msg("accounts.raw", 0, 1, 3, acc_y), _msg("customers.raw", 0, 1, 4, cust)]
     src = f"{work}/src"
     reg = _registry(spark)
@@ -109,6 +120,32 @@ def test_as_of_enrichment_stream_never_revises(spark, work):
     assert sorted(bytes(r.key) for r in published.collect()) == [b"12", b"12"]
     reports = spark.read.parquet(f"{work}/reports").collect()
     assert sorted((r.route, r.messages, r.with_account) for r in reports) == [("P", 1, 0), ("P", 1, 1)]
+    assert _published_branches(spark, f"{work}/topics") == ["", "north"]
+    aside = spark.read.parquet(f"{work}/rejected").collect()
+    assert sorted((r.topic, r.reason) for r in aside) == [("accounts.raw", "null_payload"), ("customers.raw", "short")]
+
+
+def test_batch_enrichment_merges_account_fields_and_sets_bad_messages_aside(spark, work):
+    # Made-up records: one customer with an account, one without, and two unusable messages.
+    tables = {
+        "customer_feed": [
+            _msg("customers.raw", 0, 0, 1, _line(89, {0: "ZZ12", 13: "Name", 47: "P"})),
+            _msg("customers.raw", 0, 1, 2, _line(89, {0: "ZZ34", 13: "Other", 47: "P"})),
+            _msg("customers.raw", 0, 2, 3, b"short,line"),
+        ],
+        "account_feed": [
+            _msg("accounts.raw", 0, 0, 2, _line(63, {0: "x", 1: "202601", 2: "1 2", 3: "north"})),
+            _msg("accounts.raw", 0, 1, 3, None),
+        ],
+    }
+    for name, rows in tables.items():
+        _append(spark, f"{work}/{name}.parquet", rows)
+    _registry(spark).write.parquet(f"{work}/schema_registry.parquet")
+    got = enrichment.enrich_and_route(spark, work, f"{work}/topics", f"{work}/out").collect()
+    assert sorted((r.customer_key, r.account_no) for r in got) == [("12", "x"), ("34", "")]
+    assert _published_branches(spark, f"{work}/topics") == ["", "north"]
+    aside = spark.read.parquet(f"{work}/out/rejected").collect()
+    assert sorted((r.topic, r.reason) for r in aside) == [("accounts.raw", "null_payload"), ("customers.raw", "short")]
 
 
 def test_account_table_keeps_first(spark, work):
