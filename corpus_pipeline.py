@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedforge.llm.decontamination import without_leaks
-from feedforge.llm.mixing import mix_sources
+from feedforge.llm.mixing import mix_sources, word_count
 from feedforge.llm.personal_data import without_personal_data
 from feedforge.llm.quality import fit_quality, with_quality
 from feedforge.llm.similar_documents import similar_documents
@@ -26,10 +26,20 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near copies keep the document of smallest doc_id."""
-    groups = similar_documents(docs)
-    copies = stored(groups.filter("doc_id <> component_id").select("doc_id"), "near-copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near copies keep the document of smallest doc_id, and of repeated rows one.
+
+    Documents without a doc_id stay, and so do different texts under one doc_id.
+    """
+    groups = stored(similar_documents(docs), "groups")
+    copies = groups.filter("doc_id <> component_id").select("doc_id")
+    repeated = stored(groups.filter("doc_id = component_id").groupBy("doc_id").count().filter("count > 1"), "repeated")
+    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    if repeated.isEmpty():
+        return kept
+    kept = stored(kept, "without-copies")
+    once = kept.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    again = kept.join(repeated, "doc_id", "left_semi").select(docs.columns)
+    return once.union(again.dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,9 +54,14 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that the source mix takes, with ``size`` and ``taken``, their words and those taken."""
-    mix = mix_sources(docs).filter("taken > 0").select("doc_id", "size", "taken").dropDuplicates(["doc_id"])
-    return docs.drop("size", "taken").join(mix, "doc_id")
+    """The documents that the source mix takes, with ``size`` and ``taken``, their words and those taken.
+
+    Rows that share doc_id (or have none) and size count as one document, taken as often as any of them.
+    """
+    mix = mix_sources(docs).filter("taken > 0").groupBy(F.col("doc_id").alias("_doc"), F.col("size").alias("_size"))
+    sized = docs.drop("size", "taken").withColumn("size", word_count(F.col("text")))
+    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("size") == F.col("_size"))
+    return sized.join(mix.agg(F.max("taken").alias("taken")), same).drop("_doc", "_size")
 
 
 STAGES = [

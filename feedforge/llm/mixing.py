@@ -7,7 +7,7 @@ are distributed prefix sums: totals within key ranges, plus the totals of earlie
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedforge.llm.tables import stored
@@ -15,6 +15,11 @@ from feedforge.llm.tables import stored
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def word_count(text: Column) -> Column:
+    """The words of a text, 0 if it is null."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: float = 3.0) -> DataFrame:
     """Each source's target from ``sizes`` (source, source_size, one row per source).
 
@@ -54,8 +59,7 @@ def mix_sources(
     row of ``documents`` (doc_id, text, source). The document at the cut gives its first words.
     Null or empty texts have size 0. Reruns agree: keys depend on doc_id, size and ``seed`` alone.
     """
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    slim = stored(documents.select("doc_id", "source", size.alias("size")), "mix-sizes")
+    slim = stored(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
     sizes = slim.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
     targets = source_targets(sizes.select("source", "source_size"), weights, float(most))
     rows = sizes.select(F.col("source").alias("name"), "rows")

@@ -90,11 +90,11 @@ def _digests(texts: DataFrame, size: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            found = [(doc, len(s), int(mixed(s + np.uint64(1)).sum(dtype=np.uint64).view(np.int64)))
-                     for doc, s in _sets(batch, size)]
-            docs, sizes, digests = zip(*found) if found else ((), (), ())
+            found = [(len(s), int(mixed(s + np.uint64(1)).sum(dtype=np.uint64).view(np.int64)))
+                     for _, s in _sets(batch, size)]
+            sizes, digests = zip(*found) if found else ((), ())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(docs, pa.int64()), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64())],
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64())],
                 ["doc_id", "n_shingles", "digest"])
 
     return texts.mapInArrow(run, "doc_id long, n_shingles long, digest long")

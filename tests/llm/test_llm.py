@@ -166,3 +166,14 @@ def test_pipeline_keeps_columns(spark):
         docs = corpus_pipeline.stored(stage(spark, docs, folder), name)
         assert 0 < docs.count() <= before
         assert docs.columns == columns or name == "mix"
+
+
+def test_pipeline_on_repeated_rows(spark):
+    text = " ".join(f"w{i}" for i in range(20))
+    rows = [(1, text), (1, text), (2, text + " end"), (3, "other words"), (3, "not the same"), (None, "no number"), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("source", F.lit("s"))
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    texts = {(r.doc_id, r.text) for r in kept.collect()}
+    assert texts == {rows[0], *rows[3:]} and kept.count() == 5
+    mixed = corpus_pipeline.mix_by_source(spark, kept, "").collect()
+    assert {(r.doc_id, r.text) for r in mixed} == texts - {(4, None)} and all(r.taken == r.size for r in mixed)
