@@ -82,14 +82,30 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_request_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request, the summed counts of its words (empty words included); 0 when none is known."""
-    totals = counts.persistent_count(tokenize_sentences(spark, data_dir), "word")
-    requests = _requests(spark, data_dir)
-    found = joins.state_lookup(requests, totals, keep_empty=True)
+    work = new_work_dir(spark, "word-count-request-sum")
+    stream = topics.stream_topic_table(spark, data_dir, "sentence_feed.parquet")
+    return count_and_sum(spark, stream, _requests(spark, data_dir), work, {"availableNow": True})
+
+
+def count_and_sum(
+    spark: SparkSession, sentence_stream: DataFrame, requests: DataFrame, work: str, trigger: dict
+) -> DataFrame:
+    """Count the words of a sentence stream, empty ones included, and sum the counts of each request's words.
+
+    Counts persist in ``work``: a later call with the same folder adds only the messages that are
+    new since then.
+    """
+    found = count_and_query(spark, sentence_stream, requests, work, trigger, keep_empty=True)
     return counts.lookup_sum(found, requests)
 
 
 def count_and_query(
-    spark: SparkSession, sentence_stream: DataFrame, requests: DataFrame, work: str, trigger: dict
+    spark: SparkSession,
+    sentence_stream: DataFrame,
+    requests: DataFrame,
+    work: str,
+    trigger: dict,
+    keep_empty: bool = False,
 ) -> DataFrame:
     """Count the words of a sentence stream as checkpointed state, then answer requests.
 
@@ -97,11 +113,11 @@ def count_and_query(
     reflect exactly the micro-batches that were committed.
     """
     msgs = sentence_stream.filter(F.col("value").isNotNull()).dropDuplicates(topics.MESSAGE_ID)
-    words = tokens(msgs.select(text.decode_utf8("value").alias("text")), keep_empty=False, keep=())
+    words = tokens(msgs.select(text.decode_utf8("value").alias("text")), keep_empty, keep=())
     q = stream_counts.totals_stream(words, "word", f"{work}/checkpoint", f"{work}/changes", trigger)
     q.awaitTermination()
     committed = stream_counts.committed_totals(spark, f"{work}/checkpoint")
-    return joins.state_lookup(requests, committed, keep_empty=False)
+    return joins.state_lookup(requests, committed, keep_empty=keep_empty)
 
 
 def word_count_and_query(spark: SparkSession, data_dir: str) -> DataFrame:

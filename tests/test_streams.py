@@ -56,6 +56,16 @@ def test_word_totals_stream_survives_restart(spark, work):
     ]
 
 
+def test_request_sums_keep_counts_between_calls(spark, work):
+    asked = spark.createDataFrame([(1, "a b"), (2, "a  x"), (3, "zz"), (4, None)], "request_id long, args string")
+    got = []
+    for rows in (FIRST, SECOND):
+        _append(spark, f"{work}/src", rows)
+        sums = words.count_and_sum(spark, _stream(spark, f"{work}/src"), asked, f"{work}/job", NOW)
+        got.append({r.request_id: r.total for r in sums.collect()})
+    assert got == [{1: 4, 2: 6, 3: 0, 4: 0}, {1: 5, 2: 8, 3: 0, 4: 0}]
+
+
 @pytest.mark.parametrize("state", ["tables", "store"])
 def test_running_count_stream_emits_once_per_token(spark, work, state):
     src = f"{work}/src"
