@@ -3,16 +3,16 @@
 A bare record body is, for each field in schema order, the zig-zag varint of the field's UTF-8
 byte length followed by those bytes. A framed record is a zero byte, the schema id as four
 big-endian bytes, then the body. Encoding is a Spark expression. Decoding is sequential (each
-field's position depends on the one before); it runs as an Arrow-batched function on the
-executors, and an all-expression walk (one ``aggregate`` whose accumulator holds the read
-position) is kept for sessions without Python workers.
+field's position depends on the one before), so it runs on the executors as a function of whole
+Arrow batches, which takes one field of all rows at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -109,130 +109,74 @@ def frame_schema_id(value) -> Column:
     return F.when(F.octet_length(v) >= 5, signed.cast("int"))
 
 
-def _let(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` (lambdas have no shared subexpressions)."""
-    return F.get(F.transform(F.array(value), body), 0)
+def _lengths(data: np.ndarray, at: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The zig-zag varints at these positions: their values, the positions after them, and which are whole."""
+    at, z = at.copy(), np.zeros(len(at), np.int64)
+    more, whole = np.ones(len(at), bool), np.ones(len(at), bool)
+    for k in range(5):
+        whole &= ~more | (at < ends)
+        byte = data[np.minimum(at, len(data) - 1)].astype(np.int64)
+        z |= np.where(more, (byte & 127) << (7 * k), 0)
+        at += more
+        more &= byte >= 128
+        if not more.any():
+            break
+    return (z >> 1) ^ -(z & 1), at, whole & ~more
 
 
-def byte_values(hex_col) -> Column:
-    """The bytes of a value as an array of ints, from its hex text (computed once per row)."""
-    h = _col(hex_col)
-    n = F.length(h) / 2
-    idx = F.when(n > 0, F.sequence(F.lit(0), (n - 1).cast("int"))).otherwise(F.array().cast("array<int>"))
-    return F.transform(idx, lambda i: F.conv(F.substring(h, i * 2 + 1, 2), 16, 10).cast("int"))
+def _invalid_text(data: np.ndarray, start: int, stop: int) -> bool:
+    try:
+        str(data[start:stop], "utf-8")
+    except UnicodeDecodeError:
+        return True
+    return False
 
 
-def decode_body(value, start: Column | int, n_fields, bytes_col, length_col) -> Column:
-    """Decode ``n_fields`` length-prefixed UTF-8 strings from ``value`` at byte ``start`` (1-based).
+def decode_bodies(values: pa.Array, n_fields: pa.Array, header: int = 5) -> pa.Array:
+    """The strings of each body, as a list, decoded one field at a time for all rows together.
 
-    Returns an array of the strings, or NULL when the bytes are not exactly that many valid
-    strings: a bad varint, a negative length, a string running past the end, invalid UTF-8 or
-    bytes left over. ``bytes_col`` and ``length_col`` name columns holding the value's bytes as
-    ints (see ``byte_values``) and its length, computed before the walk.
+    ``n_fields`` has each row's number of fields. A row is null when its bytes after the header are
+    not exactly that many valid length-prefixed UTF-8 strings.
     """
-    v = _col(value)
-    start = F.lit(start) if isinstance(start, int) else start
-    n_fields = F.lit(n_fields) if isinstance(n_fields, int) else n_fields
-    data = _col(bytes_col)
-    total = _col(length_col)
-
-    def varint(pos: Column) -> Column:
-        # The bytes at pos..pos+4 (NULL past the end), then their count and value.
-        window = F.struct(*[F.when(pos + k <= total, F.element_at(data, pos + k)).alias(f"b{k}") for k in range(5)])
-
-        def decode(b: Column) -> Column:
-            nb = (
-                F.when(b["b0"] < 128, 1)
-                .when(b["b1"] < 128, 2)
-                .when(b["b2"] < 128, 3)
-                .when(b["b3"] < 128, 4)
-                .when(b["b4"] < 128, 5)
-            )
-
-            def value_of(n: Column) -> Column:
-                z = F.lit(0).cast("long")
-                for k in range(5):
-                    z = z + F.when(n > k, F.shiftleft(b[f"b{k}"].bitwiseAND(127).cast("long"), 7 * k)).otherwise(0)
-                return F.struct(n.alias("nb"), z.alias("z"))
-
-            return _let(nb, value_of)
-
-        return _let(window, decode)
-
-    def step(acc: Column, _i: Column) -> Column:
-        def advance(vi: Column) -> Column:
-            z = vi["z"]
-            length = F.shiftright(z, 1).bitwiseXOR(-(z.bitwiseAND(1)))
-            spot = F.struct(
-                (acc["pos"] + vi["nb"]).cast("int").alias("start"),
-                length.cast("long").alias("length"),
-            )
-
-            def take(sp: Column) -> Column:
-                end = sp["start"] + sp["length"] - 1
-                fits = acc["ok"] & vi["nb"].isNotNull() & (sp["length"] >= 0) & (end <= total)
-                text = F.when(fits, F.substring(v, sp["start"], sp["length"].cast("int")).cast("string"))
-                good = fits & F.coalesce(F.is_valid_utf8(text), F.lit(False))
-                return F.when(
-                    good,
-                    F.struct(
-                        (end + 1).cast("int").alias("pos"),
-                        F.lit(True).alias("ok"),
-                        F.array_append(acc["vals"], text).alias("vals"),
-                    ),
-                ).otherwise(F.struct(acc["pos"].alias("pos"), F.lit(False).alias("ok"), acc["vals"].alias("vals")))
-
-            return _let(spot, take)
-
-        return F.when(acc["ok"], _let(varint(acc["pos"]), advance)).otherwise(acc)
-
-    init = F.struct(
-        start.cast("int").alias("pos"),
-        F.lit(True).alias("ok"),
-        F.array().cast("array<string>").alias("vals"),
-    )
-    steps = F.sequence(F.lit(1), n_fields)
-    acc = F.aggregate(F.when(n_fields > 0, steps).otherwise(F.array().cast("array<int>")), init, step)
-    return F.when(v.isNotNull() & acc["ok"] & (acc["pos"] == total + 1), acc["vals"])
-
-
-def decode_one(value: bytes | None, n_fields: int | None, start: int = 5) -> list[str] | None:
-    """Decode one body of ``n_fields`` strings starting at byte offset ``start`` (0-based).
-
-    None when the bytes are not exactly that many valid length-prefixed UTF-8 strings.
-    """
-    if value is None or n_fields is None:
-        return None
-    i, out, end = start, [], len(value)
-    for _ in range(n_fields):
-        z = shift = used = 0
-        while True:
-            if i >= end or used == 5:
-                return None
-            c = value[i]
-            i += 1
-            used += 1
-            z |= (c & 127) << shift
-            shift += 7
-            if c < 128:
-                break
-        length = (z >> 1) ^ -(z & 1)
-        if length < 0 or i + length > end:
-            return None
-        try:
-            out.append(value[i : i + length].decode("utf-8"))
-        except UnicodeDecodeError:
-            return None
-        i += length
-    return out if i == end else None
-
-
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def decode_framed_bodies(values: pd.Series, n_fields: pd.Series) -> pd.Series:
-    """Arrow-batched decoding of framed bodies (after the five header bytes)."""
-    return pd.Series(
-        [decode_one(v, None if pd.isna(n) else int(n)) for v, n in zip(values, n_fields)], dtype=object
-    )
+    values = values.cast(pa.large_binary())
+    _, offsets, buffer = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1] if len(values) else np.zeros(1, np.int64)
+    data = np.frombuffer(buffer, np.uint8)[offsets[0] : offsets[-1]] if buffer is not None else np.zeros(0, np.uint8)
+    at, ends = offsets[:-1] - offsets[0] + header, offsets[1:] - offsets[0]
+    n = n_fields.cast(pa.int64()).fill_null(-1).to_numpy(zero_copy_only=False)
+    good = values.is_valid().to_numpy(zero_copy_only=False) & (n >= 0) & (at <= ends)
+    most = int(n[good].max(initial=0))
+    starts, stops = np.zeros((2, len(values), most), np.int64)
+    for field in range(most):
+        rows = np.flatnonzero(good & (n > field))
+        length, start, whole = _lengths(data, at[rows], ends[rows])
+        good[rows] = whole & (length >= 0) & (start + length <= ends[rows])
+        starts[rows, field], stops[rows, field] = start, start + length
+        at[rows] = start + length
+    good &= at == ends
+
+    real = good[:, None] & (np.arange(most) < n[:, None])
+    beyond_ascii = np.append(0, np.cumsum(data >= 128))
+    for row, field in np.argwhere(real & (beyond_ascii[stops * real] > beyond_ascii[starts * real])):
+        if _invalid_text(data, starts[row, field], stops[row, field]):
+            good[row] = False
+    real &= good[:, None]
+
+    # A length always lies between two texts, so no two edges fall together but those of empty texts.
+    edges = np.zeros(len(data) + 1, np.int8)
+    edges[starts[real]] += 1
+    edges[stops[real]] -= 1
+    text = data[np.cumsum(edges[:-1], dtype=np.int8) == 1]
+    places = np.append(0, np.cumsum((stops - starts)[real])).astype(np.int32)
+    strings = pa.Array.from_buffers(pa.string(), len(places) - 1, [None, pa.py_buffer(places), pa.py_buffer(text)])
+    lists = np.append(0, np.cumsum(np.where(good, n, 0))).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(lists), strings, mask=pa.array(~good))
+
+
+@F.arrow_udf(T.ArrayType(T.StringType()))
+def decode_framed_bodies(values: pa.Array, n_fields: pa.Array) -> pa.Array:
+    """The fields of framed records, after their five header bytes."""
+    return decode_bodies(values, n_fields)
 
 
 def schema_field_counts(schemas: Mapping[int, Sequence[str]]) -> Column:

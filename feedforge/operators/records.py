@@ -71,17 +71,13 @@ def encode_framed(df: DataFrame, fields: Sequence[str], schema_id: int, keep: Se
     return df.select(*keep, body.alias("value"))
 
 
-def decode_framed(
-    df: DataFrame, schemas: Mapping[int, Sequence[str]], value: str = "value", method: str = "arrow"
-) -> DataFrame:
+def decode_framed(df: DataFrame, schemas: Mapping[int, Sequence[str]], value: str = "value") -> DataFrame:
     """Decode framed values with the schema their header names.
 
     Adds ``schema_id``, ``status`` (the first of null, bad_header, unknown_schema, malformed that
-    applies, else ok) and ``fields``, the decoded strings in schema order when ok. ``method``
-    "arrow" decodes bodies in Arrow batches on the executors (about 75 microseconds per 90-field
-    record per core); "expr" walks them with Spark expressions only, which is much slower. The
-    body is decoded once per row: it comes from a one-row generator, so filters and
-    projections on its result are not rewritten into copies of it.
+    applies, else ok) and ``fields``, the decoded strings in schema order when ok. The body is
+    decoded once per row: it comes from a one-row generator, so filters and projections on its
+    result are not rewritten into copies of it.
     """
     v = F.col(value)
     counts = binary.schema_field_counts(schemas)
@@ -92,16 +88,9 @@ def decode_framed(
         sid.alias("schema_id"),
         (F.element_at(counts, sid) if schemas else F.lit(None).cast("int")).alias("_n"),
         F.coalesce(header_ok, F.lit(False)).alias("_ok_header"),
-        F.octet_length(v).alias("_len"),
     )
     decodable = F.col("_ok_header") & F.col("_n").isNotNull()
-    if method == "expr":
-        staged = staged.withColumn("_bytes", binary.byte_values(F.hex(v)))
-        body = binary.decode_body(v, 6, F.col("_n"), bytes_col="_bytes", length_col="_len")
-    else:
-        staged = staged.withColumn("_bytes", F.lit(None))
-        body = binary.decode_framed_bodies(v, F.when(decodable, F.col("_n")))
-    fields = F.when(decodable, body)
+    fields = F.when(decodable, binary.decode_framed_bodies(v, F.when(decodable, F.col("_n"))))
     walked = staged.select("*", F.inline(F.array(F.struct(fields.alias("fields")))))
     status = (
         F.when(v.isNull(), "null")
@@ -110,7 +99,7 @@ def decode_framed(
         .when(F.col("fields").isNull(), "malformed")
         .otherwise("ok")
     )
-    return walked.withColumn("status", status).drop("_n", "_ok_header", "_bytes", "_len")
+    return walked.withColumn("status", status).drop("_n", "_ok_header")
 
 
 def conform(

@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-import pytest
-
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Row
@@ -152,12 +150,10 @@ def test_encode_body_bytes(spark):
 def test_framed_round_trip(spark, recs):
     df = spark.createDataFrame(recs, "a string, b string, c string")
     framed = records.encode_framed(df, ["a", "b", "c"], 7, keep=["a", "b", "c"])
-    for method in ["arrow", "expr"]:
-        dec = records.decode_framed(framed, {7: ["a", "b", "c"]}, method=method)
-        out = dec.select("schema_id", "status", "fields", "a", "b", "c").collect()
-        for r in out:
-            assert (r.schema_id, r.status) == (7, "ok")
-            assert r.fields == [r.a, r.b, r.c]
+    dec = records.decode_framed(framed, {7: ["a", "b", "c"]})
+    for r in dec.select("schema_id", "status", "fields", "a", "b", "c").collect():
+        assert (r.schema_id, r.status) == (7, "ok")
+        assert r.fields == [r.a, r.b, r.c]
     for rec in recs:
         expected = b"\x00\x00\x00\x00\x07" + binary.constant_body(rec)
         got = df.filter((F.col("a") == rec[0]) & (F.col("b") == rec[1]) & (F.col("c") == rec[2]))
@@ -165,8 +161,7 @@ def test_framed_round_trip(spark, recs):
         assert bytes(got.value) == expected
 
 
-@pytest.mark.parametrize("method", ["arrow", "expr"])
-def test_decode_statuses(spark, method):
+def test_decode_statuses(spark):
     # Made-up frames, deliberately broken in each way a decoder must reject.
     good = b"\x00\x00\x00\x00\x01" + binary.constant_body(["ab", "c"])
     cases = [
@@ -181,7 +176,7 @@ def test_decode_statuses(spark, method):
         (8, good),
     ]
     df = spark.createDataFrame(cases, "offset int, value binary")
-    out = records.decode_framed(df, {1: ["x", "y"]}, method=method).orderBy("offset").select("status", "fields", "schema_id")
+    out = records.decode_framed(df, {1: ["x", "y"]}).orderBy("offset").select("status", "fields", "schema_id")
     got = [(r.status, r.fields, r.schema_id) for r in out.collect()]
     assert got == [
         ("null", None, None),

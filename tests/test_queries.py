@@ -1,11 +1,14 @@
 """Every library query compared with the DuckDB statement of its result, on two table sets."""
 
 import json
+import random
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from compare import assert_same, data_dir, duck
+from feedforge.functions import binary
 from feedforge.functions.binary import constant_body
 from feedforge.plans import audit, enrichment, feeds, ingest, reshape, words
 from feedforge.plans import feeds_sql, ingest_sql, reshape_sql, words_sql
@@ -109,6 +112,26 @@ def _decode(value, schemas):
     return sid, "ok", out
 
 
+def test_damaged_bodies_decode_as_one_by_one():
+    # Frames made up for the test, most of them with bytes changed, cut off or added.
+    pick = random.Random(5)
+    schemas = {n: range(n) for n in range(4)}
+    values = [None, b"", b"\0\0\0\0\0", b"\0\0\0\0\1" + b"\xff" * 9]
+    for _ in range(20_000):
+        n = pick.randrange(4)
+        fields = ["".join(pick.choice("ab é€") for _ in range(pick.choice([0, 1, 3, 70]))) for _ in range(n)]
+        value = bytearray(n.to_bytes(5, "big") + (constant_body(fields) if fields else b""))
+        if pick.random() < 0.3 and n:
+            value[pick.randrange(5, len(value))] = pick.choice([0, 1, 2, 4, 127, 128, 255])
+        if pick.random() < 0.1:
+            value = value[: pick.randrange(5, len(value) + 1)] + b"\0" * pick.randrange(2)
+        values.append(bytes(value))
+    counts = [v[4] if v else None for v in values]
+    for low, high in ((0, len(values)), (3, 900), (7, 7)):
+        found = binary.decode_bodies(pa.array(values)[low:high], pa.array(counts, pa.int32())[low:high])
+        assert found.to_pylist() == [_decode(v, schemas)[2] for v in values[low:high]]
+
+
 def _brute(sf):
     folder = data_dir(sf)
     reg = pq.read_table(f"{folder}/schema_registry.parquet").to_pylist()
