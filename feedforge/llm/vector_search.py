@@ -21,6 +21,9 @@ from feedforge.llm.tables import bounded_sample, stored
 COLUMNS = 16  # compared at once
 CERTAINTY = 2.1  # deviations by which a partial distance must exceed its share to be abandoned
 ROWS = 2_048
+# The share of all lists that a query probes. Neighbours spread over more lists the more there are: with a fifth of
+# 51 lists 67 % of the true neighbours were found, with half of them 90 %, with this share 94 %.
+SHARE = 0.6
 
 
 @dataclass
@@ -89,14 +92,15 @@ def scan(vectors: np.ndarray, queries: np.ndarray, rotation: np.ndarray, count:
 
 
 def nearest_vectors(
-    embeddings: DataFrame, queries: DataFrame, count: int = 5, probes: int = 12, list_rows: int = 1_000, block_rows: int = 20_000
+    embeddings: DataFrame, queries: DataFrame, count: int = 5, least_probes: int = 12, list_rows: int = 1_000, block_rows: int = 20_000
 ) -> DataFrame:
     """The ``count`` nearest of all ``embeddings`` (vec_id, embedding) for each of ``queries``.
 
     ``queries`` holds rows of ``embeddings``; a row is never its own neighbour. Returns query_id,
     rank from 1, vec_id and score, the cosine, ties to the smaller vec_id. Vectors that are null,
     zero, or have null or non-finite components take no part, nor do null ids. Equal vectors are
-    searched once, however many there are. All vectors must have the same length.
+    searched once, however many there are. All vectors must have the same length. Each query probes
+    ``SHARE`` of the lists, but at least ``least_probes``.
     """
 
     def usable(df: DataFrame) -> DataFrame:
@@ -131,6 +135,7 @@ def nearest_vectors(
     placed = placed.join(blocks, "list").withColumn("block", F.pmod(F.xxhash64("first"), "blocks").cast("int"))
     placed = placed.drop("blocks")
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    probes = max(least_probes, int(np.ceil(SHARE * len(index.centroids))))
     probing = listed(asked, probes).join(blocks, "list").withColumn("block", every).drop("blocks")
 
     def search(vectors: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:

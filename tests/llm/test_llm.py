@@ -140,6 +140,19 @@ def test_nearest_vectors_match_brute_force(spark):
     assert set(found["query_id"]) == set(range(0, 300, 50))
 
 
+def test_nearest_vectors_are_found_in_many_lists(spark):
+    data = np.random.default_rng(2).standard_normal((6_000, 32))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
+    found = nearest_vectors(table, table.filter("vec_id % 100 = 0"), list_rows=75).toPandas()
+    exact = data / np.linalg.norm(data, axis=1, keepdims=True)
+    right = 0
+    for query in range(0, 6_000, 100):
+        scores = exact @ exact[query]
+        scores[query] = -2
+        right += len(set(np.argsort(-scores)[:5]) & set(found.loc[found["query_id"] == query, "vec_id"]))
+    assert right >= 0.9 * 5 * 60
+
+
 def test_models_on_held_out_rows(spark, documents):
     docs = spark.read.parquet(f"{data_dir('sf0.1')}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir('sf0.1')}/labels.parquet")
