@@ -1,8 +1,8 @@
 """Passages that documents share, removed from all but the earliest of them.
 
 Lines are cut into sentences, each normalised for case and white space and hashed. Equal digests are
-grouped over all documents, the occurrence of lowest rank is kept, and runs of other occurrences
-are cut out where they are long enough to be a copied passage rather than a common phrase.
+grouped over all documents, the occurrence of lowest rank is kept, and all others are cut out. Very short
+sentences are common phrases, so they count as repeated only together with the longer one next to them.
 """
 
 from __future__ import annotations
@@ -21,7 +21,11 @@ UNIT = "doc_id long, place int, digest long, start int, stop int, words int"
 
 
 def _units(column: pa.Array, min_words: int) -> tuple[np.ndarray, ...]:
-    """Row, place, digest, first and last character, and words of the column's units."""
+    """Row, place, digest, first and last character, and words of the column's units.
+
+    The digest of a unit under ``min_words`` words covers the text from the last longer unit before it,
+    or at the start of a row up to the first one. Rows without a longer unit have none.
+    """
     data, rows = text_buffer(column)
     words = words_of(column)
     if not len(words.starts):
@@ -38,7 +42,15 @@ def _units(column: pa.Array, min_words: int) -> tuple[np.ndarray, ...]:
     digests = np.add.reduceat(mixed(words.hashes + mixed(inside.astype(np.uint64))), starts)
     characters = np.append(0, np.cumsum((data & 0xC0) != 0x80))
     row = np.searchsorted(words.rows, starts, side="right") - 1
-    kept = sizes >= min_words
+    number, long = np.arange(len(row)), sizes >= min_words
+    before = np.maximum.accumulate(np.where(long, number, -1))
+    after = np.minimum.accumulate(np.where(long, number, len(row))[::-1])[::-1]
+    near = np.where(before >= np.searchsorted(row, row), before, after)
+    kept = near < np.searchsorted(row, row, side="right")
+    sums = np.append(np.uint64(0), np.cumsum(digests))
+    near = np.where(kept, near, number)
+    covered = sums[np.maximum(near, number) + 1] - sums[np.minimum(near, number)]
+    digests = np.where(long, digests, mixed(covered + mixed((number - near).astype(np.uint64))))
     row, starts, stops, sizes, digests = (x[kept] for x in (row, starts, stops, sizes, digests))
     place = np.arange(len(row)) - np.searchsorted(row, row)
     first = characters[rows[row]]
@@ -47,7 +59,7 @@ def _units(column: pa.Array, min_words: int) -> tuple[np.ndarray, ...]:
 
 
 def document_units(documents: DataFrame, min_words: int) -> DataFrame:
-    """Every unit of at least ``min_words`` words: its document, place, digest, characters and words."""
+    """Every unit of documents that have one of ``min_words`` words: its document, place, digest, characters and words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -60,12 +72,12 @@ def document_units(documents: DataFrame, min_words: int) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, UNIT)
 
 
-def repeated_passages(documents: DataFrame, min_unit: int = 4, min_words: int = 20) -> DataFrame:
+def repeated_passages(documents: DataFrame, min_unit: int = 4) -> DataFrame:
     """Passages of ``documents`` (doc_id, text) that an earlier document or place already has.
 
     Returns doc_id, start and stop (characters, stop exclusive) and words of every run of repeated
-    units with at least ``min_words`` words. Units under ``min_unit`` words neither start nor
-    break a run. The occurrence of smallest doc_id, then place, is the one that stays. Documents
+    units. Units under ``min_unit`` words are repeated only where the longer unit next to them is the
+    same as well. The occurrence of smallest doc_id, then place, is the one that stays. Documents
     with a null doc_id are left alone.
     """
     units = document_units(documents.filter(F.col("doc_id").isNotNull()), min_unit)
@@ -75,8 +87,7 @@ def repeated_passages(documents: DataFrame, min_unit: int = 4, min_words: int =
     run = F.col("place") - F.row_number().over(Window.partitionBy("doc_id").orderBy("place"))
     return (
         repeated.select("doc_id", "start", "stop", "words", run.alias("run")).groupBy("doc_id", "run")
-        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.sum("words").alias("words"))
-        .filter(F.col("words") >= min_words).drop("run")
+        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.sum("words").alias("words")).drop("run")
     )
 
 

@@ -96,6 +96,14 @@ def test_repeats_leave_their_first_place(spark):
     assert found[4].text is None and found[5].text == "" and found[6].removed == []
 
 
+def test_single_repeated_sentences_go(spark):
+    line = "One line of eight words that comes back."
+    rows = [(1, f"Title\n{line}\nYes.\nAnother line that is here twice."), (2, f"New words come first here. {line} And they end it here."),
+            (3, f"{line}\nMine.\nAnother line that is here twice."), (4, f"Title\n{line}\nYes."), (5, "Yes."), (6, "Yes.")]
+    found = {r.doc_id: r.text for r in without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: rows[0][1], 2: "New words come first here.  And they end it here.", 3: "\nMine.\n", 4: "", 5: "Yes.", 6: "Yes."}
+
+
 def test_patterns_match_plain_expressions():
     pick = random.Random(1)
     parts = ["1", "25", "6", ".", ".", "@", "a", "-", "+", " ", "(", "b.c", "4539578763621486", "é"]
