@@ -134,11 +134,14 @@ def common_lines(one: list[int], other: list[int]) -> list[int]:
 
 
 def _outlines(pages: DataFrame) -> DataFrame:
-    """Per page its host, its path without ending, and the kinds and hashes of all lines but clear text."""
+    """Per page its host, its path without ending, and the kinds and hashes of all lines but clear text.
+
+    ``whole`` is one hash of all lines that can be text, the clear ones included.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            hosts, paths, kinds, lines = [], [], [], []
+            hosts, paths, kinds, lines, whole = [], [], [], [], []
             for url, html in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 try:
                     parts = urlsplit(url or "")
@@ -146,14 +149,17 @@ def _outlines(pages: DataFrame) -> DataFrame:
                     parts = urlsplit("")
                 hosts.append(parts.netloc.lower())
                 paths.append(re.sub(r"(\.\w+)?/*$", "", parts.path))
-                shown = [(kind, text) for kind, text in page_lines(html) if kind != TEXT]
+                every = page_lines(html)
+                whole.append(crc32("\n".join(text for kind, text in every if kind != ASIDE).encode("utf-8", "replace")))
+                shown = [(kind, text) for kind, text in every if kind != TEXT]
                 kinds.append([kind for kind, _ in shown])
                 lines.append([crc32(text.encode("utf-8", "replace")) for _, text in shown])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(hosts), pa.array(paths), pa.array(kinds, pa.list_(pa.int32())),
-                 pa.array(lines, pa.list_(pa.int64()))], ["page_id", "host", "path", "kinds", "lines"])
+                 pa.array(lines, pa.list_(pa.int64())), pa.array(whole, pa.int64())],
+                ["page_id", "host", "path", "kinds", "lines", "whole"])
 
-    schema = "page_id long, host string, path string, kinds array<int>, lines array<long>"
+    schema = "page_id long, host string, path string, kinds array<int>, lines array<long>, whole long"
     return pages.select(F.col("page_id").cast("long"), "url", "html").mapInArrow(run, schema)
 
 
@@ -172,26 +178,26 @@ def template_lines(pages: DataFrame) -> DataFrame:
 
     Returns page_id and ``shared``, the places of such lines among the page's open ones, for pages that
     have any. Neighbours are the previous and the next path of the same host; pages of one path
-    are copies and share the same neighbours. A neighbour that has all open lines is taken for
-    a copy as well and tells nothing.
+    are copies and share the same neighbours. A neighbour with the same text lines, clear
+    ones included, is a copy as well and tells nothing, even if its menus or adverts differ.
     """
     outlines = stored(_outlines(pages), "outlines")
-    paths = outlines.groupBy("host", "path").agg(F.min(F.struct("page_id", "lines")).alias("page"))
-    paths = stored(_numbered(paths.select("host", "path", "page.lines"), "host", "path"), "paths")
-    near = paths.select(F.explode(F.array(F.col("number") - 1, F.col("number") + 1)).alias("number"), F.col("host").alias("_host"), F.col("lines").alias("other"))
-    pairs = paths.drop("lines").join(near, "number").filter("host = _host").groupBy("host", "path").agg(F.collect_list("other").alias("others"))
+    paths = outlines.groupBy("host", "path").agg(F.min(F.struct("page_id", "lines", "whole")).alias("page"))
+    paths = stored(_numbered(paths.select("host", "path", F.struct("page.lines", "page.whole").alias("other")), "host", "path"), "paths")
+    near = paths.select(F.explode(F.array(F.col("number") - 1, F.col("number") + 1)).alias("number"), F.col("host").alias("_host"), "other")
+    pairs = paths.drop("other").join(near, "number").filter("host = _host").groupBy("host", "path").agg(F.collect_list("other").alias("others"))
     pairs = outlines.filter(F.exists("kinds", lambda k: k == OPEN)).join(pairs, ["host", "path"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             found = []
-            for kinds, lines, others in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3))):
+            for kinds, lines, whole, others in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3, 4))):
                 number = {place: n for n, place in enumerate(i for i, kind in enumerate(kinds) if kind == OPEN)}
-                shared = [{number[i] for i in common_lines(lines, other) if i in number} for other in others]
-                found.append(sorted(set().union(*(s for s in shared if len(s) < len(number)))))
+                differing = [other["lines"] for other in others if other["whole"] != whole]
+                found.append(sorted({number[i] for other in differing for i in common_lines(lines, other) if i in number}))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))], ["page_id", "shared"])
 
-    shared = pairs.select("page_id", "kinds", "lines", "others").mapInArrow(run, "page_id long, shared array<int>")
+    shared = pairs.select("page_id", "kinds", "lines", "whole", "others").mapInArrow(run, "page_id long, shared array<int>")
     return shared.filter(F.size("shared") > 0)
 
 

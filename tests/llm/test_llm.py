@@ -133,6 +133,14 @@ def test_template_lines_go(spark):
     assert {r.page_id: r.text for r in found} == {i: f"Story {i} & more" for i in range(4)} | {9: "", 10: "plain text"}
 
 
+def test_template_lines_within_articles_go(spark):
+    article = "<article><p>Own text {0}</p><div>Read more stories</div></article>"
+    copy = "<div>Text in</div><div>plain blocks</div><footer>Shown {0} times</footer>"
+    rows = [(i, f"http://h/a/{i}", article.format(i)) for i in range(3)] + [(i, f"http://g/a/{i}", copy.format(i)) for i in range(5, 8)]
+    found = page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Own text {i}" for i in range(3)} | {i: "Text in\nplain blocks" for i in range(5, 8)}
+
+
 def test_nearest_vectors_match_brute_force(spark):
     data = np.random.default_rng(0).standard_normal((300, 8)).astype(np.float32)
     data[50:120] = data[0]
