@@ -116,6 +116,8 @@ _TRIGGER = re.compile(r"[0-9@]|[(\[]at[)\]]", re.I)
 _STATES = 1 + 2 * len(KINDS)  # other, then first and further words of each kind
 _FEATURES = 1 << 12
 _REACH = 3  # words of context on either side
+_PIECE = 168  # words decided at once
+_OVERLAP = 16  # words seen on either side of these, as many as the longest span has
 
 
 def _shape(word: str) -> str:
@@ -208,27 +210,32 @@ def field_spans(texts: list[str], known: list[list[Span]], field: ChainField) ->
     pieces, places = [], []
     for number, (text, spans) in enumerate(zip(texts, known)):
         taken = sorted((start, stop) for _, start, stop in spans)
-        low, next_taken = 0, 0
+        triggers, free, next_taken = [], [], 0
         for m in _TRIGGER.finditer(text):
+            triggers.append(m.start())
             while next_taken < len(taken) and taken[next_taken][1] <= m.start():
                 next_taken += 1
-            if m.start() < low or next_taken < len(taken) and taken[next_taken][0] <= m.start():
+            if next_taken == len(taken) or m.start() < taken[next_taken][0]:
+                free.append(m.start())
+        if not free:
+            continue
+        words = [w.span() for w in _WORD.finditer(text)]
+        starts = np.array([start for start, _ in words])
+        near, free = (np.unique(np.searchsorted(starts, x, side="right") - 1) for x in (triggers, free))
+        # The words around a trigger, on until no further trigger is near.
+        lasts = near[np.append(np.diff(near) > _REACH + 1, True)]
+        end = 0
+        for word, last in zip(free.tolist(), lasts[np.searchsorted(lasts, free)].tolist()):
+            if word < end:
                 continue
-            # The words around the trigger, on until no further trigger is near.
-            start = m.start()
-            for _ in range(_REACH + 1):
-                start = max(text.rfind(" ", max(0, start - 80), start), 0) if start else 0
-            words, rest = [], 0
-            for w in _WORD.finditer(text, start):
-                words.append(w)
-                rest = 0 if _TRIGGER.search(w[0]) else rest + (w.start() > m.start())
-                if rest > _REACH or len(words) >= 200:
-                    break
-            low = words[-1].end()
-            pieces.append(_features([w[0] for w in words]))
-            places.append((number, [w.span() for w in words], taken))
+            low, end = max(0, word - _REACH), min(len(words), last + _REACH + 2)
+            for first in range(low, end, _PIECE):
+                stop = min(first + _PIECE, end)
+                seen = words[max(low, first - _OVERLAP) : min(end, stop + _OVERLAP)]
+                pieces.append(_features([text[a:b] for a, b in seen]))
+                places.append((number, seen, words[first][0], words[stop - 1][1], taken))
     for first in range(0, len(pieces), 1_000):
-        for states, (number, spans, taken) in zip(field.decode(pieces[first : first + 1_000]), places[first:]):
+        for states, (number, spans, low, high, taken) in zip(field.decode(pieces[first : first + 1_000]), places[first:]):
             found: list[list[int]] = []
             for state, (start, stop) in zip(states, spans):
                 if state and state % 2:
@@ -237,7 +244,7 @@ def field_spans(texts: list[str], known: list[list[Span]], field: ChainField) ->
                     found[-1][2] = stop
             out[number] += [
                 (int(kind), start, stop) for kind, start, stop in found
-                if _plausible(kind, texts[number][start:stop]) and not any(a < stop and start < b for a, b in taken)]
+                if low <= start < high and _plausible(kind, texts[number][start:stop]) and not any(a < stop and start < b for a, b in taken)]
     return [sorted(set(spans)) for spans in out]
 
 

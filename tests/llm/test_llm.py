@@ -121,6 +121,15 @@ def test_field_adds_national_numbers():
     assert spans == [[(3, 5, 19)], [], [(0, 5, 25)], []]
 
 
+def test_field_reads_long_texts_to_their_end():
+    number = "646-555-0123"  # made up, as all of these texts
+    heads = ["word " * 300 + "http://h/" + "a" * 110 + " call ", "word\t" * 300 + "call\t", "word\n" * 300 + "phone\n", "in 7 " * 400 + "call "]
+    texts = [f"{head}{number} now" for head in heads] + [f"call {number} or " * 200]
+    spans = personal_data.find_personal_data(pa.array(texts), personal_data.fit_chain())[2]
+    assert spans[:4] == [[(3, len(head), len(head) + len(number))] for head in heads]
+    assert [s[1:] for s in spans[4]] == [m.span() for m in re.finditer(number, texts[4])]
+
+
 def test_common_lines_are_longest():
     assert page_text.common_lines([1, 2, 3, 4], [2, 9, 4]) == [1, 3]
     assert page_text.common_lines([1, 1, 1], [1, 1]) in ([0, 1], [1, 2]) and page_text.common_lines([], [1]) == []
