@@ -4,11 +4,13 @@ Words are compared by the three-letter subsequences they share, each worth less
 it skips, so an insult is still recognised with other endings, inserted characters or gaps. The
 kernel is expanded around landmark words (Nyström), and because it is a dot product over
 subsequences, the trained machine folds into one weight per subsequence: scoring a text takes a
-few table look-ups per character. A text is as toxic as its most toxic word.
+few table look-ups per character. A text is as toxic as its most toxic word, where pieces of one or
+two letters in a row are also read as words without their spaces.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,13 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedforge.llm.hashing import text_buffer, words_of
+from feedforge.llm.hashing import Words, text_buffer, words_of
 from feedforge.llm.tables import bounded_sample, stored, with_text_columns
 
 SIZE = 1 << 15
 DECAY = 0.7  # per skipped character
 STEPS = [(1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4)]  # of the second and third letter
 BLOCK = 1 << 16
+PIECES = range(3, 13)  # joined to one word
 
 # Letters of either case are 1 to 26, bytes of non-ASCII letters share 27 to 31, others are gaps.
 _LETTER = np.zeros(256, np.uint16)
@@ -57,6 +60,43 @@ def _nominal_norms(lengths: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 1.0))
 
 
+def joined_pieces(data: np.ndarray, words: Words) -> Iterator[tuple[np.ndarray, ...]]:
+    """Words spelt with spaces inside: every few neighbouring pieces of one or two letters as one word.
+
+    For each number of pieces gives the first piece of each such word, and the bytes, starts and ends of
+    the words. Marks and digits are left out.
+    """
+    letters = (_LETTER[data] > 0) | (data >= 192)
+    places = np.flatnonzero(letters)
+    before = np.append(0, np.cumsum(letters))
+    sizes = np.append(0, np.cumsum(letters & ((data & 0xC0) != 0x80)))
+    sizes = sizes[words.ends] - sizes[words.starts]
+    pieces = np.flatnonzero(sizes)
+    rows = np.searchsorted(words.rows, pieces, side="right")
+    long = np.append(0, np.cumsum(sizes[pieces] > 2))
+    for count in PIECES:
+        if len(pieces) < count:
+            return
+        first = np.flatnonzero((long[count:] == long[:-count]) & (rows[count - 1 :] == rows[: len(rows) - count + 1]))
+        if not len(first):
+            return
+        low, high = before[words.starts[pieces[first]]], before[words.ends[pieces[first + count - 1]]]
+        ends = np.cumsum(high - low)
+        starts = ends - (high - low)
+        yield pieces[first], data[places[np.repeat(low - starts, high - low) + np.arange(ends[-1])]], starts, ends
+
+
+def _spelt_words(column: pa.Array) -> pa.Array:
+    """The different words of each text that ``joined_pieces`` finds, in lower case."""
+    out: list[set[str]] = [set() for _ in range(len(column))]
+    words = words_of(column)
+    for first, data, starts, ends in joined_pieces(text_buffer(column)[0], words):
+        text = data.tobytes()
+        for row, start, end in zip(np.searchsorted(words.rows, first, side="right") - 1, starts, ends):
+            out[row].add(text[start:end].decode("utf-8", "replace").lower())
+    return pa.array(map(sorted, out), pa.list_(pa.string()))
+
+
 @dataclass
 class SubsequenceModel:
     """One weight per subsequence, the machine's offset, and the curve from its margin to a score."""
@@ -70,12 +110,23 @@ class SubsequenceModel:
         """The largest margin of any word of each text; -1 for texts without words."""
         data, _ = text_buffer(column)
         words = words_of(column)
-        found = np.full(len(words.starts), -1.0, np.float32)
+        found = self._word_margins(data, words.starts, words.ends)
+        for first, joined, starts, ends in joined_pieces(data, words):
+            found[first] = np.maximum(found[first], self._word_margins(joined, starts, ends))
+        out = np.full(len(column), -1.0)
+        full = np.flatnonzero(np.diff(words.rows))
+        if len(full):
+            out[full] = np.maximum.reduceat(found, words.rows[full])
+        return out
+
+    def _word_margins(self, data: np.ndarray, word_starts: np.ndarray, word_ends: np.ndarray) -> np.ndarray:
+        """The margin of each word, given by its place in ``data``."""
+        found = np.full(len(word_starts), -1.0, np.float32)
         low = 0
         while low < len(found):
-            high = max(low + 1, int(np.searchsorted(words.ends, words.starts[low] + BLOCK)))
-            part = data[words.starts[low] : words.ends[high - 1]]
-            starts, ends = words.starts[low:high] - words.starts[low], words.ends[low:high] - words.starts[low]
+            high = max(low + 1, int(np.searchsorted(word_ends, word_starts[low] + BLOCK)))
+            part = data[word_starts[low] : word_ends[high - 1]]
+            starts, ends = word_starts[low:high] - word_starts[low], word_ends[low:high] - word_starts[low]
             worth = np.zeros(len(part) + 1, np.float32)
             last = np.repeat(ends, np.diff(np.append(starts, len(part))))  # of the word at each byte
             for steps in STEPS:
@@ -85,11 +136,7 @@ class SubsequenceModel:
                     worth[: len(code)] += self.weights[code] * inside * np.float32(DECAY ** (steps[1] - 2))
             found[low:high] = np.add.reduceat(worth, starts) / _nominal_norms(ends - starts) + self.offset
             low = high
-        out = np.full(len(column), -1.0)
-        full = np.flatnonzero(np.diff(words.rows))
-        if len(full):
-            out[full] = np.maximum.reduceat(found, words.rows[full])
-        return out
+        return found
 
     def column(self, column: pa.Array) -> list[pa.Array]:
         """The margins as an Arrow column."""
@@ -162,9 +209,10 @@ def fit_toxicity(
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).dropna()
     sample = bounded_sample(known, "doc_id", max_rows)
     texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    word = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{M}]+")))
+    spelt = with_text_columns(texts, "text", "spelt array<string>", lambda column: [_spelt_words(column)])
+    word = F.explode(F.array_union(F.split(F.lower("text"), r"[^\p{L}\p{M}]+"), "spelt"))
     words = (
-        texts.select("label", word.alias("word")).filter(F.length("word").between(4, 40))
+        spelt.select("label", word.alias("word")).filter(F.length("word").between(3, 40))
         .groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("texts"))
     )
     words = stored(words, "toxicity-words")

@@ -195,6 +195,19 @@ def test_models_on_held_out_rows(spark, documents):
     assert {r.doc_id for r in with_language(documents, model).filter("lang_pred = 'und'").collect()} == {900, 901, 902}
 
 
+def test_short_and_spaced_out_insults_are_toxic(spark):
+    docs = spark.read.parquet(f"{data_dir('sf0.1')}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{data_dir('sf0.1')}/labels.parquet").select("doc_id", "toxic")
+    # Made-up insults, added to the toxic texts.
+    insult = F.when(F.col("doc_id") % 2 == 0, " zwonkel").otherwise(" vug")
+    docs = docs.join(labels, "doc_id").withColumn("text", F.when(F.col("toxic") == 1, F.concat("text", insult)).otherwise(F.col("text")))
+    model = fit_toxicity(docs, labels)
+    toxic = ["what a vug he is", "so he is a z w o n k e l to me", "he is a v u g", "that zw on ke l again", "Z. W. O. N. K. E. L."]
+    clean = ["what a day it is", "so it is up to me or to us", "a b c d e f g h", "see you at the bus", "i am as he is", None]
+    scores = model.predict(pa.array(toxic + clean))
+    assert (scores[:5] >= 0.7).all() and (scores[5:] < 0.5).all(), scores
+
+
 def test_pipeline_keeps_columns(spark):
     folder = data_dir("odd")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
