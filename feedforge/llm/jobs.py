@@ -6,17 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedforge.llm.decontamination import benchmark_leaks
+from feedforge.llm.filter_audit import audit_filters
 from feedforge.llm.language import fit_languages, with_language
 from feedforge.llm.mixing import mix_sources
 from feedforge.llm.page_text import main_text
+from feedforge.llm.periodic_runs import with_repeating_runs
 from feedforge.llm.personal_data import with_personal_data
 from feedforge.llm.quality import fit_quality, with_quality
 from feedforge.llm.repeated_passages import without_repeats
 from feedforge.llm.similar_documents import similar_documents
 from feedforge.llm.tables import fold, read_table
 from feedforge.llm.toxicity import fit_toxicity, with_toxicity
+from feedforge.llm.url_filters import judge_urls
 from feedforge.llm.vector_search import nearest_vectors
 
+URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
+
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality score, with a fifth of the documents held out of training."""
@@ -79,3 +84,34 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return main_text(read_table(spark, folder, "pages"))
+
+
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove of each source, in every order."""
+    return audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which web pages to fetch, by URL."""
+    return judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), URL_RULES)
+
+
+def run_summaries(documents: DataFrame) -> DataFrame:
+    """Each document's repeating stretches in short: their number, the strongest one, and digests.
+
+    The strongest run has the most periods; ties go to the smaller start, then the smaller period. The digests
+    are of all runs, a line ``start,length,period`` each, and of the text without repeats.
+    """
+    found = with_repeating_runs(documents.select("doc_id", "text"))
+    stronger = lambda best, run: F.when(
+        best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run).otherwise(best)
+    best = F.aggregate("runs", F.get("runs", F.lit(0)), stronger)
+    line = lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), best.alias("best"),
+        digest(F.array_join(F.transform("runs", line), "")).alias("runs_sha256"),
+        digest(F.col("collapsed")).alias("collapsed_sha256"),
+    ).select(
+        "doc_id", "n_runs", "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
