@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedforge.functions import text
-from feedforge.sources.topics import MESSAGE_ID, one_per_message
+from feedforge.sources.topics import message_id, one_per_message
 
 
 def delivery_report(envelope: DataFrame) -> DataFrame:
     """Messages and offset range per topic partition of a written topic."""
-    msgs = envelope.select(*MESSAGE_ID).distinct()
+    msgs = envelope.select(*message_id(envelope)).distinct()
     return msgs.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("messages"),
         F.min("offset").alias("min_offset"),
@@ -28,7 +28,7 @@ def delivery_report(envelope: DataFrame) -> DataFrame:
 
 def redelivery_report(envelope: DataFrame) -> DataFrame:
     """Deliveries, distinct messages and redelivered messages per topic."""
-    per_msg = envelope.groupBy(*MESSAGE_ID).agg(F.count(F.lit(1)).alias("n"))
+    per_msg = envelope.groupBy(*message_id(envelope)).agg(F.count(F.lit(1)).alias("n"))
     return per_msg.groupBy("topic").agg(
         F.sum("n").cast("long").alias("deliveries"),
         F.count(F.lit(1)).alias("messages"),
@@ -58,7 +58,7 @@ def payload_status(expected_fields: Mapping[str, int], sep: str = ","):
 
 def feed_quality_report(envelope: DataFrame, expected_fields: Mapping[str, int]) -> DataFrame:
     """Messages per topic and payload status, with how many of them are not valid UTF-8."""
-    msgs = one_per_message(envelope.select(*MESSAGE_ID, "value"))
+    msgs = one_per_message(envelope.select(*message_id(envelope), "value"))
     tagged = msgs.select(
         "topic",
         payload_status(expected_fields).alias("status"),
@@ -75,7 +75,7 @@ def rejected(messages: DataFrame, expected_fields: Mapping[str, int], sep: str =
     parts = F.size(text.split_all(text.decode_utf8("value"), sep))
     reason = F.when(F.col("value").isNull(), "null_payload").when(parts < _expected(expected_fields), "short")
     out = messages.withColumn("reason", reason).filter(F.col("reason").isNotNull())
-    return out.select("topic", "partition", "offset", "reason", "value")
+    return out.select(*message_id(messages), "reason", "value")
 
 
 def quarantine(envelope: DataFrame, expected_fields: Mapping[str, int], sep: str = ",") -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from feedforge.functions import binary, text
 
 PARTS = "_parts"
+BROADCAST_COUNTS = 1_000_000  # schemas whose field counts go to all tasks, about 20 MB
+BROADCAST_LAYOUTS = 50_000  # schemas whose positions of about 130 fields do, about 30 MB
 
 
 def _names(fields: Sequence[str] | int) -> list[str]:
@@ -71,8 +73,18 @@ def encode_framed(df: DataFrame, fields: Sequence[str], schema_id: int, keep: Se
     return df.select(*keep, body.alias("value"))
 
 
-def decode_framed(df: DataFrame, schemas: Mapping[int, Sequence[str]], value: str = "value") -> DataFrame:
-    """Decode framed values with the schema their header names.
+def _by_schema(df: DataFrame, table: DataFrame, most: int) -> DataFrame:
+    """``df`` left joined to a table by schema id; up to ``most`` schemas are sent to all tasks.
+
+    Most messages share one or two schemas, so a shuffle by schema id is only for larger tables.
+    """
+    table = table.withColumnRenamed("schema_id", "_sid")
+    few = table.count() <= most
+    return df.join(F.broadcast(table) if few else table, F.col("schema_id") == F.col("_sid"), "left").drop("_sid")
+
+
+def decode_framed(df: DataFrame, schemas: DataFrame, value: str = "value") -> DataFrame:
+    """Decode framed values with the schema their header names (``schemas``: schema_id, fields).
 
     Adds ``schema_id``, ``status`` (the first of null, bad_header, unknown_schema, malformed that
     applies, else ok) and ``fields``, the decoded strings in schema order when ok. The body is
@@ -80,15 +92,10 @@ def decode_framed(df: DataFrame, schemas: Mapping[int, Sequence[str]], value: st
     result are not rewritten into copies of it.
     """
     v = F.col(value)
-    counts = binary.schema_field_counts(schemas)
     sid = binary.frame_schema_id(v)
     header_ok = (F.octet_length(v) >= 5) & (F.substring(v, 1, 1) == F.lit(bytearray(b"\x00")))
-    staged = df.select(
-        "*",
-        sid.alias("schema_id"),
-        (F.element_at(counts, sid) if schemas else F.lit(None).cast("int")).alias("_n"),
-        F.coalesce(header_ok, F.lit(False)).alias("_ok_header"),
-    )
+    staged = df.select("*", sid.alias("schema_id"), F.coalesce(header_ok, F.lit(False)).alias("_ok_header"))
+    staged = _by_schema(staged, schemas.select("schema_id", F.size("fields").alias("_n")), BROADCAST_COUNTS)
     decodable = F.col("_ok_header") & F.col("_n").isNotNull()
     fields = F.when(decodable, binary.decode_framed_bodies(v, F.when(decodable, F.col("_n"))))
     walked = staged.select("*", F.inline(F.array(F.struct(fields.alias("fields")))))
@@ -105,36 +112,22 @@ def decode_framed(df: DataFrame, schemas: Mapping[int, Sequence[str]], value: st
 def conform(
     df: DataFrame,
     target: Sequence[str],
-    schemas: Mapping[int, Sequence[str]] | None = None,
+    schemas: DataFrame | None = None,
     constants: Mapping[str, str] | None = None,
     by_name: bool = True,
     default: str = "",
-    fields: str = "fields",
-    schema_id: str = "schema_id",
-) -> Column:
-    """One target-layout record per row, as an array of strings in target order.
-
-    A constant wins; otherwise, with ``by_name``, a target field takes the source field of the
-    same name under the row's schema; the rest get ``default``. With ``by_name=False`` only the
-    constants are set, which is the plain reshape the routed topics use.
+) -> DataFrame:
+    """Add ``record``, one target-layout record per row, as an array of strings in target order.
+
+    A constant wins; otherwise, with ``by_name``, a target field takes the value in ``fields`` of the
+    same name under the row's schema (``schemas``: schema_id, fields); the rest get ``default``. With
+    ``by_name=False`` only the constants are set, which is the plain reshape the routed topics use.
     """
     constants = dict(constants or {})
-    schemas = schemas or {}
-    out = []
-    for name in target:
-        if name in constants:
-            out.append(F.lit(constants[name]))
-            continue
-        value = F.lit(default)
-        if by_name:
-            # One branch per schema that has the field, picking it by that schema's position.
-            branches = [(sid, list(src).index(name)) for sid, src in sorted(schemas.items()) if name in src]
-            if branches:
-                chain = None
-                for sid, pos in branches:
-                    pick = F.get(F.col(fields), pos)
-                    cond = F.col(schema_id) == sid
-                    chain = F.when(cond, pick) if chain is None else chain.when(cond, pick)
-                value = F.coalesce(chain, F.lit(default))
-        out.append(value)
-    return F.array(*out)
+    value = lambda i: F.lit(default)
+    if by_name:
+        places = F.transform(F.lit(list(target)), lambda name: F.array_position("fields", name).cast("int"))
+        df = _by_schema(df, schemas.select("schema_id", places.alias("_at")), BROADCAST_LAYOUTS)
+        value = lambda i: F.coalesce(F.get("fields", F.get("_at", F.lit(i)) - 1), F.lit(default))
+    record = [F.lit(constants[name]) if name in constants else value(i) for i, name in enumerate(target)]
+    return df.withColumn("record", F.array(*record)).drop("_at")

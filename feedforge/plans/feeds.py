@@ -44,7 +44,7 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def parsed(feed: DataFrame) -> DataFrame:
     """Envelope columns with the split payload (``_parts``) and ``field_count``."""
-    return records.split_payload(feed.select("topic", "partition", "offset", "ts", "value"))
+    return records.split_payload(feed.select(*topics.message_id(feed), "ts", "value"))
 
 
 def messages(
@@ -61,7 +61,7 @@ def messages(
         p = p.filter(records.is_complete(n_fields))
     if where is not None:
         p = p.filter(where)
-    cols = [F.col(c) for c in topics.MESSAGE_ID] + [c.alias(n) for n, c in columns.items()]
+    cols = [F.col(c) for c in topics.message_id(feed)] + [c.alias(n) for n, c in columns.items()]
     return topics.one_per_message(p.select(*cols))
 
 

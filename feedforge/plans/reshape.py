@@ -71,13 +71,13 @@ def conform_records(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = feeds.read_feed(spark, data_dir, "routed_feed").filter(F.col("topic") == "routed.p")
     msgs = topics.one_per_message(feed.select(*topics.MESSAGE_ID, "value"))
     ok = records.decode_framed(msgs, schemas).filter(F.col("status") == "ok")
-    fields = records.conform(ok, target, schemas, WORKFLOW_CONSTANTS, by_name=True)
-    return ok.select("partition", "offset", fields.alias("fields"))
+    conformed = records.conform(ok, target, schemas, WORKFLOW_CONSTANTS)
+    return conformed.select("partition", "offset", F.col("record").alias("fields"))
 
 
 def reshape_stream(
     source: DataFrame,
-    schemas: Mapping[int, Sequence[str]],
+    schemas: DataFrame,
     target: Sequence[str],
     target_topic: str,
     store: str,
@@ -105,11 +105,10 @@ def reshape_stream(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        bad = batch.filter(F.col("status") != "ok").select(*topics.MESSAGE_ID, "schema_id", "status", "value")
+        bad = batch.filter(F.col("status") != "ok").select(*topics.message_id(batch), "schema_id", "status", "value")
         write_once(bad, f"{rejects}/batch={batch_id}")
-        ok = batch.filter(F.col("status") == "ok")
-        fields = records.conform(ok, target, schemas, constants, by_name=by_name)
-        body = binary.encode_body([F.get(fields, i) for i in range(len(target))])
+        ok = records.conform(batch.filter(F.col("status") == "ok"), target, schemas, constants, by_name=by_name)
+        body = binary.encode_body([F.get("record", F.lit(i)) for i in range(len(target))])
         lineage = F.concat(
             F.coalesce(F.col("headers"), F.array().cast(topics.HEADERS_TYPE)),
             topics.headers(input_partition=F.col("partition"), input_offset=F.col("offset")),

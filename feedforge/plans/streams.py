@@ -35,7 +35,7 @@ LOG_TOPIC = "logs.raw"
 
 
 def _sentence_texts(stream: DataFrame) -> DataFrame:
-    msgs = stream.filter(F.col("value").isNotNull()).dropDuplicates(topics.MESSAGE_ID)
+    msgs = stream.filter(F.col("value").isNotNull()).dropDuplicates(topics.message_id(stream))
     return msgs.select("partition", "offset", "ts", text.decode_utf8("value").alias("text"))
 
 
@@ -140,13 +140,13 @@ def enrich_and_route_job(
     )
     extra = account_only_fields(left_names, right_names, joined_names)
     cust = cust.select(
-        *topics.MESSAGE_ID,
+        *topics.message_id(stream),
         feeds.customer_key_col().alias("customer_key"),
         F.unix_micros("ts").alias("c_ts"),
         part(feeds.CUSTOMER_TYPE).alias("customer_type"),
         part(feeds.CUSTOMER_NAME).alias("customer_name"),
         "value",
-    ).dropDuplicates(topics.MESSAGE_ID)
+    ).dropDuplicates(topics.message_id(stream))
     cust = route(cust, equals_branches("customer_type", feeds.ROUTES))
     acc = _complete(stream, feeds.ACCOUNT_TOPIC, feeds.ACCOUNT_FIELDS).select(
         feeds.account_key_col().alias("customer_key"),
@@ -194,7 +194,7 @@ def enrich_and_route_job(
         )
         write_once(report.withColumn("batch_id", F.lit(batch_id)), f"{work}/reports/batch_id={batch_id}")
 
-    bad = audit.rejected(stream, feeds.EXPECTED_FIELDS).dropDuplicates(topics.MESSAGE_ID)
+    bad = audit.rejected(stream, feeds.EXPECTED_FIELDS).dropDuplicates(topics.message_id(stream))
     aside = bad.writeStream.format("parquet").option("checkpointLocation", f"{work}/checkpoint-rejected")
     aside = aside.trigger(**trigger).start(f"{work}/rejected")
     q = joined.writeStream.foreachBatch(emit).option("checkpointLocation", f"{work}/checkpoint")
@@ -206,11 +206,20 @@ def enrich_and_route_job(
 
 
 def log_dir_ingest_job(spark: SparkSession, folder: str, work: str, trigger: dict, max_files: int = 100) -> DataFrame:
-    """Ingest finished log files into rolling JSON-line files; return every ingested line."""
+    """Ingest finished log files into rolling text files; return every ingested line.
+
+    Each micro-batch starts new files, whose lines are the source file, the line number and the line
+    itself, separated by tabs.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # numbering takes two passes; the files are read once
+        write_once(files.tagged_text(files.numbered_lines(batch)), f"{work}/lines/batch_id={batch_id}", fmt="text")
+        batch.unpersist()
+
     lines = files.log_ingest(spark, folder, max_files)
-    q = files.rolling_json_write(lines, f"{work}/lines", f"{work}/checkpoint", trigger)
-    q.awaitTermination()
-    return spark.read.schema("file_path string, line_no long, line string").json(f"{work}/lines")
+    q = lines.writeStream.foreachBatch(write).option("checkpointLocation", f"{work}/checkpoint")
+    q.trigger(**trigger).start().awaitTermination()
+    return files.read_tagged_text(spark, f"{work}/lines")
 
 
 def log_to_topic_job(
@@ -234,12 +243,13 @@ def log_to_topic_job(
     store = f"{work}/topics"
     target = topics.TopicTarget(store, bootstrap_servers, batch_messages, compression)
 
-
     def publish(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         msgs = files.lines_to_messages(
-            batch, "line", LOG_TOPIC, header_cols={"file_path": F.col("file_path"), "line_no": F.col("line_no")}
+            files.numbered_lines(batch), "line", LOG_TOPIC, header_cols={"file_path": F.col("file_path"), "line_no": F.col("line_no")}
         )
         topics.publish(msgs, target, write_id=f"batch-{batch_id}")
+        batch.unpersist()
 
     q = lines.writeStream.foreachBatch(publish).option("checkpointLocation", f"{work}/checkpoint")
     q.trigger(**trigger).start().awaitTermination()

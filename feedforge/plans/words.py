@@ -33,7 +33,7 @@ RUNNING_BLOCK_SECONDS = 60
 
 def sentences(feed: DataFrame) -> DataFrame:
     """One row per sentence message with a payload: ``topic, partition, offset, ts, text``."""
-    msgs = topics.one_per_message(feed.filter(F.col("value").isNotNull()).select(*topics.MESSAGE_ID, "ts", "value"))
+    msgs = topics.one_per_message(feed.filter(F.col("value").isNotNull()).select(*topics.message_id(feed), "ts", "value"))
     return msgs.select(*topics.MESSAGE_ID, "ts", text.decode_utf8("value").alias("text"))
 
 
@@ -112,7 +112,7 @@ def count_and_query(
     The counts are read from the committed state of the streaming aggregation, so answers
     reflect exactly the micro-batches that were committed.
     """
-    msgs = sentence_stream.filter(F.col("value").isNotNull()).dropDuplicates(topics.MESSAGE_ID)
+    msgs = sentence_stream.filter(F.col("value").isNotNull()).dropDuplicates(topics.message_id(sentence_stream))
     words = tokens(msgs.select(text.decode_utf8("value").alias("text")), keep_empty, keep=())
     q = stream_counts.totals_stream(words, "word", f"{work}/checkpoint", f"{work}/changes", trigger)
     q.awaitTermination()
@@ -130,7 +130,7 @@ def word_count_and_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forward sentence messages mentioning a tracked keyword to one unkeyed output topic."""
     feed = feeds.read_feed(spark, data_dir, "sentence_feed")
-    msgs = topics.one_per_message(feed.filter(F.col("value").isNotNull()).select(*topics.MESSAGE_ID, "value"))
+    msgs = topics.one_per_message(feed.filter(F.col("value").isNotNull()).select(*topics.message_id(feed), "value"))
     matched = keyword_filter(msgs, text.decode_utf8("value"), TRACKED_KEYWORDS)
     store = f"{new_work_dir(spark, 'keyword-feed')}/topics"
     out = topics.to_envelope(
@@ -150,7 +150,7 @@ def keyword_feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_text(stream: DataFrame, path: str, checkpoint: str, trigger: dict):
     """Replay a topic as text into Parquet files; the checkpoint pins each batch's input."""
-    out = stream.dropDuplicates(topics.MESSAGE_ID).select(
+    out = stream.dropDuplicates(topics.message_id(stream)).select(
         "partition", "offset", text.decode_utf8("value").alias("text")
     )
     w = out.writeStream.format("parquet").outputMode("append").option("path", path)

@@ -1,14 +1,14 @@
 """Files as sources and sinks: line files to topics, log folders as streams, rolling text files.
 
 A log folder is ingested as finished files: each micro-batch takes at most a bounded number of
-new files, each file is read whole and split into numbered lines, and the checkpoint remembers
+new files, large ones are read and numbered in several tasks, and the checkpoint remembers
 which files were consumed, so a restart never ingests a file twice. Files that still grow are
 not followed; rotate them before they land.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedforge.sources import topics
@@ -35,39 +35,49 @@ def _relative_path(path: Column, root: str) -> Column:
     return F.substring(path, F.instr(path, root) + F.lit(len(root)), F.lit(1 << 30))
 
 
-def numbered_lines(files: DataFrame, root: str | None = None) -> DataFrame:
-    """Whole-file rows (``value`` and ``_metadata``) to ``file_path, line_no, line``.
+def log_ingest(spark: SparkSession, folder: str, max_files_per_trigger: int = 100, relative: bool = True) -> DataFrame:
+    """Stream the lines of finished log files of a folder tree: ``file_path, block, line``.
 
-    Lines end at ``\\n`` only, so carriage returns stay in the line, and a final newline does not
-    make an extra empty line. Line numbers start at 1.
+    Large files are read in several tasks; ``block`` is where a task's part of the file starts. Lines end
+    at ``\\n`` only, so carriage returns stay in them. ``numbered_lines`` numbers a micro-batch of them.
     """
-    path = F.col("_metadata.file_path")
-    content = F.col("value")
-    parts = F.split(content, "\n", -1)
-    ends_nl = content.endswith("\n")
-    trimmed = F.when(ends_nl, F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
-    file_path = _relative_path(path, root) if root else path
-    staged = files.select(file_path.alias("file_path"), F.posexplode(trimmed).alias("pos", "line"))
-    return staged.select("file_path", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
-
-
-def log_ingest(spark: SparkSession, folder: str, max_files_per_trigger: int = 100, relative: bool = True) -> DataFrame:
-    """Stream finished log files from a folder tree as ``file_path, line_no, line`` rows."""
-    files = (
+    lines = (
         spark.readStream.format("text")
-        .option("wholetext", "true")
+        .option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", str(max_files_per_trigger))
         .load(folder)
-        .select("value", "_metadata")
     )
-    return numbered_lines(files, folder if relative else None)
+    path = F.col("_metadata.file_path")
+    return lines.select(
+        (_relative_path(path, folder) if relative else path).alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
 
 
-def rolling_json_write(stream: DataFrame, folder: str, checkpoint: str, trigger: dict):
-    """Write a stream as JSON lines; every micro-batch rolls over to new files."""
-    w = stream.writeStream.format("json").outputMode("append").option("path", folder)
-    return w.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """``file_path, line_no, line`` of the lines of whole files (``file_path, block, line``), from 1.
+
+    Lines are counted within their task, and each block starts after the lines of the file's earlier
+    blocks. Only one row per block is broadcast: fewer rows than the scan has splits.
+    """
+    seen = lines.select("file_path", "block", F.monotonically_increasing_id().alias("at"), "line")
+    blocks = seen.groupBy("file_path", "block").agg(F.min("at").alias("first"), F.count("*").alias("lines"))
+    earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first") + 1
+    shifts = F.broadcast(blocks.select("file_path", "block", shift.alias("shift")))
+    return seen.join(shifts, ["file_path", "block"]).select("file_path", (F.col("at") + F.col("shift")).alias("line_no"), "line")
+
+
+def tagged_text(lines: DataFrame) -> DataFrame:
+    """Numbered lines as text: source file, line number and line, separated by tabs."""
+    return lines.select(F.concat_ws("\t", "file_path", F.col("line_no").cast("string"), "line").alias("value"))
+
+
+def read_tagged_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbered lines (``file_path, line_no, line``) of text files written from ``tagged_text``."""
+    parts = F.split("value", "\t", 3)
+    return read_lines(spark, folder).select(
+        parts[0].alias("file_path"), parts[1].cast("long").alias("line_no"), parts[2].alias("line"))
 
 
 def rolling_text_write(stream: DataFrame, text_col: str, folder: str, checkpoint: str, trigger: dict):

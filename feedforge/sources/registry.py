@@ -1,9 +1,9 @@
 """Record schemas from a schema registry table.
 
 The registry holds one row per registered schema: ``schema_id, subject, version, definition``
-with the definition as flat record JSON. Jobs resolve the schemas they need once, at plan time,
-so field positions become part of the query plan. The registry is metadata and small; reading
-it into the Spark driver is checked against a size bound.
+with the definition as flat record JSON. Jobs resolve the schemas they write once, at plan time, so
+their field positions become part of the query plan. Messages that name their own schema are joined to
+the registry by id, so it may hold any number of schemas.
 """
 
 from __future__ import annotations
@@ -14,8 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MAX_REGISTRY_ROWS = 100_000
-
 FIELDS_JSON = "struct<fields: array<struct<name: string, type: string>>>"
 
 
@@ -45,27 +43,18 @@ def latest_per_subject(registry: DataFrame) -> DataFrame:
     )
 
 
-def _collect_bounded(df: DataFrame) -> list:
-    rows = df.limit(MAX_REGISTRY_ROWS + 1).collect()
-    if len(rows) > MAX_REGISTRY_ROWS:
-        raise ValueError(f"schema registry holds more than {MAX_REGISTRY_ROWS} rows")
-    return rows
-
-
-def schemas_by_id(registry: DataFrame) -> dict[int, list[str]]:
-    """Field names of every registered schema, by schema id."""
-    rows = _collect_bounded(registry.select("schema_id", "definition"))
-    return {int(r.schema_id): parse_definition(r.definition) for r in rows}
+def schemas_by_id(registry: DataFrame) -> DataFrame:
+    """Every registered schema's field names: ``schema_id, fields``, one row per id."""
+    latest = registry.groupBy("schema_id").agg(F.max_by("definition", "version").alias("definition"))
+    return with_field_names(latest).select("schema_id", "fields")
 
 
 def latest_fields(registry: DataFrame, subject: str) -> tuple[int, list[str]]:
     """Schema id and field names of the latest version of a subject."""
-    rows = _collect_bounded(
-        registry.filter(F.col("subject") == subject).select("schema_id", "version", "definition")
-    )
-    if not rows:
+    versions = registry.filter(F.col("subject") == subject).orderBy(F.desc("version"), F.desc("schema_id"))
+    best = versions.select("schema_id", "definition").first()
+    if best is None:
         raise KeyError(f"subject {subject!r} is not registered")
-    best = max(rows, key=lambda r: (r.version, r.schema_id))
     return int(best.schema_id), parse_definition(best.definition)
 
 

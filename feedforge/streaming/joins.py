@@ -59,6 +59,23 @@ def _as_of_state(order: list[str], time_col: str, value_cols: list[str], row_col
     return join_group
 
 
+def _firsts(key: str, order: list[str], most: int = 100_000):
+    """Reduce a task's updates to each key's first one, holding at most about ``most`` keys at once."""
+
+    def reduce(frames):
+        kept = None
+        for frame in frames:
+            kept = frame if kept is None else pd.concat([kept, frame], ignore_index=True)
+            kept = kept.sort_values(order, kind="stable").drop_duplicates(key)
+            if len(kept) >= most:
+                yield kept
+                kept = None
+        if kept is not None:
+            yield kept
+
+    return reduce
+
+
 def arrival_join_stream(
     rows: DataFrame,
     updates: DataFrame,
@@ -73,10 +90,14 @@ def arrival_join_stream(
     ``row_schema`` lists the row columns (including ``key`` and ``time_col``), ``order_schema``
     the update's order columns, led by its time in the same unit as ``time_col``, and
     ``value_schema`` the update columns to attach, all as DDL. The result has the row columns
-    and the value columns, NULL where no update had arrived.
+    and the value columns, NULL where no update had arrived. Only a key's first update matters, so each
+    task reduces its updates to one per key before they are grouped: a key with most of the
+    updates costs one row per task.
     """
     row_cols, order, value_cols = _names(row_schema), _names(order_schema), _names(value_schema)
     tagged_rows = rows.select(F.lit(ROW).alias("_kind"), *row_cols)
+    updates = updates.select(key, *order, *value_cols)
+    updates = updates.mapInPandas(_firsts(key, order), updates.schema)
     tagged_updates = updates.select(F.lit(UPDATE).alias("_kind"), key, *order, *value_cols)
     union = tagged_rows.unionByName(tagged_updates, allowMissingColumns=True)
     return union.groupBy(key).applyInPandasWithState(

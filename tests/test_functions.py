@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 
 from feedforge.functions import binary, text
 from feedforge.operators import counts, joins, records, routing
-from feedforge.sources import jdbc, warehouse
+from feedforge.sources import jdbc, registry, warehouse
 
 
 def _rows(df):
     return [tuple(r) for r in df.collect()]
 
 
+def _schemas(spark, fields_by_id):
+    return spark.createDataFrame(list(fields_by_id.items()), "schema_id int, fields array<string>")
+
+
 def test_parse_records_edges(spark):
     # Made-up lines, including a deliberately invalid UTF-8 byte and a null payload.
     df = spark.createDataFrame(
@@ -150,7 +154,7 @@ def test_encode_body_bytes(spark):
 def test_framed_round_trip(spark, recs):
     df = spark.createDataFrame(recs, "a string, b string, c string")
     framed = records.encode_framed(df, ["a", "b", "c"], 7, keep=["a", "b", "c"])
-    dec = records.decode_framed(framed, {7: ["a", "b", "c"]})
+    dec = records.decode_framed(framed, _schemas(spark, {7: ["a", "b", "c"]}))
     for r in dec.select("schema_id", "status", "fields", "a", "b", "c").collect():
         assert (r.schema_id, r.status) == (7, "ok")
         assert r.fields == [r.a, r.b, r.c]
@@ -176,7 +180,7 @@ def test_decode_statuses(spark):
         (8, good),
     ]
     df = spark.createDataFrame(cases, "offset int, value binary")
-    out = records.decode_framed(df, {1: ["x", "y"]}).orderBy("offset").select("status", "fields", "schema_id")
+    out = records.decode_framed(df, _schemas(spark, {1: ["x", "y"]})).orderBy("offset").select("status", "fields", "schema_id")
     got = [(r.status, r.fields, r.schema_id) for r in out.collect()]
     assert got == [
         ("null", None, None),
@@ -193,11 +197,11 @@ def test_decode_statuses(spark):
 
 def test_conform_by_name_and_constants(spark):
     df = spark.createDataFrame([(3, ["1", "n"]), (6, ["n2", "1b", "s"])], "schema_id int, fields array<string>")
-    schemas = {3: ["id", "name"], 6: ["name", "id", "src"]}
-    out = df.select(records.conform(df, ["workflow_code", "name", "src", "other"], schemas, {"workflow_code": "ABC"}))
-    assert [r[0] for r in out.collect()] == [["ABC", "n", "", ""], ["ABC", "n2", "s", ""]]
-    plain = df.select(records.conform(df, ["workflow_code", "name"], schemas, {"workflow_code": "ABC"}, by_name=False))
-    assert [r[0] for r in plain.collect()] == [["ABC", ""], ["ABC", ""]]
+    schemas = _schemas(spark, {3: ["id", "name"], 6: ["name", "id", "src"]})
+    out = records.conform(df, ["workflow_code", "name", "src", "other"], schemas, {"workflow_code": "ABC"})
+    assert [r.record for r in out.collect()] == [["ABC", "n", "", ""], ["ABC", "n2", "s", ""]]
+    plain = records.conform(df, ["workflow_code", "name"], None, {"workflow_code": "ABC"}, by_name=False)
+    assert [r.record for r in plain.collect()] == [["ABC", ""], ["ABC", ""]]
 
 
 def test_typed_ratings_lines(spark):
@@ -262,3 +266,20 @@ def test_varint_bytes(spark):
         out.append(z)
         expected.append(out.hex())
     assert got == expected
+
+
+def test_registry_of_200_000_schemas(spark):
+    """A made-up registry: every schema has two or three fields, and messages name a few of them."""
+    field = lambda name: f'{{"name":"{name}","type":"string"}}'
+    fields = F.concat_ws(",", F.lit(field("id")), F.lit(field("name")), F.when(F.col("id") % 2 == 1, field("src")))
+    registered = spark.range(200_000).select(
+        F.col("id").cast("int").alias("schema_id"), F.lit("s").alias("subject"), F.col("id").cast("int").alias("version"),
+        F.concat(F.lit('{"type":"record","name":"r","fields":['), fields, F.lit("]}")).alias("definition"))
+    frame = lambda i, record: (i, b"\x00" + i.to_bytes(4, "big") + binary.constant_body(record))
+    messages = [frame(0, ["a", "b"]), frame(199_999, ["c", "d", "e"]), frame(200_000, ["x", "y"]), frame(7, ["too", "short"])]
+    schemas = registry.schemas_by_id(registered)
+    decoded = records.decode_framed(spark.createDataFrame(messages, "n int, value binary"), schemas)
+    conformed = records.conform(decoded, ["src", "id"], schemas).orderBy("n").collect()
+    assert [(r.status, r.record) for r in conformed] == [
+        ("ok", ["", "a"]), ("malformed", ["", ""]), ("ok", ["e", "c"]), ("unknown_schema", ["", ""])]
+    assert registry.latest_fields(registered, "s") == (199_999, ["id", "name", "src"])

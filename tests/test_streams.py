@@ -4,14 +4,16 @@ import datetime as dt
 import json
 import os
 
+import pandas as pd
 import pytest
 
 from pyspark.sql import functions as F
 
 from compare import data_dir
-from feedforge.operators import counts, records
-from feedforge.plans import enrichment, streams, words
-from feedforge.sources import topics
+from feedforge.operators import audit, counts, records
+from feedforge.plans import enrichment, ingest, streams, words
+from feedforge.sources import files, registry, topics
+from feedforge.streaming.joins import _firsts
 
 T0 = dt.datetime(2026, 3, 1)
 NOW = {"availableNow": True}
@@ -92,7 +94,7 @@ ACCOUNT_NAMES = ["account_no", "period", "owner", "branch", *(f"a{i}" for i in r
 
 def _published_branches(spark, store):
     """The account-only field, last in the joined layout, of every published P record."""
-    values = records.decode_framed(topics.read_store(spark, store, "routed.p"), {3: range(90)})
+    values = records.decode_framed(topics.read_store(spark, store, "routed.p"), registry.schemas_by_id(_registry(spark)))
     return sorted(r.fields[-1] for r in values.collect())
 
 
@@ -185,6 +187,55 @@ def test_log_ingest_resumes_without_repeats(spark, work):
     ]
 
 
+def test_large_log_files_are_numbered_across_tasks(spark, work):
+    """Lines made up for the test: empty, with tabs and carriage returns, and longer than a split."""
+    lines = [["", "a\tb", f"line {i}\r", "x" * 5000, "ä" * 10][i % 5] for i in range(900)]
+    rows = spark.createDataFrame([(name, i, line) for name in ("one", "two") for i, line in enumerate(lines)], "name string, i int, line string")
+    rows.repartition("name").sortWithinPartitions("name", "i").select("name", "line").write.partitionBy("name").text(f"{work}/landing")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    try:
+        stream = files.log_ingest(spark, f"{work}/landing")
+        blocks = []
+        q = stream.writeStream.foreachBatch(lambda batch, _: blocks.append(batch.select("block").distinct().count()))
+        q.option("checkpointLocation", f"{work}/count").trigger(**NOW).start().awaitTermination()
+        got = streams.log_dir_ingest_job(spark, f"{work}/landing", work, NOW).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert max(blocks) > 20
+    assert len({r.file_path for r in got}) == 2 and len(got) == 1800
+    assert {(r.line_no, r.line) for r in got} == {(i + 1, line) for i, line in enumerate(lines)}
+
+
+def test_every_message_of_a_store_is_read(spark, work):
+    """Offsets restart with every write to a store; no reader may take two writes' messages for copies."""
+    store = f"{work}/store"
+    for text in ["one two three", "four five six"]:
+        rows = spark.createDataFrame([(text,)], "text string").coalesce(1)
+        topics.write_store(topics.to_envelope(rows, "sentences", F.encode("text", "UTF-8")), store)
+    stream = lambda: topics.read_store(spark, store, "sentences", streaming=True)
+    six = {"one", "two", "three", "four", "five", "six"}
+    assert {r.word for r in streams.word_totals_job(spark, stream(), f"{work}/totals", NOW).collect()} == six
+    assert {r.word for r in streams.word_running_count_job(spark, stream(), f"{work}/running", NOW).collect()} == six
+    asked = spark.createDataFrame([(1, " ".join(sorted(six)))], "request_id long, args string")
+    assert words.count_and_sum(spark, stream(), asked, f"{work}/sums", NOW).first().total == 6
+    words.replay_text(stream(), f"{work}/text", f"{work}/replay", NOW).awaitTermination()
+    assert spark.read.parquet(f"{work}/text").count() == 2
+    ingest.roll_topic_to_files(stream(), f"{work}/files", f"{work}/rolled", NOW).awaitTermination()
+    assert files.read_lines(spark, f"{work}/files").count() == 2
+    written = topics.read_store(spark, store)
+    assert words.sentences(written).count() == audit.delivery_report(written).first().messages == 2
+    assert tuple(audit.redelivery_report(written).first()) == ("sentences", 2, 2, 0)
+
+
+def test_accounts_are_reduced_in_each_task():
+    """One made-up customer owns most accounts: its group gets one of them per task."""
+    updates = pd.DataFrame({"k": ["hot"] * 9_000 + ["b", None, None], "at": [*range(9_000, 0, -1), 3, 2, 1]})
+    parts = [updates[:5_000], updates[5_000:]]
+    kept = [frame.itertuples(index=False, name=None) for frame in _firsts("k", ["at"])(iter(parts))]
+    assert [set(rows) for rows in kept] == [{("hot", 1), ("b", 3), (None, 1)}]
+    assert [len(frame) for frame in _firsts("k", ["at"], most=1)(iter(parts))] == [1, 3]
+
+
 def test_store_round_trip_and_key_partitioning(spark, work):
     df = spark.createDataFrame([(f"k{i % 3}", f"v{i}") for i in range(30)], "k string, v string")
     msgs = topics.to_envelope(df, "t", F.encode("v", "UTF-8"), key=F.encode("k", "UTF-8"), partitions=4)
@@ -210,8 +261,9 @@ def test_reshape_stream_publishes_rejects_and_reports(spark, work):
     _append(spark, src, [_msg("routed.p", 0, 0, 1, good), _msg("routed.p", 0, 1, 2, b"\x01bad"), _msg("routed.p", 0, 0, 1, good)])
     _append(spark, src, [_msg("routed.p", 1, 0, 3, good), _msg("routed.p", 1, 1, 4, None)])
     target = ["workflow_code", "name", "extra"]
+    schemas = spark.createDataFrame([(3, ["id", "name"])], "schema_id int, fields array<string>")
     q = reshape_stream(
-        _stream(spark, src), {3: ["id", "name"]}, target, "target.p", f"{work}/store", f"{work}/rejects",
+        _stream(spark, src), schemas, target, "target.p", f"{work}/store", f"{work}/rejects",
         f"{work}/ckpt", trigger=NOW, reports=f"{work}/reports",
     )
     q.awaitTermination()
