@@ -213,10 +213,12 @@ def route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     keys = feeds.account_keys(feeds.read_feed(spark, data_dir, "account_feed")).withColumn("_has", F.lit(1))
     tagged = cust.withColumn("route", route_column(equals_branches("customer_type", feeds.ROUTES)))
-    joined = tagged.join(keys, "customer_key", "left")
-    has = F.col("_has").isNotNull()
+    # Counted per customer before the join, so that one with most messages is a single row there.
+    per_customer = tagged.groupBy("customer_key", "route").agg(F.count("*").alias("sent"))
+    joined = joins.lookup_join(per_customer, keys, "customer_key")
+    number = lambda count: F.sum(count).cast("long")
     return joined.groupBy("route").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.sum(F.when(has, 1).otherwise(0)).cast("long").alias("with_account"),
-        F.sum(F.when(has, 0).otherwise(1)).cast("long").alias("without_account"),
+        number(F.col("sent")).alias("messages"),
+        number(F.when(F.col("_has").isNotNull(), F.col("sent")).otherwise(0)).alias("with_account"),
+        number(F.when(F.col("_has").isNull(), F.col("sent")).otherwise(0)).alias("without_account"),
     )

@@ -14,12 +14,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedforge.functions import binary
+from feedforge.functions import binary, text
 from feedforge.operators import audit, records
 from feedforge.operators.records import part
 from feedforge.plans import enrichment, feeds
 from feedforge.session import new_work_dir
-from feedforge.sources import registry, topics
+from feedforge.sources import keyed_tables, registry, topics
 from feedforge.streaming.sinks import write_once
 
 TARGET_TOPICS = {"target-p": "target.p", "target-c": "target.c"}
@@ -199,3 +199,49 @@ def enrich_route_and_reshape(spark: SparkSession, data_dir: str) -> DataFrame:
         topics.header_value("source_offset").cast("long").alias("offset"),
         "value",
     )
+
+
+def current_customers_job(
+    spark: SparkSession, stream: DataFrame, reg: DataFrame, view: str, work: str, trigger: dict
+) -> DataFrame:
+    """Keep the table ``view`` of every customer's latest routed record, whatever schema version it came in.
+
+    The record's fields are those of the latest customer-joined schema, "" where the message's own lacks one. Each
+    micro-batch updates the table and sets undecodable messages aside in ``rejected`` with their status. Copies of a
+    message change nothing. Returns the table.
+    """
+    joined = reg.filter(F.col("subject") == enrichment.JOINED_SUBJECT)
+    schemas = registry.schemas_by_id(joined)
+    _, names = registry.latest_fields(joined, enrichment.JOINED_SUBJECT)
+    columns = ["customer_key", "ts", *topics.message_id(stream), "fields"]
+    order = ["ts", *topics.message_id(stream)]
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        decoded = records.decode_framed(batch, schemas).persist()
+        bad = decoded.filter(F.col("status") != "ok").select(*order, "schema_id", "status", "value")
+        write_once(topics.one_per_message(bad), f"{work}/rejected/batch_id={batch_id}")
+        ok = records.conform(decoded.filter(F.col("status") == "ok"), names, schemas)
+        key = text.remove_spaces(F.get("record", F.lit(names.index("customer_id"))))
+        changes = ok.withColumns({"customer_key": key, "fields": F.col("record")}).select(*columns)
+        keyed_tables.upsert(changes, view, f"{work}/table", "customer_key", order, batch_id)
+        decoded.unpersist()
+
+    q = stream.select(*order, "value").writeStream.foreachBatch(update).option("checkpointLocation", f"{work}/checkpoint")
+    q.trigger(**trigger).start().awaitTermination()
+    keyed_tables.publish(spark, view, f"{work}/table", columns)
+    return spark.table(view)
+
+
+def current_customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse table of every customer's latest routed record, over both routed topics."""
+    work = new_work_dir(spark, "current-customers")
+    stream = topics.stream_topic_table(spark, data_dir, "routed_feed.parquet")
+    view = "current_customers_" + work.rsplit("-", 1)[-1]
+    table = current_customers_job(spark, stream, _registry(spark, data_dir), view, work, {"availableNow": True})
+    return table.select("customer_key", "topic", "partition", "offset", "fields")
+
+
+def reject_reasons_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routed messages that the reshape jobs set aside, per topic, schema id and reason."""
+    decoded = decode_framed_records(spark, data_dir).filter("topic IN ('routed.p', 'routed.c') AND status <> 'ok'")
+    return decoded.groupBy("topic", "schema_id", F.col("status").alias("reason")).agg(F.count("*").alias("messages"))

@@ -34,60 +34,14 @@ from feedforge.streaming.sinks import write_once
 LOG_TOPIC = "logs.raw"
 
 
-def _sentence_texts(stream: DataFrame) -> DataFrame:
-    msgs = stream.filter(F.col("value").isNotNull()).dropDuplicates(topics.message_id(stream))
-    return msgs.select("partition", "offset", "ts", text.decode_utf8("value").alias("text"))
-
-
 def word_totals_job(spark: SparkSession, stream: DataFrame, work: str, trigger: dict) -> DataFrame:
     """Run the word-totals stream and return the committed totals (``word, count``)."""
-    toks = words.tokens(_sentence_texts(stream), keep_empty=False, keep=())
+    toks = words.tokens(words.sentence_texts(stream), keep_empty=False, keep=())
     q = stream_counts.totals_stream(toks, "word", f"{work}/checkpoint", f"{work}/changes", trigger)
     q.awaitTermination()
     return stream_counts.committed_totals(spark, f"{work}/checkpoint")
 
 
-RUNNING_SCHEMA = "partition int, offset long, pos int, word string, ts timestamp, count long"
-
-
-def word_running_count_job(
-    spark: SparkSession, stream: DataFrame, work: str, trigger: dict, state: str = "tables"
-) -> DataFrame:
-    """Run the per-token running count stream and return every emitted token so far.
-
-    ``state="tables"`` keeps the word totals as one small table version per micro-batch and
-    runs on the JVM only; ``state="store"`` keeps them in the state store through a Python
-    state function.
-    """
-    toks = words.tokens(_sentence_texts(stream), keep_empty=True, keep=("partition", "offset", "ts"))
-    if state == "tables":
-        q = stream_counts.running_count_versioned_stream(
-            toks.select("partition", "offset", "pos", "word", "ts"),
-            "word",
-            ["ts", "partition", "offset", "pos"],
-            words.time_block(F.col("ts")),
-            f"{work}/checkpoint",
-            f"{work}/tokens",
-            f"{work}/totals",
-            trigger,
-        )
-        q.awaitTermination()
-        return spark.read.parquet(f"{work}/tokens").select("partition", "offset", "pos", "word", "count")
-    q = stream_counts.running_count_stream(
-        toks.select("partition", "offset", "pos", "word", "ts"),
-        "word",
-        ["ts", "partition", "offset", "pos"],
-        RUNNING_SCHEMA,
-        f"{work}/checkpoint",
-        f"{work}/tokens",
-        trigger,
-    )
-    q.awaitTermination()
-    return spark.read.schema(RUNNING_SCHEMA).parquet(f"{work}/tokens").select(
-        "partition", "offset", "pos", "word", "count"
-    )
-
-
 def _complete(stream: DataFrame, topic: str, n_fields: int) -> DataFrame:
     p = records.split_payload(stream.filter(F.col("topic") == topic))
     return p.filter(records.is_complete(n_fields))
@@ -105,10 +59,8 @@ def account_table_job(spark: SparkSession, stream: DataFrame, work: str, trigger
         acc, "customer_key", feeds.ORDER, ["account_no", "period"], f"{work}/checkpoint", f"{work}/changes", trigger
     )
     q.awaitTermination()
-    table = stream_counts.latest_changes(
-        spark, f"{work}/changes", "customer_key", ["partition", "offset", "account_no", "period"]
-    )
-    return table
+    table = stream_counts.committed_groups(spark, f"{work}/checkpoint").toDF("customer_key", "first")
+    return table.select("customer_key", *[F.col(f"first.{c}") for c in ("partition", "offset", "account_no", "period")])
 
 
 ENRICH_ROW_SCHEMA = (

@@ -3,8 +3,8 @@
 Words are pieces of the text split at single spaces. Two splitters exist: one keeps leading
 and inner empty words as Java's ``String.split(" ")`` does, the other keeps only non-empty
 ones. Case, punctuation, tabs and Unicode forms are kept.
-Word frequencies are heavy-tailed, so every count aggregates partially before its shuffle and
-the running count spreads a frequent word over time blocks.
+Word frequencies are heavy-tailed, so every total aggregates partially before its shuffle. Counts that
+must go on between runs live in the state store.
 """
 
 from __future__ import annotations
@@ -27,9 +27,6 @@ TRACKED_KEYWORDS = [
 ]
 KEYWORD_TOPIC = "keywords.matched"
 
-# Width of the time blocks a running count is computed in before blocks are chained.
-RUNNING_BLOCK_SECONDS = 60
-
 
 def sentences(feed: DataFrame) -> DataFrame:
     """One row per sentence message with a payload: ``topic, partition, offset, ts, text``."""
@@ -62,18 +59,40 @@ def word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.persistent_count(tokenize_sentences_nonempty(spark, data_dir), "word")
 
 
-def time_block(ts: Column, seconds: int = RUNNING_BLOCK_SECONDS) -> Column:
-    """A block number that never decreases with time, ``seconds`` wide."""
-    return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000))
+def sentence_texts(stream: DataFrame) -> DataFrame:
+    """The texts of a sentence stream, each message once."""
+    msgs = stream.filter(F.col("value").isNotNull()).dropDuplicates(topics.message_id(stream))
+    return msgs.select("partition", "offset", "ts", text.decode_utf8("value").alias("text"))
+
+
+RUNNING_SCHEMA = "partition int, offset long, pos int, word string, ts timestamp, count long"
+
+
+def word_running_count_job(spark: SparkSession, stream: DataFrame, work: str, trigger: dict) -> DataFrame:
+    """Run the per-token running count stream and return every emitted token so far.
+
+    Each word's count is kept in the state store, so a later run with the same folder goes on counting.
+    """
+    toks = tokens(sentence_texts(stream), keep_empty=True, keep=("partition", "offset", "ts"))
+    q = stream_counts.running_count_stream(
+        toks.select("partition", "offset", "pos", "word", "ts"),
+        "word",
+        ["ts", "partition", "offset", "pos"],
+        RUNNING_SCHEMA,
+        f"{work}/checkpoint",
+        f"{work}/tokens",
+        trigger,
+    )
+    q.awaitTermination()
+    return spark.read.schema(RUNNING_SCHEMA).parquet(f"{work}/tokens").select(
+        "partition", "offset", "pos", "word", "count"
+    )
 
 
 def word_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word token in arrival order with the number of equal words seen so far."""
-    toks = tokens(_sentences(spark, data_dir), keep_empty=True, keep=("ts", "partition", "offset"))
-    out = counts.running_count(
-        toks, "word", ["ts", "partition", "offset", "pos"], block=time_block(F.col("ts"))
-    )
-    return out.select("partition", "offset", "pos", "word", F.col("count").cast("long"))
+    stream = topics.stream_topic_table(spark, data_dir, "sentence_feed.parquet")
+    return word_running_count_job(spark, stream, new_work_dir(spark, "word-running-count"), {"availableNow": True})
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,3 +182,27 @@ def topic_replay_text(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = topics.stream_topic_table(spark, data_dir, "sentence_feed.parquet")
     replay_text(stream, f"{work}/text", f"{work}/checkpoint", {"availableNow": True}).awaitTermination()
     return spark.read.parquet(f"{work}/text")
+
+
+def keyword_trends_job(spark: SparkSession, stream: DataFrame, work: str, trigger: dict, keywords=TRACKED_KEYWORDS) -> DataFrame:
+    """Count the mentions of each keyword per UTC hour of the messages' own time, as streaming state.
+
+    Every micro-batch writes the counts that it changed to ``changes`` in ``work``. Late messages count in their own
+    hour: there is no watermark, as the state has only one row per keyword and hour. Returns the counts so far.
+    """
+    msgs = stream.filter(F.col("value").isNotNull()).dropDuplicates(topics.message_id(stream))
+    hour = F.timestamp_seconds(F.floor(F.unix_timestamp("ts") / 3600) * 3600).alias("hour")
+    said = F.filter(text.whitespace_words(F.lower(text.decode_utf8("value"))), lambda w: w.isin(*keywords))
+    mentions = msgs.select(hour, said.alias("said")).filter(F.size("said") > 0)
+    mentions = mentions.select("hour", "said", F.explode(F.array_distinct("said")).alias("keyword"))
+    times = F.size("said") - F.size(F.array_remove("said", F.col("keyword")))
+    totals = mentions.groupBy("hour", "keyword").agg(F.count("*").alias("messages"), F.sum(times).alias("mentions"))
+    q = stream_counts.changes_stream(totals, f"{work}/changes", f"{work}/checkpoint", trigger)
+    q.awaitTermination()
+    return stream_counts.committed_groups(spark, f"{work}/checkpoint").toDF("hour", "keyword", "messages", "mentions")
+
+
+def keyword_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mentions of the tracked keywords per hour of the sentence topic."""
+    stream = topics.stream_topic_table(spark, data_dir, "sentence_feed.parquet")
+    return keyword_trends_job(spark, stream, new_work_dir(spark, "keyword-trends"), {"availableNow": True})

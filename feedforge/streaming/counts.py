@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from feedforge.operators.counts import running_count
 from feedforge.streaming.sinks import write_once
 
 from feedforge.shipping import ship_by_value
@@ -38,7 +37,12 @@ def totals_stream(
 ):
     """Keep a running total per key; every micro-batch writes the totals it changed to ``changes``."""
     agg = keyed.groupBy(key).agg(F.count(F.lit(1)).alias(count_col))
-    w = agg.writeStream.outputMode("update").foreachBatch(_batch_folder_writer(changes))
+    return changes_stream(agg, changes, checkpoint, trigger)
+
+
+def changes_stream(aggregated: DataFrame, changes: str, checkpoint: str, trigger: dict):
+    """Run a streaming aggregation whose micro-batches write the groups that they changed to ``changes``."""
+    w = aggregated.writeStream.outputMode("update").foreachBatch(_batch_folder_writer(changes))
     return w.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
@@ -57,11 +61,10 @@ def committed_totals(spark: SparkSession, checkpoint: str, key: str = "word", co
     return state.select(F.col(f"key.{key}").alias(key), F.col(f"value.{count_col}").alias(count_col))
 
 
-def latest_changes(spark: SparkSession, changes: str, key: str, value_cols: Sequence[str]) -> DataFrame:
-    """Current table from an update changelog: per key, the row of the latest batch."""
-    log = spark.read.parquet(changes)
-    best = log.groupBy(key).agg(F.max_by(F.struct(*value_cols), "batch_id").alias("_v"))
-    return best.select(key, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
+def committed_groups(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The last committed state of a streaming aggregation: its keys and values as columns."""
+    op = _operator_id(spark, checkpoint, "stateStoreSave")
+    return spark.read.format("statestore").option("operatorId", op).load(checkpoint).select("key.*", "value.*")
 
 
 def first_per_key_stream(
@@ -120,45 +123,3 @@ def running_count_stream(
     w = counted.writeStream.format("parquet").outputMode("append").option("path", path)
     return w.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
-
-def running_count_versioned_stream(
-    tokens: DataFrame,
-    key: str,
-    order: Sequence[str],
-    block,
-    checkpoint: str,
-    path: str,
-    totals: str,
-    trigger: dict,
-    count_col: str = "count",
-):
-    """Running counts per token with the per-key totals kept as one table version per batch.
-
-    Each micro-batch numbers its tokens with the batch running count (spreading frequent keys
-    over ``block`` groups), adds the key's total from the previous batch's version, and writes
-    the tokens to ``path/batch_id=N`` and the new totals to ``totals/batch_id=N``. A replayed
-    batch finds its folders already committed and leaves them, so output is written exactly
-    once; the totals table has one row per distinct key, which is bounded by the
-    vocabulary. Everything runs as Spark plans, without Python workers.
-    """
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if batch_id == 0:
-            previous = spark.createDataFrame([], f"{key} string, _seen long")
-        else:
-            previous = spark.read.parquet(f"{totals}/batch_id={batch_id - 1}")
-            previous = previous.select(key, F.col(count_col).alias("_seen"))
-        counted = running_count(batch, key, order, block=block, count_col="_local")
-        joined = counted.join(previous, key, "left")
-        out = joined.select(
-            *batch.columns, (F.col("_local") + F.coalesce(F.col("_seen"), F.lit(0))).cast("long").alias(count_col)
-        )
-        write_once(out, f"{path}/batch_id={batch_id}")
-        added = batch.groupBy(key).agg(F.count(F.lit(1)).alias("_added"))
-        merged = previous.join(added, key, "full_outer").select(
-            key, (F.coalesce(F.col("_seen"), F.lit(0)) + F.coalesce(F.col("_added"), F.lit(0))).alias(count_col)
-        )
-        write_once(merged, f"{totals}/batch_id={batch_id}")
-
-    w = tokens.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    return w.trigger(**trigger).start()

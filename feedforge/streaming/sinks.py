@@ -35,3 +35,9 @@ def write_once(
     if fs.exists(final):  # another attempt was faster
         return False
     raise OSError(f"cannot move {hidden} to {folder}")
+
+
+def folder_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The full names of all files and folders that match a glob pattern."""
+    fs, path = _fs_path(spark, pattern)
+    return [str(found.getPath().toString()) for found in fs.globStatus(path) or []]

@@ -19,7 +19,6 @@ def test_no_nested_loops_or_python_in_batch_jobs(spark):
         enrichment.lookup_first_account,
         enrichment.enrich_customers_as_of_arrival,
         feeds.account_message_counts,
-        words.word_running_count,
         words.word_count_request_sum,
     ]:
         plan = _plan(job(spark, folder))

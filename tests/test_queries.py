@@ -10,8 +10,8 @@ import pytest
 from compare import assert_same, data_dir, duck
 from feedforge.functions import binary
 from feedforge.functions.binary import constant_body
-from feedforge.plans import audit, enrichment, feeds, ingest, reshape, words
-from feedforge.plans import feeds_sql, ingest_sql, reshape_sql, words_sql
+from feedforge.plans import audit, enrichment, feeds, history, ingest, logs, reshape, words
+from feedforge.plans import feeds_sql, history_sql, ingest_sql, reshape_sql, words_sql
 
 PAIRS = [
     (feeds.parse_customer_records, feeds_sql.PARSED_CUSTOMER_RECORDS),
@@ -55,6 +55,14 @@ PAIRS = [
     (ingest.topic_to_rolling_files, ingest_sql.ROLLED_TEXT),
     (ingest.stage_by_key, ingest_sql.STAGED_CUSTOMER_MESSAGES),
     (ingest.ratings_table_load, ingest_sql.TYPED_RATINGS),
+    (reshape.current_customer_table, history_sql.CURRENT_CUSTOMERS),
+    (history.customer_change_history, history_sql.CUSTOMER_VERSIONS),
+    (history.repair_late_accounts, history_sql.LATE_ACCOUNTS),
+    (history.account_source_reconciliation, history_sql.RECONCILED_ACCOUNTS),
+    (words.keyword_trends, history_sql.KEYWORD_TRENDS),
+    (history.account_period_balances, history_sql.PERIOD_BALANCES),
+    (logs.log_level_counts, history_sql.LOG_LEVEL_COUNTS),
+    (reshape.reject_reasons_per_topic, history_sql.REJECT_REASONS),
 ]
 
 SETS = ["sf0.01", "odd"]

@@ -5,7 +5,6 @@ import json
 import os
 
 import pandas as pd
-import pytest
 
 from pyspark.sql import functions as F
 
@@ -68,13 +67,12 @@ def test_request_sums_keep_counts_between_calls(spark, work):
     assert got == [{1: 4, 2: 6, 3: 0, 4: 0}, {1: 5, 2: 8, 3: 0, 4: 0}]
 
 
-@pytest.mark.parametrize("state", ["tables", "store"])
-def test_running_count_stream_emits_once_per_token(spark, work, state):
+def test_running_count_stream_emits_once_per_token(spark, work):
     src = f"{work}/src"
     _append(spark, src, FIRST)
-    streams.word_running_count_job(spark, _stream(spark, src), work, NOW, state=state)
+    words.word_running_count_job(spark, _stream(spark, src), work, NOW)
     _append(spark, src, SECOND)
-    got = streams.word_running_count_job(spark, _stream(spark, src), work, NOW, state=state)
+    got = words.word_running_count_job(spark, _stream(spark, src), work, NOW)
     batch = counts.running_count(_batch_tokens(spark, True), "word", ["ts", "partition", "offset", "pos"])
     expected = batch.select("partition", "offset", "pos", "word", "count")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
@@ -215,7 +213,7 @@ def test_every_message_of_a_store_is_read(spark, work):
     stream = lambda: topics.read_store(spark, store, "sentences", streaming=True)
     six = {"one", "two", "three", "four", "five", "six"}
     assert {r.word for r in streams.word_totals_job(spark, stream(), f"{work}/totals", NOW).collect()} == six
-    assert {r.word for r in streams.word_running_count_job(spark, stream(), f"{work}/running", NOW).collect()} == six
+    assert {r.word for r in words.word_running_count_job(spark, stream(), f"{work}/running", NOW).collect()} == six
     asked = spark.createDataFrame([(1, " ".join(sorted(six)))], "request_id long, args string")
     assert words.count_and_sum(spark, stream(), asked, f"{work}/sums", NOW).first().total == 6
     words.replay_text(stream(), f"{work}/text", f"{work}/replay", NOW).awaitTermination()
