@@ -17,7 +17,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedforge.llm.components import components
@@ -25,6 +25,7 @@ from feedforge.llm.hashing import mixed, shingle_set, text_buffer, words_of
 from feedforge.llm.tables import small_batches, stored
 
 COUNTERS = 1 << 20  # of shingle frequencies; shingles that share one count as equally frequent
+LONG_LIST = 100_000  # documents in a list that is not gathered in one task, besides a share of all shingles
 FILTER_BITS = 1 << 26  # at most, of the filter that picks rows by id; at worst it lets needless rows through
 
 
@@ -85,23 +86,55 @@ def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, np.ndarray]]:
         yield doc, shingle_set(words.hashes[words.rows[i] : words.rows[i + 1]], size)
 
 
+def _histogram(items: np.ndarray) -> bytes:
+    """How many shingles end in each of some low bits; about four in each bin, 255 stands for more as well."""
+    bins = 1 << max(4, (len(items) // 4).bit_length())
+    return np.minimum(np.bincount((items & np.uint64(bins - 1)).astype(np.int64), minlength=bins), 255).astype(np.uint8).tobytes()
+
+
+def _most_shared(one: np.ndarray, other: np.ndarray) -> int:
+    """The most shingles that two sets with these histograms (of 64-bit integers) can share."""
+    bins = min(len(one), len(other))
+    return int(np.minimum(one.reshape(-1, bins).sum(axis=0), other.reshape(-1, bins).sum(axis=0)).sum())
+
+
 def _digests(texts: DataFrame, size: int) -> DataFrame:
-    """Per document the size and a digest of its shingle set."""
+    """Per document the size, a digest and a histogram of its shingle set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            found = [(len(s), int(mixed(s + np.uint64(1)).sum(dtype=np.uint64).view(np.int64)))
+            found = [(len(s), int(mixed(s + np.uint64(1)).sum(dtype=np.uint64).view(np.int64)), _histogram(s))
                      for _, s in _sets(batch, size)]
-            sizes, digests = zip(*found) if found else ((), ())
+            sizes, digests, histograms = zip(*found) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64())],
-                ["doc_id", "n_shingles", "digest"])
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()), pa.array(histograms, pa.binary())],
+                ["doc_id", "n_shingles", "digest", "histogram"])
+
+    return texts.mapInArrow(run, "doc_id long, n_shingles long, digest long, histogram binary")
+
 
-    return texts.mapInArrow(run, "doc_id long, n_shingles long, digest long")
+def _possible(pairs: DataFrame, digests: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose histograms leave room for enough shared shingles; no similar pair is lost."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = []
+            for one, other in zip(batch.column(2), batch.column(3)):
+                one, other = (np.frombuffer(h.as_buffer(), np.uint8).astype(np.int64) for h in (one, other))
+                full = one.max() == 255 or other.max() == 255
+                kept.append(full or _most_shared(one, other) * (100 + percent) >= (one.sum() + other.sum()) * percent)
+            yield batch.select([0, 1]).filter(pa.array(kept, pa.bool_()))
+
+    side = lambda name: digests.select(F.col("doc_id").alias(name), F.col("histogram").alias(f"histogram_{name}"))
+    both = pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "histogram_a", "histogram_b")
+    return both.mapInArrow(run, "a long, b long")
 
-def _short_lists(texts: DataFrame, held: np.ndarray, ranks: np.ndarray, size: int, percent: int) -> DataFrame:
-    """The entries of the short lists: shingle, doc, its set's size n, and the shingle's place in it."""
+
+def _short_lists(texts: DataFrame, held: np.ndarray, ranks: np.ndarray, size: int, percent: int, within: range) -> DataFrame:
+    """The entries of the short lists whose shingles' ranks are ``within`` a range.
+
+    Columns: shingle, doc, its set's size n, and the shingle's place in it.
+    """
     ranks = texts.sparkSession.sparkContext.broadcast(ranks)
     held = texts.sparkSession.sparkContext.broadcast(held)
 
@@ -110,9 +143,10 @@ def _short_lists(texts: DataFrame, held: np.ndarray, ranks: np.ndarray, size: in
             parts = []
             for doc, items in _sets(_in_filter(batch, held.value), size):
                 n = len(items)
-                order = np.argsort(ranks.value[(items % np.uint64(COUNTERS)).astype(np.int64)], kind="stable")
-                merged = items[order[: n - -(-percent * n // 100) + 1]] if n else items
-                parts.append((merged, np.full(len(merged), doc), np.full(len(merged), n), np.arange(1, len(merged) + 1)))
+                rank = ranks.value[(items % np.uint64(COUNTERS)).astype(np.int64)]
+                order = np.argsort(rank, kind="stable")[: n - -(-percent * n // 100) + 1 if n else 0]
+                place = np.flatnonzero((rank[order] >= within.start) & (rank[order] < within.stop))
+                parts.append((items[order[place]], np.full(len(place), doc), np.full(len(place), n), place + 1))
             if parts:
                 shingle, doc, n, place = (np.concatenate(x) for x in zip(*parts))
                 yield pa.RecordBatch.from_arrays(
@@ -185,16 +219,25 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     copies = stored(copies, "copies")
     rows = digests.count()
 
-    lists = _short_lists(known, id_filter(copies.select("first"), rows), shingle_ranks(known, size), size, percent)
-    leaders = lists.groupBy("shingle").agg(F.min("doc").alias("leader"), F.max("doc").alias("last"))
-    shared = stored(lists.join(leaders.filter("leader <> last").drop("last"), "shingle"), "shared-shingles")
+    # A list is led by its first document. Lists that hold at most a few millionths of all shingles are gathered for
+    # that; longer ones are reduced in every task, and computed a second time for the join with their leaders.
+    ranks, held = shingle_ranks(known, size), id_filter(copies.select("first"), rows)
+    long = int(2 * np.log2(LONG_LIST + 2 * np.exp2(ranks / 2.0).mean())) + 1
+    lists = lambda *within: _short_lists(known, held, ranks, size, percent, range(*within))
+    whole = Window.partitionBy("shingle")
+    led = lists(0, long).withColumns({"leader": F.min("doc").over(whole), "last": F.max("doc").over(whole)})
+    led = led.filter("leader <> last").drop("last")
+    if ranks.max() >= long:
+        leaders = lists(long, 256).groupBy("shingle").agg(F.min("doc").alias("leader"), F.max("doc").alias("last"))
+        led = led.unionByName(lists(long, 256).join(leaders.filter("leader <> last").drop("last"), "shingle"))
+    shared = stored(led, "shared-shingles")
 
     stars = shared.filter("doc <> leader").groupBy(F.col("leader").alias("a"), F.col("doc").alias("b"))
     stars = stars.agg(F.first("n").alias("n"), F.min("place").alias("place"))
     stars = stars.join(copies.select(F.col("first").alias("a"), F.col("n_shingles").alias("n_a")), "a")
     to_leader = _may_reach(F.col("n"), F.col("place"), F.col("n_a"), F.lit(1), percent)
     stars = stored(stars.filter(to_leader).select("a", "b"), "candidates")
-    links = stored(_linked(stars, known, rows, size, percent), "links")
+    links = stored(_linked(stored(_possible(stars, digests, percent), "possible"), known, rows, size, percent), "links")
     groups = stored(components(links), "groups")
 
     def grouped(rows: DataFrame, doc: str, name: str) -> DataFrame:
@@ -204,18 +247,23 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     # Members of a list outside its leader's group may still be similar to any other member.
     members = grouped(shared.withColumnRenamed("leader", "head"), "doc", "own")
     members = stored(grouped(members, "head", "main").drop("head"), "members")
-    one = members.filter("own <> main").select("shingle", *[F.col(c).alias(f"{c}_1") for c in ("doc", "n", "place", "own")])
+    # Sizes and places decide first which kinds of members can match: texts with one template are of few kinds.
+    first = lambda df, *names: df.select("shingle", *[F.col(c).alias(f"{c}_1") for c in names])
+    one = stored(members.filter("own <> main"), "outsiders")
     reach = _may_reach(F.col("n"), F.col("place"), F.col("n_1"), F.col("place_1"), percent)
-    more = one.join(members, "shingle").filter("own <> own_1").filter(reach)
+    kinds = [df.select("shingle", "n", "place").distinct() for df in (one, members)]
+    kinds = first(kinds[0], "n", "place").join(kinds[1], "shingle").filter(reach)
+    more = first(one, "doc", "n", "place", "own").join(kinds, ["shingle", "n_1", "place_1"])
+    more = more.join(members, ["shingle", "n", "place"]).filter("own <> own_1")
     more = more.select(F.least("doc", "doc_1").alias("a"), F.greatest("doc", "doc_1").alias("b")).distinct()
-    more = stored(more.join(stars, ["a", "b"], "left_anti"), "candidates")
+    more = stored(_possible(more.join(stars, ["a", "b"], "left_anti"), digests, percent), "candidates")
     if not more.isEmpty():
         links = links.union(_linked(more, known, rows, size, percent))
         groups = components(links)
 
-    first = copies.join(groups, F.col("first") == F.col("node"), "left").select(
+    named = copies.join(groups, F.col("first") == F.col("node"), "left").select(
         "digest", "n_shingles", F.coalesce("component", "first").alias("component"))
-    found = digests.join(first, ["digest", "n_shingles"], "left").select(
+    found = digests.join(named, ["digest", "n_shingles"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
     unknown = _digests(texts.filter(F.col("doc_id").isNull()), size).select(
         "doc_id", "n_shingles", F.lit(None).cast("long").alias("component_id"))
