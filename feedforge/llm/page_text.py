@@ -27,15 +27,33 @@ _INLINE = {"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "del",
            "kbd", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "u", "var", "wbr"}
 _EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _TEXT = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "li", "td", "th", "dt", "dd", "figcaption"}
-_NAMED_ASIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
-    r"sidebar|menu|nav\w*|breadcrumbs?|header|footer|comments?|respond|related|share|sharing|social|login|search)"
-    r"(?:$|[\s_-])", re.I)
+_RAW_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.I) for name in _RAW}
+_ASIDE_NAMES = set(
+    "ad ads advert adverts advertisement advertising sponsor sponsored promo promoted banner cookie cookies consent notice popup modal newsletter "
+    "subscribe sidebar menu nav navbar navigation breadcrumb breadcrumbs header footer comment comments respond related share sharing social login search".split())
+_PLACES = set("site top bottom left right box block wrapper container list area links bar buttons form widget".split())
+_STORY = re.compile(r"(?:^|[\s_-])(?:post|article|entry|story|content|hentry|main)(?:$|[\s_-])", re.I)
 _NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 TEXT, OPEN, ASIDE = 0, 1, 2  # how clear the markup of a line is
 
 
+def _names(attributes: str) -> str:
+    """The classes, id and role of an element."""
+    return " ".join(next(filter(None, found), "") for found in _NAME.findall(attributes)).lower()
+
+
+def _named_aside(names: str) -> bool:
+    """Whether a class, id or role says that an element is no text: ``ad``, ``site-footer``, but not ``has-sidebar``.
+
+    All words of one such name must speak of an aside, and none of them of a story.
+    """
+    if not names or _STORY.search(names) and not re.search(r"\bcomments?\b", names):
+        return False
+    parts = (set(re.split("[_-]+", name)) - {""} for name in names.split())
+    return any(words & _ASIDE_NAMES and words <= _ASIDE_NAMES | _PLACES for words in parts)
+
+
 def page_lines(html: str | None) -> list[tuple[int, str]]:
     """The blocks of a page in order: their kind and their text with single spaces.
 
@@ -44,7 +62,7 @@ def page_lines(html: str | None) -> list[tuple[int, str]]:
     lines: list[tuple[int, bool, str]] = []
     stack: list[tuple[str, bool, bool]] = []  # open elements: name, within an aside, within an article
     words: list[str] = []
-    block, end, raw = "", 0, None
+    block, end = "", 0
     html = html or ""
 
     def close() -> None:
@@ -54,16 +72,16 @@ def page_lines(html: str | None) -> list[tuple[int, str]]:
             aside, article = stack[-1][1:] if stack else (False, False)
             lines.append((ASIDE if aside else TEXT if article and block in _TEXT else OPEN, article, text))
 
-    for m in _TAG.finditer(html):
+    while m := _TAG.search(html, end):
         name = (m[2] or "").lower()
-        if raw:  # up to its own end tag, the inside of such an element is not markup
-            if m[1] and name == raw:
-                raw, end = None, m.end()
-                stack.pop()
-            continue
         if end < m.start():
             words.append(unescape(html[end : m.start()]))
         end = m.end()
+        if name in _RAW:  # up to its own end tag, the inside of such an element is not markup
+            if not m[1] and not (m[3] or "").endswith("/"):
+                closing = _RAW_END[name].search(html, end)
+                end = closing.end() if closing else end if name in ("svg", "template") else len(html)
+            continue
         if name == "br":
             words.append(" ")
         if not name or name in _INLINE:
@@ -79,13 +97,12 @@ def page_lines(html: str | None) -> list[tuple[int, str]]:
         if name in _TEXT or name in _EMPTY:
             continue
         aside, article = stack[-1][1:] if stack else (False, False)
-        named = name not in ("html", "body", "article", "main") and any(
-            _NAMED_ASIDE.search(next(filter(None, n), "")) for n in _NAME.findall(m[3] or ""))
-        aside = aside or name in _ASIDE or named or name == "header" and not article
+        names = _names(m[3] or "")
+        named = name not in ("html", "body", "article", "main") and _named_aside(names)
+        header = name == "header" and not article and not _STORY.search(names)
+        aside = aside or name in _ASIDE or named or header
         stack.append((name, aside, article or name in ("article", "main") and not aside))
-        if name in _RAW:
-            raw = name
-    if not raw and end < len(html):
+    if end < len(html):
         words.append(unescape(html[end:]))
     close()
     whole = any(article and kind != ASIDE for kind, article, _ in lines)

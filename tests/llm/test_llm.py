@@ -150,6 +150,17 @@ def test_template_lines_within_articles_go(spark):
     assert {r.page_id: r.text for r in found} == {i: f"Own text {i}" for i in range(3)} | {i: "Text in\nplain blocks" for i in range(5, 8)}
 
 
+def test_scripts_and_class_names_keep_the_article():
+    text = lambda html: [line for kind, line in page_text.page_lines(html) if kind != page_text.ASIDE]
+    assert text("<script>for(var i=0;i<n;i++){f(i)}</script><article><p>Hello there</p></article>") == ["Hello there"]
+    assert text("<p>One <script>if (a<b) '</p>'</script>line<svg/> &lt;b&gt;</p><SCRIPT>x</script >end<style>p") == ["One line <b>", "end"]
+    for names in ["class='post has-sidebar social'", "class=page-header-fixed", "id=related-work", 'class="entry-content"', "class='content header'"]:
+        assert text(f"<div {names}><p>Story</p></div>") == ["Story"], names
+    assert text("<header class='entry-header'><h1>Headline</h1></header><section class=related-work><p>Text</p></section>") == ["Headline", "Text"]
+    for names in ["class=ad", "class='x site-footer'", "id=comments", "class='comment-list'", "class=post-comments", "role=navigation", "class='cookie_notice'"]:
+        assert text(f"<div {names}><p>Gone</p></div><p>Kept</p>") == ["Kept"], names
+
+
 def test_nearest_vectors_match_brute_force(spark):
     data = np.random.default_rng(0).standard_normal((300, 8)).astype(np.float32)
     data[50:120] = data[0]
