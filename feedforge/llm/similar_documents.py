@@ -225,11 +225,11 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     long = int(2 * np.log2(LONG_LIST + 2 * np.exp2(ranks / 2.0).mean())) + 1
     lists = lambda *within: _short_lists(known, held, ranks, size, percent, range(*within))
     whole = Window.partitionBy("shingle")
-    led = lists(0, long).withColumns({"leader": F.min("doc").over(whole), "last": F.max("doc").over(whole)})
-    led = led.filter("leader <> last").drop("last")
+    led = lists(0, long).withColumns({"leader": F.min("doc").over(whole), "docs": F.count("doc").over(whole)})
+    led = led.filter("docs > 1")
     if ranks.max() >= long:
-        leaders = lists(long, 256).groupBy("shingle").agg(F.min("doc").alias("leader"), F.max("doc").alias("last"))
-        led = led.unionByName(lists(long, 256).join(leaders.filter("leader <> last").drop("last"), "shingle"))
+        leaders = lists(long, 256).groupBy("shingle").agg(F.min("doc").alias("leader"), F.count("doc").alias("docs"))
+        led = led.unionByName(lists(long, 256).join(leaders.filter("docs > 1"), "shingle"))
     shared = stored(led, "shared-shingles")
 
     stars = shared.filter("doc <> leader").groupBy(F.col("leader").alias("a"), F.col("doc").alias("b"))
@@ -244,12 +244,14 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
         of = groups.select(F.col("node").alias("_n"), F.col("component").alias("_c"))
         return rows.join(of, F.col(doc) == F.col("_n"), "left").withColumn(name, F.coalesce("_c", doc)).drop("_n", "_c")
 
-    # Members of a list outside its leader's group may still be similar to any other member.
-    members = grouped(shared.withColumnRenamed("leader", "head"), "doc", "own")
+    # Members of a list outside its leader's group may still be similar to any other member. Pairs with
+    # the leader are done, which leaves nothing to do in the many lists of two.
+    others = shared.filter("docs > 2 AND doc <> leader").drop("docs")
+    members = grouped(others.withColumnRenamed("leader", "head"), "doc", "own")
     members = stored(grouped(members, "head", "main").drop("head"), "members")
     # Sizes and places decide first which kinds of members can match: texts with one template are of few kinds.
     first = lambda df, *names: df.select("shingle", *[F.col(c).alias(f"{c}_1") for c in names])
-    one = stored(members.filter("own <> main"), "outsiders")
+    one = members.filter("own <> main")
     reach = _may_reach(F.col("n"), F.col("place"), F.col("n_1"), F.col("place_1"), percent)
     kinds = [df.select("shingle", "n", "place").distinct() for df in (one, members)]
     kinds = first(kinds[0], "n", "place").join(kinds[1], "shingle").filter(reach)
