@@ -31,7 +31,7 @@ _RAW_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.I) for name in _RA
 _ASIDE_NAMES = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promoted banner cookie cookies consent notice popup modal newsletter "
     "subscribe sidebar menu nav navbar navigation breadcrumb breadcrumbs header footer comment comments respond related share sharing social login search".split())
-_PLACES = set("site top bottom left right box block wrapper container list area links bar buttons form widget".split())
+_PLACES = set("site post entry article top bottom left right box block wrapper container list area links bar buttons form widget".split())
 _STORY = re.compile(r"(?:^|[\s_-])(?:post|article|entry|story|content|hentry|main)(?:$|[\s_-])", re.I)
 _NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
