@@ -5,7 +5,8 @@ it skips, so an insult is still recognised with other endings, inserted characte
 kernel is expanded around landmark words (Nyström), and because it is a dot product over
 subsequences, the trained machine folds into one weight per subsequence: scoring a text takes a
 few table look-ups per character. A text is as toxic as its most toxic word, where pieces of one or
-two letters in a row are also read as words without their spaces.
+two letters in a row are also read as words without their spaces. A second machine reads every two
+neighbouring words as one and learns phrases from the toxic texts in which no single word is toxic.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedforge.llm.hashing import Words, text_buffer, words_of
@@ -26,6 +27,9 @@ DECAY = 0.7  # per skipped character
 STEPS = [(1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4)]  # of the second and third letter
 BLOCK = 1 << 16
 PIECES = range(3, 13)  # joined to one word
+PHRASE = range(2, 3)  # words
+JOINED = 1 << 16  # at once
+LONGEST = 40  # letters of a word that is learned
 
 # Letters of either case are 1 to 26, bytes of non-ASCII letters share 27 to 31, others are gaps.
 _LETTER = np.zeros(256, np.uint16)
@@ -60,11 +64,13 @@ def _nominal_norms(lengths: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 1.0))
 
 
-def joined_pieces(data: np.ndarray, words: Words) -> Iterator[tuple[np.ndarray, ...]]:
-    """Words spelt with spaces inside: every few neighbouring pieces of one or two letters as one word.
+def joined_pieces(
+    data: np.ndarray, words: Words, counts: range = PIECES, longest: int = 2
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Neighbouring pieces of at most ``longest`` letters as one word, such as a word spelt with spaces inside.
 
-    For each number of pieces gives the first piece of each such word, and the bytes, starts and ends of
-    the words. Marks and digits are left out.
+    For each number of pieces in ``counts`` gives the first piece of each such word, and the bytes, starts
+    and ends of the words, a bounded number at a time. Marks and digits are left out.
     """
     letters = (_LETTER[data] > 0) | (data >= 192)
     places = np.flatnonzero(letters)
@@ -73,24 +79,25 @@ def joined_pieces(data: np.ndarray, words: Words) -> Iterator[tuple[np.ndarray,
     sizes = sizes[words.ends] - sizes[words.starts]
     pieces = np.flatnonzero(sizes)
     rows = np.searchsorted(words.rows, pieces, side="right")
-    long = np.append(0, np.cumsum(sizes[pieces] > 2))
-    for count in PIECES:
+    long = np.append(0, np.cumsum(sizes[pieces] > longest))
+    for count in counts:
         if len(pieces) < count:
             return
         first = np.flatnonzero((long[count:] == long[:-count]) & (rows[count - 1 :] == rows[: len(rows) - count + 1]))
         if not len(first):
             return
-        low, high = before[words.starts[pieces[first]]], before[words.ends[pieces[first + count - 1]]]
-        ends = np.cumsum(high - low)
-        starts = ends - (high - low)
-        yield pieces[first], data[places[np.repeat(low - starts, high - low) + np.arange(ends[-1])]], starts, ends
+        for part in np.split(first, range(JOINED, len(first), JOINED)):
+            low, high = before[words.starts[pieces[part]]], before[words.ends[pieces[part + count - 1]]]
+            ends = np.cumsum(high - low)
+            starts = ends - (high - low)
+            yield pieces[part], data[places[np.repeat(low - starts, high - low) + np.arange(ends[-1])]], starts, ends
 
 
-def _spelt_words(column: pa.Array) -> pa.Array:
+def _joined_words(column: pa.Array, *limits: range | int) -> pa.Array:
     """The different words of each text that ``joined_pieces`` finds, in lower case."""
     out: list[set[str]] = [set() for _ in range(len(column))]
     words = words_of(column)
-    for first, data, starts, ends in joined_pieces(text_buffer(column)[0], words):
+    for first, data, starts, ends in joined_pieces(text_buffer(column)[0], words, *limits):
         text = data.tobytes()
         for row, start, end in zip(np.searchsorted(words.rows, first, side="right") - 1, starts, ends):
             out[row].add(text[start:end].decode("utf-8", "replace").lower())
@@ -99,20 +106,27 @@ def _spelt_words(column: pa.Array) -> pa.Array:
 
 @dataclass
 class SubsequenceModel:
-    """One weight per subsequence, the machine's offset, and the curve from its margin to a score."""
+    """One weight per subsequence, the machine's offset, and the curve from its margin to a score.
+
+    ``phrases``, if any, is the machine for two neighbouring words read as one.
+    """
 
     weights: np.ndarray
     offset: float
-    slope: float
-    middle: float
+    slope: float = 1.0
+    start: float = 0.0
+    phrases: SubsequenceModel | None = None
 
     def margins(self, column: pa.Array) -> np.ndarray:
-        """The largest margin of any word of each text; -1 for texts without words."""
+        """The largest margin of any word or phrase of each text; -1 for texts without words."""
         data, _ = text_buffer(column)
         words = words_of(column)
         found = self._word_margins(data, words.starts, words.ends)
         for first, joined, starts, ends in joined_pieces(data, words):
             found[first] = np.maximum(found[first], self._word_margins(joined, starts, ends))
+        if self.phrases:
+            for first, joined, starts, ends in joined_pieces(data, words, PHRASE, LONGEST):
+                found[first] = np.maximum(found[first], self.phrases._word_margins(joined, starts, ends))
         out = np.full(len(column), -1.0)
         full = np.flatnonzero(np.diff(words.rows))
         if len(full):
@@ -144,7 +158,7 @@ class SubsequenceModel:
 
     def predict(self, column: pa.Array) -> np.ndarray:
         """The probability (0 to 1) that each text is toxic."""
-        return 1 / (1 + np.exp(-np.clip(self.slope * (self.margins(column) - self.middle), -50, 50)))
+        return 1 / (1 + np.exp(-np.clip(self.slope * self.margins(column) + self.start, -50, 50)))
 
 
 def _machine(features: np.ndarray, signs: np.ndarray, worth: np.ndarray) -> np.ndarray:
@@ -164,15 +178,14 @@ def _machine(features: np.ndarray, signs: np.ndarray, worth: np.ndarray) -> np.n
 
 
 def _curve(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and middle of the logistic curve that fits labels to margins."""
+    """Slope and start of the logistic curve that fits labels to margins."""
     x = np.column_stack([margins, np.ones(len(margins))])
     w = np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -50, 50)))
         hessian = (x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(2)
         w += np.linalg.solve(hessian, x.T @ (labels - p) - 1e-2 * w)
-    slope = max(w[0], 1e-6)
-    return float(slope), float(-w[1] / slope)
+    return max(float(w[0]), 0.0), float(w[1])
 
 
 def train_machine(
@@ -195,28 +208,12 @@ def train_machine(
     return (chosen.T @ (root @ w[:-1])).astype(np.float32), float(w[-1])
 
 
-def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_toxic: int = 400, max_clean: int = 1_000,
-    rounds: int = 4,
-) -> SubsequenceModel:
-    """Fit on ``labels`` (doc_id, toxic) and the texts of ``documents`` (doc_id, text).
+def _fit_words(words: DataFrame, share: float, max_toxic: int, max_clean: int, rounds: int) -> SubsequenceModel | None:
+    """The machine for ``words`` (word, toxic, texts), or None if none is tied to toxic texts.
 
-    Words of at most about ``max_rows`` labelled texts are counted on the cluster. The ``max_toxic``
-    words most tied to toxic texts train the machine with the ``max_clean`` most frequent other words
-    and, in each further round, as many of those that the last machine found most toxic.
-    Without both kinds every text scores the share of toxic labels, or 0.
+    ``toxic`` and ``texts`` are the numbers of toxic and of all texts with the word, and ``share`` is the
+    share of toxic texts.
     """
-    known = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).dropna()
-    sample = bounded_sample(known, "doc_id", max_rows)
-    texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    spelt = with_text_columns(texts, "text", "spelt array<string>", lambda column: [_spelt_words(column)])
-    word = F.explode(F.array_union(F.split(F.lower("text"), r"[^\p{L}\p{M}]+"), "spelt"))
-    words = (
-        spelt.select("label", word.alias("word")).filter(F.length("word").between(3, 40))
-        .groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("texts"))
-    )
-    words = stored(words, "toxicity-words")
-    share = sample.agg(F.avg("label")).first()[0] or 0.0
     # How far the toxic texts with a word exceed what its frequency alone would give, in deviations.
     excess = (F.col("toxic") - F.col("texts") * share) / F.sqrt(F.col("texts") * F.lit(share * (1 - share)) + 0.5)
     tied = words.filter((excess > 3.3) & (F.col("toxic") > 0.8 * F.col("texts"))).orderBy(excess.desc(), "word")
@@ -224,15 +221,59 @@ def fit_toxicity(
     others = words.filter(F.col("toxic") < F.col("texts") * (1 + share) / 2)
     clean = {r["word"] for r in others.orderBy(F.col("texts").desc(), "word").limit(max_clean).collect()}
     if toxic.empty or not clean:
-        return SubsequenceModel(np.zeros(SIZE, np.float32), 0.0, 0.0, 0.0)
+        return None
     for _ in range(rounds):
-        weights, offset = train_machine(toxic["word"].tolist(), toxic["toxic"].tolist(), sorted(clean))
-        model = SubsequenceModel(weights, offset, 1.0, 0.0)
+        model = SubsequenceModel(*train_machine(toxic["word"].tolist(), toxic["toxic"].tolist(), sorted(clean)))
         # The clean words that look most toxic to this machine train the next one as well.
         close = with_text_columns(others, "word", "margin double", model.column).orderBy(F.desc("margin"), "word")
         clean |= {r["word"] for r in close.limit(max_clean).collect()}
-    rows = with_text_columns(texts, "text", "margin double", model.column).select("label", "margin").toPandas()
-    model.slope, model.middle = _curve(rows["margin"].to_numpy(), rows["label"].to_numpy())
+    return model
+
+
+def _word_counts(texts: DataFrame, word: Column, name: str) -> DataFrame:
+    """The toxic and all ``texts`` (label) with each word that ``word`` gives for them."""
+    counts = texts.select("label", word.alias("word")).groupBy("word")
+    return stored(counts.agg(F.sum("label").alias("toxic"), F.count("*").alias("texts")), name)
+
+
+def fit_toxicity(
+    documents: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_toxic: int = 400, max_clean: int = 1_000,
+    rounds: int = 4,
+) -> SubsequenceModel:
+    """Fit on ``labels`` (doc_id, toxic) and the texts of ``documents`` (doc_id, text).
+
+    Words of at most about ``max_rows`` labelled texts are counted on the cluster. The ``max_toxic``
+    words most tied to toxic texts train the machine with the ``max_clean`` most frequent other words
+    and, in each further round, as many of those that the last machine found most toxic. If it misses
+    toxic texts, their phrases of two words train a second machine in the same way.
+    Where nothing can be learned every text scores the share of toxic labels, or 0 without labels.
+    """
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).dropna()
+    sample = bounded_sample(known, "doc_id", max_rows)
+    texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    share = sample.agg(F.avg("label")).first()[0] or 0.0
+    limits = (max_toxic, max_clean, rounds)
+
+    spelt = with_text_columns(texts, "text", "spelt array<string>", lambda column: [_joined_words(column)])
+    word = F.filter(F.array_union(F.split(F.lower("text"), r"[^\p{L}\p{M}]+"), "spelt"), lambda w: F.length(w).between(3, LONGEST))
+    model = _fit_words(_word_counts(spelt, F.explode(word), "toxicity-words"), share, *limits)
+    model = model or SubsequenceModel(np.zeros(SIZE, np.float32), -1.0)
+
+    seen = with_text_columns(texts, "text", "margin double", model.column)
+    rows = seen.select("label", "margin").toPandas()
+    missed = int(((rows["label"] == 1) & (rows["margin"] < 0)).sum())
+    if missed:
+        left = seen.filter("label = 0 or margin < 0")
+        pairs = with_text_columns(left, "text", "pairs array<string>", lambda column: [_joined_words(column, PHRASE, LONGEST)])
+        counts = _word_counts(pairs, F.explode("pairs"), "toxicity-phrases")
+        model.phrases = _fit_words(counts, missed / (missed + int((rows["label"] == 0).sum())), *limits)
+        if model.phrases:
+            rows = with_text_columns(texts, "text", "margin double", model.column).select("label", "margin").toPandas()
+    if model.phrases or model.weights.any():
+        model.slope, model.start = _curve(rows["margin"].to_numpy(), rows["label"].to_numpy())
+    else:
+        share = min(max(share, 1e-9), 1 - 1e-9)
+        model.slope, model.start = 0.0, float(np.log(share / (1 - share)))
     return model
 
 

@@ -219,6 +219,24 @@ def test_short_and_spaced_out_insults_are_toxic(spark):
     assert (scores[:5] >= 0.7).all() and (scores[5:] < 0.5).all(), scores
 
 
+def test_phrases_of_harmless_words_are_toxic(spark):
+    pick = random.Random(4)
+    words = ["".join(pick.choice("abdegiklmnorstu") for _ in range(pick.randint(3, 7))) for _ in range(300)] + ["get", "lost"]
+    text = lambda: [pick.choice(words) for _ in range(30)]
+    rows = []  # made-up texts; only "get lost" makes them toxic
+    for i in range(600):
+        one = text()
+        one[pick.randint(0, 9)], one[pick.randint(12, 20)] = "lost", "get"
+        rows.append((i, " ".join([*one, "Get lost,"] if i % 3 == 0 else [*one, "ends"]), int(i % 3 == 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(table, table.filter("doc_id < 400"))
+    scores = model.predict(pa.array([text for _, text, _ in rows[400:]]))
+    right = (scores >= 0.7) == np.array([toxic == 1 for *_, toxic in rows[400:]])
+    assert right.mean() > 0.97
+    plain = spark.createDataFrame([(i, "same words", int(i < 3)) for i in range(10)], "doc_id long, text string, toxic int")
+    assert np.allclose(fit_toxicity(plain, plain).predict(pa.array(["same words", None])), 0.3)
+
+
 def test_pipeline_keeps_columns(spark):
     folder = data_dir("odd")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
