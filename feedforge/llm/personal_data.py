@@ -109,13 +109,44 @@ token = "24be64439e3e49cf46b2d7c90f3602a3d0b907ff" in the file
 the secret = "a61c0d33fe9048b7aa25d1190c6e7f2b8d4403ce" was found
 stored under 7216650943318207 the other day
 half past 7 on channel 4 at 90 volts
+call me on {phone:07700 900118}.
+phone me on {phone:07911 123987} tonight
+text or call me at {phone:555-0173}
+text {phone:555-0161} to join
+at 10:15 call {phone:555-0116}.
+from 9:30 phone {phone:555-0127} instead
+you can call {phone:07911 123456}, day or night
+my phone: {phone:555 201 4477}
+phone number: {phone:212 555 0163}.
+our number is {phone:555 318 2290} again
+call {phone:1-800-555-0111}
+call toll free {phone:1-888-555-0170}.
+fax: {phone:1-212-555-0125}
+ring me on {phone:0161 496 0752}
+tel: {phone:020 7946 0101}, office hours only
+dial {phone:555-0186}.
+on 2023-11-02 09:15 the run began
+logged at 2024-01-30 17:45 by the server
+from 2021-06-01 to 2021-06-30 we were away
+it lies at 51.5074 12.1278 on the map
+position 48.8566 23.3522 was reached
+coordinates: 35.6895 39.6917
+the model 737-8200 is new
+a model 747-4000 and part 555-1200
+part number 440-1207 fits the type 320-2000
+the boeing 777-3000 flew over
+isbn 978-0-13-110362-7
+isbn 978-1-86197-271-2 is a book
+from 2015-2018 they sold 3400 units
 """.strip().splitlines()
 
 _WORD = re.compile(r"\S+")
+_CLOSING = ".,;:!?"  # marks that end a word without being part of it
 _TRIGGER = re.compile(r"[0-9@]|[(\[]at[)\]]", re.I)
 _STATES = 1 + 2 * len(KINDS)  # other, then first and further words of each kind
 _FEATURES = 1 << 12
-_REACH = 3  # words of context on either side
+_CUES = 4  # words before one that may tell what it is
+_REACH = 4  # words of context on either side
 _PIECE = 168  # words decided at once
 _OVERLAP = 16  # words seen on either side of these, as many as the longest span has
 
@@ -126,13 +157,16 @@ def _shape(word: str) -> str:
 
 
 def _features(words: list[str]) -> np.ndarray:
-    """Hashed features of each word: its shape and those around it, its length and its marks."""
+    """Hashed features of each word: its shape and those around it, its length and marks, and the words before it."""
+    words = [word.rstrip(_CLOSING) or word for word in words]
     shapes = ["<", *map(_shape, words), ">"]
+    plain = ["<"] * _CUES + [word[:40].lower() if shape == "a" else "9" for word, shape in zip(words, shapes[1:])]
     rows = []
     for i, word in enumerate(words, 1):
         marks = "".join(sorted(set(re.sub(r"[\w]", "", word[:40]))))
         names = [f"s{shapes[i]}", f"p{shapes[i - 1]}", f"n{shapes[i + 1]}", f"b{shapes[i]}|{shapes[i + 1]}",
-                 f"l{min(len(word), 20)}", f"m{marks}", f"d{min(sum(map(str.isdigit, word[:40])), 12)}"]
+                 f"l{min(len(word), 20)}", f"m{marks}", f"d{min(sum(map(str.isdigit, word[:40])), 12)}",
+                 *(f"w{before}" for before in plain[i - 1 : i - 1 + _CUES])]
         rows.append([crc32(n.encode()) % _FEATURES for n in names])
     return np.array(rows, np.int64)
 
@@ -178,7 +212,7 @@ def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
 
 
 @cache
-def fit_chain(rounds: int = 60, rate: float = 0.3, decay: float = 0.002) -> ChainField:
+def fit_chain(rounds: int = 100, rate: float = 0.1, decay: float = 0.0005) -> ChainField:
     """Fit the field to ``LABELLED`` by gradient ascent on its likelihood (forward-backward sums)."""
     field = ChainField(np.zeros((_FEATURES, _STATES)), np.zeros((_STATES, _STATES)))
     for inside in range(len(KINDS)):  # a further word follows only a first or further one
@@ -238,6 +272,7 @@ def field_spans(texts: list[str], known: list[list[Span]], field: ChainField) ->
         for states, (number, spans, low, high, taken) in zip(field.decode(pieces[first : first + 1_000]), places[first:]):
             found: list[list[int]] = []
             for state, (start, stop) in zip(states, spans):
+                stop -= len(texts[number][start:stop]) - len(texts[number][start:stop].rstrip(_CLOSING))
                 if state and state % 2:
                     found.append([(state - 1) // 2, start, stop])
                 elif state and found:

@@ -92,7 +92,8 @@ def scan(vectors: np.ndarray, queries: np.ndarray, rotation: np.ndarray, count:
 
 
 def nearest_vectors(
-    embeddings: DataFrame, queries: DataFrame, count: int = 5, least_probes: int = 12, list_rows: int = 1_000, block_rows: int = 20_000
+    embeddings: DataFrame, queries: DataFrame, count: int = 5, least_probes: int = 12, list_rows: int = 1_000, block_rows: int = 20_000,
+    block_queries: int = 2_000,
 ) -> DataFrame:
     """The ``count`` nearest of all ``embeddings`` (vec_id, embedding) for each of ``queries``.
 
@@ -100,7 +101,8 @@ def nearest_vectors(
     rank from 1, vec_id and score, the cosine, ties to the smaller vec_id. Vectors that are null,
     zero, or have null or non-finite components take no part, nor do null ids. Equal vectors are
     searched once, however many there are. All vectors must have the same length. Each query probes
-    ``SHARE`` of the lists, but at least ``least_probes``.
+    ``SHARE`` of the lists, but at least ``least_probes``. No task compares more than about ``block_rows``
+    vectors with ``block_queries`` queries at a time.
     """
 
     def usable(df: DataFrame) -> DataFrame:
@@ -113,7 +115,7 @@ def nearest_vectors(
     by_id = Window.partitionBy("vector").orderBy("vec_id")
     some = usable(embeddings).withColumn("at", F.row_number().over(by_id)).filter(F.col("at") <= count + 1)
     different = stored(some.groupBy("vector").agg(F.min("vec_id").alias("first"), F.sort_array(F.collect_list("vec_id")).alias("ids")), "vectors")
-    asked = usable(queries).groupBy("vector").agg(F.min("vec_id").alias("query"))
+    asked = stored(usable(queries).groupBy("vector").agg(F.min("vec_id").alias("query")), "queries")
     rows = different.count()
     if rows == 0:
         return embeddings.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
@@ -129,11 +131,14 @@ def nearest_vectors(
         fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema)
         return df.mapInPandas(run, f"{fields}, list int")
 
-    # Long lists are scanned in blocks of bounded size, each by every query that probes the list.
+    # Long lists are scanned in blocks of bounded size, once for each part of the queries that probe the list.
     placed = stored(listed(different, 1), "lists")
     blocks = placed.groupBy("list").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
     placed = placed.join(blocks, "list").withColumn("block", F.pmod(F.xxhash64("first"), "blocks").cast("int"))
     placed = placed.drop("blocks")
+    parts = max(1, -(-asked.count() // block_queries))
+    placed = placed.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    asked = asked.withColumn("part", F.pmod(F.xxhash64("query"), F.lit(parts)).cast("int"))
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     probes = max(least_probes, int(np.ceil(SHARE * len(index.centroids))))
     probing = listed(asked, probes).join(blocks, "list").withColumn("block", every).drop("blocks")
@@ -148,12 +153,12 @@ def nearest_vectors(
             out.append(pd.DataFrame({"query": query, "ids": vectors["ids"].iloc[near], "score": scores}))
         return pd.concat(out)
 
-    close = placed.groupBy("list", "block").cogroup(probing.groupBy("list", "block")).applyInPandas(
+    close = placed.groupBy("list", "block", "part").cogroup(probing.groupBy("list", "block", "part")).applyInPandas(
         search, "query long, ids array<long>, score double")
     nearest = lambda of: Window.partitionBy(of).orderBy(F.desc("score"), "vec_id")
     close = close.select("query", "score", F.explode("ids").alias("vec_id"))
     close = close.withColumn("rank", F.row_number().over(nearest("query"))).filter(F.col("rank") <= count + 1).drop("rank")
-    ids = usable(queries).select(F.col("vec_id").alias("query_id"), "vector").join(asked, "vector").drop("vector")
+    ids = usable(queries).select(F.col("vec_id").alias("query_id"), "vector").join(asked, "vector").select("query_id", "query")
     found = ids.join(close, "query").filter("query_id <> vec_id")
     found = found.withColumn("rank", F.row_number().over(nearest("query_id"))).filter(F.col("rank") <= count)
     return found.select("query_id", "rank", "vec_id", "score")

@@ -119,6 +119,10 @@ def test_field_adds_national_numbers():
     texts = ["call (212) 555-0148 now", "on 2024-05-01 we met", "mail joe [at] web.example ok", None]  # made up
     spans = personal_data.find_personal_data(pa.array(texts), personal_data.fit_chain())[2]
     assert spans == [[(3, 5, 19)], [], [(0, 5, 25)], []]
+    numbers = ["call me on {07700 900456}.", "my phone: {555 867 5309}", "call {1-800-555-0199}", "You can ring {020 7946 0321}, or write.",  # made up
+               "on 2024-05-17 10:30 it began", "it lies at 40.7128 74.0060", "the model 747-8000 is new", "from 2019-2023 we sold 1200 units", "isbn 978-0-306-40615-7"]
+    spans = personal_data.find_personal_data(pa.array([n.translate({123: None, 125: None}) for n in numbers]), personal_data.fit_chain())[2]
+    assert spans == [[(3, n.index("{"), n.index("}") - 1)] if "{" in n else [] for n in numbers]
 
 
 def test_field_reads_long_texts_to_their_end():
@@ -179,7 +183,7 @@ def test_nearest_vectors_match_brute_force(spark):
 def test_nearest_vectors_are_found_in_many_lists(spark):
     data = np.random.default_rng(2).standard_normal((6_000, 32))
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
-    found = nearest_vectors(table, table.filter("vec_id % 100 = 0"), list_rows=75).toPandas()
+    found = nearest_vectors(table, table.filter("vec_id % 100 = 0"), list_rows=75, block_rows=50, block_queries=20).toPandas()
     exact = data / np.linalg.norm(data, axis=1, keepdims=True)
     right = 0
     for query in range(0, 6_000, 100):
