@@ -93,3 +93,14 @@ REJECT_REASONS = f"""
 SELECT topic, schema_id, status AS reason, count(*) AS messages FROM ({DECODED_FRAMED_RECORDS})
 WHERE status <> 'ok' AND topic IN ('routed.p', 'routed.c') GROUP BY ALL
 """
+
+LOG_INCIDENTS = r"""
+WITH words AS (SELECT list_filter(regexp_split_to_array(line, '[ \t\r]+'), lambda w: w <> '') AS w FROM log_lines),
+errors AS (SELECT w[2] AS host, split_part(w[3], '[', 1) AS service, try_cast(replace(w[1][1:-2], 'T', ' ') AS TIMESTAMP) AS said_at FROM words
+           WHERE w[4] = 'ERROR' AND regexp_full_match(w[3], '[^\[\]]+\[[0-9]+\]:')
+             AND regexp_full_match(w[1], '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?Z')),
+starts AS (SELECT *, coalesce(said_at - lag(said_at) OVER (PARTITION BY host, service ORDER BY said_at) > INTERVAL 30 MINUTE, true) AS first
+           FROM errors WHERE said_at IS NOT NULL),
+runs AS (SELECT *, sum(first::INTEGER) OVER (PARTITION BY host, service ORDER BY said_at ROWS UNBOUNDED PRECEDING) AS run FROM starts)
+SELECT host, service, min(said_at) AS started, max(said_at) AS ended, count(*) AS errors FROM runs GROUP BY host, service, run
+"""

@@ -31,6 +31,10 @@ SELECT {_int_cell("p[1]")} AS userid, {_int_cell("p[2]")} AS movieid, {_int_cell
 FROM (SELECT string_split(line, ',') AS p FROM rating_lines)
 """
 
+RATINGS_PER_MOVIE = f"""
+SELECT movieid, count(*) AS ratings FROM ({TYPED_RATINGS}) WHERE movieid IS NOT NULL AND rating IS NOT NULL GROUP BY movieid
+"""
+
 FEED_MESSAGES = """
 SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", ts, key, value
 FROM (SELECT * FROM customer_feed UNION ALL SELECT * FROM account_feed)

@@ -10,8 +10,8 @@ import pytest
 from compare import assert_same, data_dir, duck
 from feedforge.functions import binary
 from feedforge.functions.binary import constant_body
-from feedforge.plans import audit, enrichment, feeds, history, ingest, logs, reshape, words
-from feedforge.plans import feeds_sql, history_sql, ingest_sql, reshape_sql, words_sql
+from feedforge.plans import audit, enrichment, feeds, history, ingest, logs, reshape, search, words
+from feedforge.plans import feeds_sql, history_sql, ingest_sql, reshape_sql, search_sql, words_sql
 
 PAIRS = [
     (feeds.parse_customer_records, feeds_sql.PARSED_CUSTOMER_RECORDS),
@@ -62,6 +62,9 @@ PAIRS = [
     (words.keyword_trends, history_sql.KEYWORD_TRENDS),
     (history.account_period_balances, history_sql.PERIOD_BALANCES),
     (logs.log_level_counts, history_sql.LOG_LEVEL_COUNTS),
+    (logs.log_incidents, history_sql.LOG_INCIDENTS),
+    (ingest.rating_popularity, ingest_sql.RATINGS_PER_MOVIE),
+    (search.message_search, search_sql.NEWEST_MATCHES),
     (reshape.reject_reasons_per_topic, history_sql.REJECT_REASONS),
 ]
 
