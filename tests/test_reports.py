@@ -7,7 +7,8 @@ import pytest
 
 from compare import data_dir
 from feedforge.operators.groups import connected_groups
-from feedforge.plans import ingest, logs, relations, search
+from feedforge.functions.masking import mask
+from feedforge.plans import ingest, logs, masking, relations, search
 from feedforge.sources import topics
 
 T0 = dt.datetime(2026, 3, 1)
@@ -108,3 +109,36 @@ def test_malformed_lines_per_file(spark):
     rows = [("a", "1,2,3,4"), ("a", "1,2,3.5,4"), ("a", "1,2,3"), ("a", "1,2,,4"), ("a", ""), ("a", ingest.RATINGS_HEADER), ("b", ""), ("c", "1,2,3,4,5")]
     found = {tuple(r) for r in ingest.malformed_lines(spark.createDataFrame(rows, "file_path string, line string")).collect()}
     assert found == {("a", 4, 2, 0.5), ("c", 1, 1, 1.0)}
+
+
+def test_masks_keep_format_and_difference():
+    values = [f"{i:04d}" for i in range(10_000)]
+    assert sorted(mask(v, b"s") for v in values) == values  # one to one
+    assert mask("12 3-4", b"s").replace(" ", "") == mask("123-4", b"s") and mask("1234", b"s") != mask("1234", b"t")
+    for value in ["Zoë Ångström-Łuk 12/b", "", " ", "七八九 x", "x\ufffd1"]:
+        masked = mask(value, b"s")
+        assert [(c.isalpha(), c.isdecimal()) for c in masked] == [(c.isalpha(), c.isdecimal()) for c in value]
+        assert all(a == b for a, b in zip(value, masked) if not a.isalnum())
+
+
+def test_masked_feeds_still_match(spark):
+    def read(name):
+        rows = spark.read.parquet(f"{data_dir('odd')}/{name}.parquet").select("topic", "partition", "offset", "value").dropna().collect()
+        return {(r.topic, r.partition, r.offset): r.value.decode("utf-8", "replace").split(",") for r in rows}
+
+    plain = {k: v[:89] for k, v in read("customer_feed").items() if len(v) >= 89}
+    accounts = {k: v[:63] for k, v in read("account_feed").items() if len(v) >= 63}
+    rows = masking.mask_feeds_for_testing(spark, data_dir("odd"), b"only for this test").collect()
+    masked = {(r.topic, r.partition, r.offset): bytes(r.value).decode().split(",") for r in rows}
+    assert len(rows) == len(masked) and set(masked) == set(plain) | set(accounts)
+    pairs, unchanged, total = set(), 0, 0
+    for place, parts in (plain | accounts).items():
+        new, customer = masked[place], place in plain
+        personal = masking.CUSTOMER_PERSONAL if customer else masking.ACCOUNT_PERSONAL
+        own = {0, masking.BIRTH_DATE, *personal} if customer else set(personal)
+        assert [p for i, p in enumerate(parts) if i not in own] == [p for i, p in enumerate(new) if i not in own]
+        long = [i for i in personal if sum(c.isalnum() for c in parts[i]) > 5]
+        total, unchanged = total + len(long), unchanged + sum(parts[i] == new[i] for i in long)
+        key = lambda p: (p[0][2:] if len(p[0]) > 1 else p[0]) if customer else p[2]
+        pairs.add((key(parts).replace(" ", ""), key(new).replace(" ", "")))
+    assert len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs}) and unchanged < 0.01 * total
