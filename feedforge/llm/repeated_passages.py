@@ -99,12 +99,14 @@ def without_repeats(documents: DataFrame, **limits: int) -> DataFrame:
     """
     cuts = repeated_passages(documents, **limits).groupBy(F.col("doc_id").alias("_doc")).agg(
         F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("_cuts"))
-    joined = documents.drop("removed").join(cuts, F.col("doc_id") == F.col("_doc"), "left")
-    edge = lambda i, side, default: F.coalesce(F.get("_cuts", i)[side], default)
+    given = documents.drop("removed")
+    joined = given.alias("given").join(cuts.alias("cuts"), F.col("given.doc_id") == F.col("cuts._doc"), "left")
+    found, text = F.col("cuts._cuts"), F.col("given.text")
+    edge = lambda i, side, default: F.coalesce(F.get(found, i)[side], default)
     piece = lambda i: F.substring(
-        "text", edge(i - 1, "stop", F.lit(0)) + 1,
-        edge(i, "start", F.length("text")) - edge(i - 1, "stop", F.lit(0)))
-    text = F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(
-        F.array_join(F.transform(F.sequence(F.lit(0), F.size("_cuts")), piece), ""))
+        text, edge(i - 1, "stop", F.lit(0)) + 1,
+        edge(i, "start", F.length(text)) - edge(i - 1, "stop", F.lit(0)))
+    rest = F.when(found.isNull(), text).otherwise(F.array_join(F.transform(F.sequence(F.lit(0), F.size(found)), piece), ""))
     none = F.array().cast("array<struct<start:int,stop:int>>")
-    return joined.withColumns({"text": text, "removed": F.coalesce("_cuts", none)}).drop("_doc", "_cuts")
+    columns = [rest.alias(c) if c.lower() == "text" else F.col(f"given.`{c}`") for c in given.columns]
+    return joined.select(*columns, F.coalesce(found, none).alias("removed"))

@@ -96,6 +96,14 @@ def test_repeats_leave_their_first_place(spark):
     assert found[4].text is None and found[5].text == "" and found[6].removed == []
 
 
+def test_repeats_go_from_tables_with_other_columns(spark):
+    line = "One line of eight words that comes back."
+    table = spark.createDataFrame([(1, line, "a", 5, 6), (2, line, "b", 7, 8)], "_cuts long, text string, _doc string, doc_id long, removed long")
+    found = without_repeats(table)
+    assert found.columns == ["_cuts", "text", "_doc", "doc_id", "removed"]
+    assert sorted(map(tuple, found.collect())) == [(1, line, "a", 5, []), (2, "", "b", 7, [(0, len(line))])]
+
+
 def test_single_repeated_sentences_go(spark):
     line = "One line of eight words that comes back."
     rows = [(1, f"Title\n{line}\nYes.\nAnother line that is here twice."), (2, f"New words come first here. {line} And they end it here."),
