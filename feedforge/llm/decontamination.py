@@ -68,6 +68,10 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``documents`` without those that hold a benchmark passage; rows with a null doc_id stay."""
-    leaking = stored(benchmark_leaks(documents, benchmark).select("doc_id").distinct(), "leaking")
-    return documents.join(leaking, "doc_id", "left_anti").select(documents.columns)
+    """``documents`` without those that hold a benchmark passage; rows with a null doc_id go by their text."""
+    key = F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("text "), F.xxhash64("text")))
+    found = benchmark_leaks(documents.select(key.alias("doc_id"), "text"), benchmark)
+    leaking = stored(found.select(F.col("doc_id").alias("key")).distinct(), "leaking").alias("leaking")
+    given = documents.alias("given")
+    key = F.coalesce(F.col("given.doc_id").cast("string"), F.concat(F.lit("text "), F.xxhash64("given.text")))
+    return given.join(leaking, key == F.col("leaking.key"), "left_anti").select(documents.columns)

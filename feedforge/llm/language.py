@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedforge.llm.hashing import BLOCK, text_buffer
-from feedforge.llm.tables import bounded_sample, with_text_columns
+from feedforge.llm.tables import with_text_columns
 
 SIZE = 1 << 12  # hashed n-gram features
 UNKNOWN = "und"
@@ -102,17 +102,25 @@ def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
     return np.array([table.get(g, 0) for g in range(SIZE)], np.float64), int(table.get(-1, 0))
 
 
+def _even_sample(known: DataFrame, max_rows: int) -> DataFrame:
+    """About ``max_rows`` / languages rows of each language, the same at every run, or all if it has fewer."""
+    sizes = known.groupBy(F.col("lang").alias("name")).agg(F.count("*").alias("rows"))
+    each = max_rows / max(1, sizes.count())
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30)
+    return known.join(sizes, F.col("lang") == F.col("name")).filter(place * F.col("rows") < each).select(known.columns)
+
+
 def fit_languages(documents: DataFrame, max_rows: int = 4_000, clusters: int = 4, reject_below: float = 0.0) -> CentroidModel:
     """Fit on ``documents`` (doc_id, text, lang); rows with a null language are left out.
 
-    Document frequencies cover all rows; the centroids come from at most about ``max_rows`` rows,
-    whose counts are all that reaches the driver.
+    Document frequencies cover all rows; the centroids come from at most about ``max_rows`` rows, an
+    equal number of each language or all it has, whose counts are all that reaches the driver.
     """
     known = documents.select("doc_id", "text", "lang").filter(F.col("lang").isNotNull())
     found, rows = document_frequencies(known)
     weights = np.log((1 + rows) / (1 + found)).astype(np.float32)
     sample = with_text_columns(
-        bounded_sample(known, "doc_id", max_rows), "text", "counts binary",
+        _even_sample(known, max_rows), "text", "counts binary",
         lambda column: [pa.array([row.astype(np.uint16).tobytes() for row in np.minimum(gram_counts(column), 65535)],
                                  pa.binary())],
     ).select("lang", "counts").orderBy(F.xxhash64("counts"), "lang").toPandas()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from compare import data_dir
 from feedforge.llm import page_text, personal_data
-from feedforge.llm.decontamination import benchmark_leaks
+from feedforge.llm.decontamination import benchmark_leaks, without_leaks
 from feedforge.llm.hashing import BLOCK, words_of
 from feedforge.llm.language import fit_languages, with_language
 from feedforge.llm.mixing import mix_sources
@@ -104,6 +104,21 @@ def test_repeats_go_from_tables_with_other_columns(spark):
     assert sorted(map(tuple, found.collect())) == [(1, line, "a", 5, []), (2, "", "b", 7, [(0, len(line))])]
 
 
+def test_repeats_in_scripts_without_spaces_go(spark):
+    line = "今天天气很好我们一起去公园散步。"
+    rows = [(1, f"早上好。{line}谢谢。"), (2, f"他说了很多有趣的故事给我听。{line}New words, then 汉字."), (3, "谢谢。"), (4, "谢谢。"), (5, line), (6, "")]
+    found = {r.doc_id: r.text for r in without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {**dict(rows), 2: "他说了很多有趣的故事给我听。New words, then 汉字.", 5: ""}
+
+
+def test_texts_that_share_an_id_keep_their_own_cuts(spark):
+    line, other = "One line of eight words that comes back.", "Something else that stands in one place only."
+    rows = [(1, line), (7, f"{other} {line}"), (7, f"{line} Short end."), (7, f"{line} Short end."), (None, line), (8, other), (8, other)]
+    found = without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in found) == [
+        (0, line), (1, line), (7, " Short end."), (7, " Short end."), (7, f"{other} "), (8, ""), (8, "")]
+
+
 def test_single_repeated_sentences_go(spark):
     line = "One line of eight words that comes back."
     rows = [(1, f"Title\n{line}\nYes.\nAnother line that is here twice."), (2, f"New words come first here. {line} And they end it here."),
@@ -218,6 +233,24 @@ def test_models_on_held_out_rows(spark, documents):
     assert {r.doc_id for r in with_language(documents, model).filter("lang_pred = 'und'").collect()} == {900, 901, 902}
 
 
+def test_rare_languages_are_learned(spark):
+    """Made-up languages of different letters, one with five texts among thousands."""
+    pick = random.Random(4)
+    text = lambda letters: " ".join("".join(pick.choices(letters, k=5)) for _ in range(30))
+    rows = [(i, text("abcdefg"), "aa") for i in range(3_000)] + [(5_000 + i, text("rstuvw"), "bb") for i in range(5)]
+    model = fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), max_rows=200)
+    assert set(model.languages) == {"aa", "bb"}
+    assert model.predict(pa.array([text("rstuvw"), text("abcdefg")]))[0] == ["bb", "aa"]
+
+
+def test_leaks_without_an_id_are_dropped(spark):
+    passage = " ".join(f"word{i}" for i in range(20))
+    rows = [(None, f"before {passage} after"), (None, "clean text"), (3, passage), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("key", F.lit(1))
+    kept = without_leaks(docs, spark.createDataFrame([(1, passage)], "item_id long, text string"))
+    assert kept.columns == docs.columns and {(r.doc_id, r.text) for r in kept.collect()} == {rows[1], rows[3]}
+
+
 def test_short_and_spaced_out_insults_are_toxic(spark):
     docs = spark.read.parquet(f"{data_dir('sf0.1')}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{data_dir('sf0.1')}/labels.parquet").select("doc_id", "toxic")
