@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedforge.llm.hashing import BLOCK, text_buffer
-from feedforge.llm.tables import with_text_columns
+from feedforge.llm.tables import stored, with_text_columns
 
 SIZE = 1 << 12  # hashed n-gram features
 UNKNOWN = "und"
+BROADCAST_LANGUAGES = 100_000  # about 4 MB
 _GRAM = 3  # bytes
 
 # Letters count in lower case; everything else in ASCII separates words.
@@ -104,8 +105,11 @@ def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
 
 def _even_sample(known: DataFrame, max_rows: int) -> DataFrame:
     """About ``max_rows`` / languages rows of each language, the same at every run, or all if it has fewer."""
-    sizes = known.groupBy(F.col("lang").alias("name")).agg(F.count("*").alias("rows"))
-    each = max_rows / max(1, sizes.count())
+    sizes = stored(known.groupBy(F.col("lang").alias("name")).agg(F.count("*").alias("rows")), "language-sizes")
+    languages = sizes.count()
+    each = max_rows / max(1, languages)
+    if languages <= BROADCAST_LANGUAGES:
+        sizes = F.broadcast(sizes)  # so that no text is shuffled
     place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30)
     return known.join(sizes, F.col("lang") == F.col("name")).filter(place * F.col("rows") < each).select(known.columns)
 
