@@ -142,3 +142,19 @@ def test_masked_feeds_still_match(spark):
         key = lambda p: (p[0][2:] if len(p[0]) > 1 else p[0]) if customer else p[2]
         pairs.add((key(parts).replace(" ", ""), key(new).replace(" ", "")))
     assert len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs}) and unchanged < 0.01 * total
+
+
+def test_words_of_messages_are_not_broadcast_to_answer_searches(spark, work):
+    from feedforge.plans.search import newest_matches
+
+    # Messages and requests made up for the test.
+    feed = spark.createDataFrame(
+        [("t", 0, i, dt.datetime(2026, 3, 1, 0, 0, i), b"red green blue"[: 9 + i]) for i in range(6)],
+        "topic string, partition int, offset long, ts timestamp, value binary")
+    feed.write.parquet(f"{work}/feed")
+    spark.createDataFrame([(1, "green red"), (2, "blue")], "request_id long, args string").write.parquet(f"{work}/requests")
+    found = newest_matches(spark.read.parquet(f"{work}/feed"), spark.read.parquet(f"{work}/requests"))
+    assert sorted((r.request_id, r.place, r.offset) for r in found.collect()) == [
+        *((1, place, 6 - place) for place in range(1, 7)), (2, 1, 5)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [word#" in plan
