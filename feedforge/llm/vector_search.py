@@ -35,9 +35,12 @@ class ListIndex:
 
     def nearest(self, vectors: np.ndarray, count: int) -> np.ndarray:
         """The ``count`` lists nearest to each vector."""
-        close = _unit(vectors) @ self.centroids.T
-        count = min(count, close.shape[1])
-        return np.argpartition(-close, count - 1, axis=1)[:, :count]
+        count = min(count, len(self.centroids))
+        near = np.empty((len(vectors), count), np.int32)
+        for low in range(0, len(vectors), ROWS):
+            close = _unit(vectors[low : low + ROWS]) @ self.centroids.T
+            near[low : low + ROWS] = np.argpartition(-close, count - 1, axis=1)[:, :count]
+        return near
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -55,7 +58,8 @@ def fit_lists(vectors: DataFrame, lists: int, max_rows: int = 20_000, seed: int
     rotation = np.linalg.qr(random.standard_normal((data.shape[1], data.shape[1])))[0]
     centres = data[random.choice(len(data), min(lists, len(data)), replace=False)]
     for _ in range(10):
-        near = (data @ centres.T).argmax(1)
+        # In blocks: all vectors against thousands of centroids at once would take most of a gigabyte.
+        near = np.concatenate([(data[low : low + ROWS] @ centres.T).argmax(1) for low in range(0, len(data), ROWS)])
         sums = np.zeros_like(centres)
         np.add.at(sums, near, data)
         filled = np.linalg.norm(sums, axis=1) > 1e-9
@@ -124,16 +128,19 @@ def nearest_vectors(
     def listed(df: DataFrame, lists: int) -> DataFrame:
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                if len(batch):
-                    near = index.nearest(np.array(batch["vector"].tolist()), lists)
-                    yield batch.loc[batch.index.repeat(near.shape[1])].assign(list=near.ravel())
+                step = max(1, 100_000 // lists)  # rows of the result at a time
+                for low in range(0, len(batch), step):
+                    some = batch.iloc[low : low + step]
+                    near = index.nearest(np.array(some["vector"].tolist()), lists)
+                    yield some.loc[some.index.repeat(near.shape[1])].assign(list=near.ravel())
 
         fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema)
         return df.mapInPandas(run, f"{fields}, list int")
 
     # Long lists are scanned in blocks of bounded size, once for each part of the queries that probe the list.
     placed = stored(listed(different, 1), "lists")
-    blocks = placed.groupBy("list").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
+    # One row per list. Without the hint the queries, repeated for each list they probe, may be broadcast instead.
+    blocks = F.broadcast(placed.groupBy("list").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks")))
     placed = placed.join(blocks, "list").withColumn("block", F.pmod(F.xxhash64("first"), "blocks").cast("int"))
     placed = placed.drop("blocks")
     parts = max(1, -(-asked.count() // block_queries))
@@ -147,11 +154,10 @@ def nearest_vectors(
         if not len(vectors) or not len(wanted):
             return pd.DataFrame({"query": [], "ids": [], "score": []})
         data, queries = (np.array(x["vector"].tolist(), np.float64) for x in (vectors, wanted))
-        out = []
-        for query, vector, near in zip(wanted["query"], queries, scan(data, queries, index.rotation, count + 1)):
-            scores = (data[near] @ vector) / (np.linalg.norm(data[near], axis=1) * np.linalg.norm(vector))
-            out.append(pd.DataFrame({"query": query, "ids": vectors["ids"].iloc[near], "score": scores}))
-        return pd.concat(out)
+        near = scan(data, queries, index.rotation, count + 1)
+        scores = [(data[rows] @ q) / (np.linalg.norm(data[rows], axis=1) * np.linalg.norm(q)) for rows, q in zip(near, queries)]
+        ids = vectors["ids"].to_numpy()[np.concatenate(near)]
+        return pd.DataFrame({"query": np.repeat(wanted["query"].to_numpy(), [len(rows) for rows in near]), "ids": ids, "score": np.concatenate(scores)})
 
     close = placed.groupBy("list", "block", "part").cogroup(probing.groupBy("list", "block", "part")).applyInPandas(
         search, "query long, ids array<long>, score double")

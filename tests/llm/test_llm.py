@@ -302,3 +302,14 @@ def test_pipeline_on_repeated_rows(spark):
     assert texts == {rows[0], *rows[3:]} and kept.count() == 5
     mixed = corpus_pipeline.mix_by_source(spark, kept, "").collect()
     assert {(r.doc_id, r.text) for r in mixed} == texts - {(4, None)} and all(r.taken == r.size for r in mixed)
+
+
+def test_queries_repeated_for_each_list_are_not_broadcast(spark):
+    from feedforge.llm.vector_search import nearest_vectors
+
+    rows = [(i, [float((i * k) % 101 - 50) for k in range(1, 9)]) for i in range(1, 2_001)]
+    embeddings = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_vectors(embeddings, embeddings.filter("vec_id = 50"), list_rows=20)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "BroadcastHashJoin [list#" in line]
+    assert joins and all("BuildRight" in line for line in joins)
