@@ -37,13 +37,14 @@ def customer_versions(customer_feed: DataFrame, names: list[str]) -> DataFrame:
     messages = feeds.messages(customer_feed, columns, n_fields=len(names))
     beside = with_neighbour(messages, "customer_key", feeds.ORDER, F.col("fields"), "before", _hour("ts"))
     versions = beside.filter(F.col("before").isNull() | (F.col("before") != F.col("fields")))
-    numbered = counts.running_count(versions, "customer_key", feeds.ORDER, block=_hour("ts"), count_col="version")
-    until = with_neighbour(numbered, "customer_key", feeds.ORDER, F.col("ts"), "valid_to", _hour("ts"), later=True)
     differs = lambda name, i: F.get("fields", i) != F.get("before", i)
     changed = F.when(F.col("before").isNull(), F.array().cast("array<string>")).otherwise(F.filter(F.lit(names), differs))
+    versions = versions.withColumn("changed", changed).drop("before")  # the later shuffles carry one record per version
+    numbered = counts.running_count(versions, "customer_key", feeds.ORDER, block=_hour("ts"), count_col="version")
+    until = with_neighbour(numbered, "customer_key", feeds.ORDER, F.col("ts"), "valid_to", _hour("ts"), later=True)
     return until.select(
         "customer_key", F.col("version").cast("int"), "partition", "offset", F.col("ts").alias("valid_from"), "valid_to",
-        changed.alias("changed"), "fields")
+        "changed", "fields")
 
 
 def customer_change_history(spark: SparkSession, data_dir: str) -> DataFrame:

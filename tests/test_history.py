@@ -127,3 +127,10 @@ def test_current_customers_survive_late_messages_and_restarts(spark, work):
     for batch in (0, 1, 1):  # a batch that runs again changes nothing
         keyed_tables.upsert(again.withColumn("ts", F.col("ts") - F.expr(f"INTERVAL {batch} DAY")), "upsert_test", f"{work}/t", "k", ["ts"], batch)
     assert [tuple(r) for r in spark.table("upsert_test").collect()] == [("7", T0, "late")]
+
+
+def test_only_one_record_per_version_is_shuffled_again(spark):
+    feed = spark.createDataFrame([], "topic string, partition int, offset long, ts timestamp, key binary, value binary")
+    plan = history.customer_versions(feed, ["customer_id", "name"])._jdf.queryExecution().optimizedPlan().toString()
+    counted = [line for line in plan.splitlines() if "AS version#" in line]
+    assert counted and not any(" before#" in line for line in counted)
