@@ -33,12 +33,14 @@ def running_count(
     order: Sequence[str],
     block: Column | None = None,
     count_col: str = "count",
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Add, for every row, how many rows of its key come up to and including it in ``order``.
 
     With ``block`` (a column that never decreases along ``order``, such as a time bucket), rows
     are numbered inside (key, block) groups and each group is offset by the sizes of the key's
-    earlier blocks, so one frequent key is spread over many tasks instead of one.
+    earlier blocks, so one frequent key is spread over many tasks instead of one. ``earlier`` (the key
+    and ``earlier``) holds counts to go on from; it needs ``block``.
     """
     ordering = [F.col(c) for c in order]
     if block is None:
@@ -53,6 +55,9 @@ def running_count(
     sizes = local.groupBy(key, "_block").agg(F.max("_local").alias("_size"))
     before_w = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_before", F.coalesce(F.sum("_size").over(before_w), F.lit(0))).drop("_size")
+    if earlier is not None:
+        before = F.col("_before") + F.coalesce("earlier", F.lit(0))
+        offsets = offsets.join(earlier, key, "left").select(key, "_block", before.alias("_before"))
     joined = local.join(offsets, [key, "_block"], "inner")
     total = (F.col("_local") + F.col("_before")).cast("long").alias(count_col)
     return joined.select(*[F.col(c) for c in df.columns], total)

@@ -78,8 +78,8 @@ def word_running_count_job(spark: SparkSession, stream: DataFrame, work: str, tr
         toks.select("partition", "offset", "pos", "word", "ts"),
         "word",
         ["ts", "partition", "offset", "pos"],
-        RUNNING_SCHEMA,
-        f"{work}/checkpoint",
+        F.floor(F.unix_timestamp("ts") / 3600),
+        work,
         f"{work}/tokens",
         trigger,
     )

@@ -9,18 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from feedforge.operators.counts import running_count
 from feedforge.streaming.sinks import write_once
 
-from feedforge.shipping import ship_by_value
-
-ship_by_value(__name__)
-
 
 def _batch_folder_writer(folder: str, columns: Sequence[str] | None = None):
     """A foreachBatch function writing each micro-batch to its own folder, once."""
@@ -82,44 +76,39 @@ def first_per_key_stream(
     return w.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-RUNNING_STATE = "seen long"
-
-
-def _running_counter(order: Sequence[str], count_col: str):
-    def count_group(key, chunks, state):
-        seen = state.get[0] if state.exists else 0
-        frames = [c for c in chunks if len(c)]
-        if not frames:
-            return
-        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        if len(rows) > 1:
-            rows = rows.iloc[np.lexsort([rows[c].to_numpy() for c in reversed(list(order))])]
-        rows = rows.assign(**{count_col: seen + np.arange(1, len(rows) + 1, dtype=np.int64)})
-        state.update((seen + len(rows),))
-        yield rows
+def updated_groups(spark: SparkSession, rows: DataFrame, key: str, kept: Column, folder: str, batch_id: int) -> DataFrame:
+    """Add a micro-batch's ``rows`` to the aggregate ``kept`` per ``key``; return its new values for the keys of ``rows``.
 
-    return count_group
+    For functions given to ``foreachBatch``, which must see every batch id from 0. The aggregate lives in the state
+    store of a second stream below ``folder``, which reads the rows of each batch once, however often it is replayed.
+    """
+    write_once(rows, f"{folder}/rows/batch_id={batch_id}")
+    stream = spark.readStream.schema(rows.schema).parquet(f"{folder}/rows/batch_id=*")
+    groups = stream.groupBy(key).agg(kept)
+    changes_stream(groups, f"{folder}/changes", f"{folder}/checkpoint", {"availableNow": True}).awaitTermination()
+    return spark.read.parquet(f"{folder}/changes/batch_id={batch_id}")
 
 
 def running_count_stream(
-    tokens: DataFrame,
-    key: str,
-    order: Sequence[str],
-    output_schema: str,
-    checkpoint: str,
-    path: str,
-    trigger: dict,
-    count_col: str = "count",
+    tokens: DataFrame, key: str, order: Sequence[str], block: Column, folder: str, path: str, trigger: dict, count_col: str = "count"
 ):
     """Emit every token with the number of equal tokens so far, across batches and restarts.
 
-    Tokens of one key within a micro-batch are counted in order, starting from the key's count
-    kept in state. The output is appended to Parquet files at ``path``; the file sink commits
-    each batch exactly once.
+    Tokens of a micro-batch are counted in ``order`` within blocks of time (``block`` never decreases along it), so
+    no task holds all tokens of a frequent key. They go on from the key's total, which is kept in the state store.
+    Each batch writes a folder of its own below ``path``, once. Checkpoints are below ``folder``.
     """
-    counted = tokens.groupBy(key).applyInPandasWithState(
-        _running_counter(order, count_col), output_schema, RUNNING_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    w = counted.writeStream.format("parquet").outputMode("append").option("path", path)
-    return w.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-
+    spark = tokens.sparkSession
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        new = batch.groupBy(key).agg(F.count("*").alias("new"))
+        totals = updated_groups(spark, new, key, F.sum("new").alias("total"), f"{folder}/totals", batch_id)
+        new = spark.read.parquet(f"{folder}/totals/rows/batch_id={batch_id}")
+        earlier = totals.join(new, key).select(key, (F.col("total") - F.col("new")).alias("earlier"))
+        counted = running_count(batch, key, order, block, count_col, earlier)
+        write_once(counted, f"{path}/batch_id={batch_id}")
+        batch.unpersist()
+
+    w = tokens.writeStream.foreachBatch(count).option("checkpointLocation", f"{folder}/checkpoint")
+    return w.trigger(**trigger).start()

@@ -80,6 +80,20 @@ def test_running_count_stream_emits_once_per_token(spark, work):
     assert a_counts == [1, 2, 3, 4]
 
 
+def _stateful_operators(spark, checkpoint):
+    return {r.operatorName for r in spark.read.format("state-metadata").load(checkpoint).select("operatorName").collect()}
+
+
+def test_running_counts_hold_no_word_in_one_python_group(spark, work):
+    # One made-up word fills two hours of a single micro-batch, then goes on in the next one.
+    rows = [_msg("s", 0, i, 400 * i, b"hot hot") for i in range(20)]
+    for part in (rows[:18], rows[18:]):
+        _append(spark, f"{work}/src", part)
+        got = words.word_running_count_job(spark, _stream(spark, f"{work}/src"), work, NOW).collect()
+    assert sorted((r.offset, r.pos, r["count"]) for r in got) == [(i // 2, i % 2, i + 1) for i in range(40)]
+    assert _stateful_operators(spark, f"{work}/checkpoint") == {"dedupe"}
+
+
 def _line(n, fields):
     parts = [""] * n
     for i, v in fields.items():
