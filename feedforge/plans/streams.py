@@ -110,10 +110,6 @@ def enrich_and_route_job(
         *[part(i).alias(n) for n, i in extra.items()],
     )
     account_schema = ", ".join([ENRICH_VALUE_SCHEMA, *(f"{n} string" for n in extra)])
-    # The customer's line passes the state function as one value and is split again behind it.
-    joined = arrival_join_stream(
-        cust, acc, "customer_key", "c_ts", ENRICH_ROW_SCHEMA, ENRICH_ORDER_SCHEMA, account_schema
-    )
     rows_dir, store = f"{work}/rows", f"{work}/topics"
 
     def emit(batch: DataFrame, batch_id: int) -> None:
@@ -149,8 +145,11 @@ def enrich_and_route_job(
     bad = audit.rejected(stream, feeds.EXPECTED_FIELDS).dropDuplicates(topics.message_id(stream))
     aside = bad.writeStream.format("parquet").option("checkpointLocation", f"{work}/checkpoint-rejected")
     aside = aside.trigger(**trigger).start(f"{work}/rejected")
-    q = joined.writeStream.foreachBatch(emit).option("checkpointLocation", f"{work}/checkpoint")
-    q.trigger(**trigger).start().awaitTermination()
+    # The customer's line passes the join as one value and is split again behind it.
+    joined = arrival_join_stream(
+        cust, acc, "customer_key", "c_ts", ENRICH_ROW_SCHEMA, ENRICH_ORDER_SCHEMA, account_schema, emit, work, trigger
+    )
+    joined.awaitTermination()
     aside.awaitTermination()
     return spark.read.parquet(rows_dir).select(
         "route", "customer_key", "partition", "offset", "customer_name", "account_no", "account_period"

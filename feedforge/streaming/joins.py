@@ -1,20 +1,21 @@
 """As-of-arrival join of two live streams with keyed state.
 
-Both inputs are tagged and unioned, grouped by key, and one state function holds each key's
-first update (the minimum in arrival order). A row sees the update only if it had arrived by
+Both inputs are tagged and unioned, and each key's first update (the minimum in arrival order) is
+kept in the state store. A row sees the update only if it had arrived by
 the row's time; the row is emitted once and never revised. This is a backward as-of join, which
 Spark's stream-stream joins (watermark-bound and delayed for unmatched rows) do not express.
 """
 
 from __future__ import annotations
 
-import numpy as np
+from collections.abc import Callable
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from feedforge.shipping import ship_by_value
+from feedforge.streaming.counts import updated_groups
 
 ship_by_value(__name__)
 
@@ -25,40 +26,6 @@ def _names(ddl: str) -> list[str]:
     return [p.strip().split(" ")[0] for p in ddl.split(",") if p.strip()]
 
 
-def _as_of_state(order: list[str], time_col: str, value_cols: list[str], row_cols: list[str]):
-    state_cols = order + value_cols
-
-    def join_group(key, chunks, state):
-        frames = [c for c in chunks if len(c)]
-        if not frames:
-            return
-        batch = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        is_update = (batch["_kind"] == UPDATE).to_numpy()
-        first = dict(zip(state_cols, state.get)) if state.exists else None
-        if is_update.any():
-            updates = batch[is_update]
-            pick = 0 if len(updates) == 1 else int(np.lexsort([updates[c].to_numpy() for c in reversed(order)])[0])
-            cand = updates.iloc[pick]
-            cand_order = tuple(int(cand[c]) for c in order)
-            if first is None or cand_order < tuple(first[c] for c in order):
-                first = dict(zip(order, cand_order))
-                first.update({c: (None if pd.isna(cand[c]) else cand[c]) for c in value_cols})
-                state.update(tuple(first[c] for c in state_cols))
-        if is_update.all():
-            return
-        out = batch.loc[~is_update, row_cols]
-        if first is None:
-            for c in value_cols:
-                out[c] = None
-        else:
-            seen = out[time_col].to_numpy() >= first[order[0]]
-            for c in value_cols:
-                out[c] = np.where(seen, first[c], None)
-        yield out
-
-    return join_group
-
-
 def _firsts(key: str, order: list[str], most: int = 100_000):
     """Reduce a task's updates to each key's first one, holding at most about ``most`` keys at once."""
 
@@ -84,13 +51,16 @@ def arrival_join_stream(
     row_schema: str,
     order_schema: str,
     value_schema: str,
-) -> DataFrame:
+    emit: Callable[[DataFrame, int], None],
+    folder: str,
+    trigger: dict,
+):
     """Join each streaming row to its key's first update that had arrived by the row's time.
 
     ``row_schema`` lists the row columns (including ``key`` and ``time_col``), ``order_schema``
     the update's order columns, led by its time in the same unit as ``time_col``, and
-    ``value_schema`` the update columns to attach, all as DDL. The result has the row columns
-    and the value columns, NULL where no update had arrived. Only a key's first update matters, so each
+    ``value_schema`` the update columns to attach, all as DDL. ``emit`` gets each micro-batch's row columns
+    and value columns, NULL where no update had arrived, and the batch id. Checkpoints are below ``folder``. Only a key's first update matters, so each
     task reduces its updates to one per key before they are grouped: a key with most of the
     updates costs one row per task.
     """
@@ -100,10 +70,17 @@ def arrival_join_stream(
     updates = updates.mapInPandas(_firsts(key, order), updates.schema)
     tagged_updates = updates.select(F.lit(UPDATE).alias("_kind"), key, *order, *value_cols)
     union = tagged_rows.unionByName(tagged_updates, allowMissingColumns=True)
-    return union.groupBy(key).applyInPandasWithState(
-        _as_of_state(order, time_col, value_cols, row_cols),
-        f"{row_schema}, {value_schema}",
-        f"{order_schema}, {value_schema}",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
+    spark = union.sparkSession
+
+    def join(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        update = F.when(F.col("_kind") == UPDATE, F.struct(*order, *value_cols))
+        # Keys without an update in this batch are included: their first one may have come earlier.
+        new = batch.groupBy(key).agg(F.min(update).alias("first"))
+        firsts = updated_groups(spark, new, key, F.min("first").alias("first"), f"{folder}/firsts", batch_id)
+        arrived = F.col(f"first.{order[0]}") <= F.col(time_col)
+        seen = [F.when(arrived, F.col(f"first.{c}")).alias(c) for c in value_cols]
+        emit(batch.filter(F.col("_kind") == ROW).join(firsts, key, "left").select(*row_cols, *seen), batch_id)
+        batch.unpersist()
+
+    return union.writeStream.foreachBatch(join).option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()

@@ -298,6 +298,7 @@ def test_as_of_enrichment_stream_with_account_only_batch(spark, work):
     _append(spark, src, [_msg("customers.raw", 0, 0, 2, cust)])
     got = streams.enrich_and_route_job(spark, _stream(spark, src), reg, work, NOW)
     assert [(r.route, r.customer_key, r.account_no) for r in got.collect()] == [("C", "77", "a1")]
+    assert _stateful_operators(spark, f"{work}/checkpoint") == {"dedupe"}  # no Python call per customer
 
 
 def test_topic_target_headers_and_multi_topic_reads(spark, work):
