@@ -169,7 +169,7 @@ def log_dir_ingest_job(spark: SparkSession, folder: str, work: str, trigger: dic
 
     lines = files.log_ingest(spark, folder, max_files)
     q = lines.writeStream.foreachBatch(write).option("checkpointLocation", f"{work}/checkpoint")
-    q.trigger(**trigger).start().awaitTermination()
+    files.run_log_stream(spark, q.trigger(**trigger))
     return files.read_tagged_text(spark, f"{work}/lines")
 
 

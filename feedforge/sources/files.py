@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from feedforge.sources import topics
 
@@ -54,6 +55,21 @@ def log_ingest(spark: SparkSession, folder: str, max_files_per_trigger: int = 10
         F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
 
 
+def run_log_stream(spark: SparkSession, writer: DataStreamWriter) -> None:
+    """Run a stream of ``log_ingest`` until it ends, with few tasks to look up the files of a micro-batch.
+
+    By default Spark starts a task for every file, which takes longer than reading small files.
+    """
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(spark.sparkContext.defaultParallelism))
+    try:
+        query = writer.start()  # the stream keeps the settings it starts with
+    finally:
+        spark.conf.set(setting, before)
+    query.awaitTermination()
+
+
 def numbered_lines(lines: DataFrame) -> DataFrame:
     """``file_path, line_no, line`` of the lines of whole files (``file_path, block, line``), from 1.
 
